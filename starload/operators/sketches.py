@@ -1,0 +1,55 @@
+"""Bounded-memory frequency sketch for heavy hitters.
+
+Each partition keeps a Misra-Gries summary of at most ``k`` counters, fed one Arrow batch at a
+time, so memory per task is bounded by ``k`` plus one batch whatever the partition size. The
+summaries are mergeable: adding them per item (one small shuffle of at most ``k`` rows per
+partition) gives an estimate that undercounts each item by at most ``N / (k + 1)`` over all
+``N`` rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starload._shipping import ship_by_value
+
+ship_by_value(__name__)
+
+
+def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    counters: dict[str, int] = {}
+    seen = 0
+    for batch in batches:
+        values = batch["item"].dropna()
+        seen += len(values)
+        for item, n in values.value_counts(sort=False).items():
+            counters[item] = counters.get(item, 0) + int(n)
+        if len(counters) > k:
+            # Subtract the (k+1)-th largest count from all counters and drop the non-positive.
+            cut = sorted(counters.values(), reverse=True)[k]
+            counters = {item: n - cut for item, n in counters.items() if n > cut}
+    rows = list(counters.items())
+    yield pd.DataFrame({"item": [r[0] for r in rows] + [None],
+                        "count": [r[1] for r in rows] + [seen],
+                        "is_total": [False] * len(rows) + [True]})
+
+
+def heavy_hitters(values: DataFrame, column: str, k: int = 1000) -> tuple[DataFrame, int]:
+    """Summaries of ``column`` merged over all partitions, and the number of non-null values.
+
+    Returns ``(estimates, total)``: ``estimates`` has ``item, estimate`` and undercounts each
+    item by at most ``total / (k + 1)``. The merged summary holds at most ``k`` rows per input
+    partition; it is checkpointed so the single pass over the data is not repeated.
+    """
+    items = values.select(F.col(column).alias("item"))
+    summaries = items.mapInPandas(lambda it: _misra_gries(it, k),
+                                  "item string, count long, is_total boolean")
+    merged = (summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
+              .checkpoint(eager=True))
+    total = merged.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    estimates = merged.where(~F.col("is_total")).select("item", F.col("count").alias("estimate"))
+    return estimates, int(total)
