@@ -77,3 +77,23 @@ def check_no_unparseable(raw: DataFrame, **options) -> None:
     if not bad.isEmpty():
         raise UnparseableStartsError("video starts with an unparseable event time; "
                                      "load with quarantine to set them aside")
+
+
+# Reference SQL (DuckDB dialect) for the wash, used by tests as an independent reading of the
+# rules: a CTE ``washed`` over a view ``video_init`` with event_time, platform, site, video and
+# the raw columns.
+WASHED_STARTS_SQL = r"""
+washed AS (
+  SELECT
+    CASE WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
+         THEN try_strptime(datetime, '%Y-%m-%dT%H:%M:%S.%gZ') END AS event_time,
+    CASE upper(trim(regexp_extract_all(videotitle, '[^|]+')[1]))
+         WHEN 'IPHONE' THEN 'IPHONE' WHEN 'APP' THEN 'APP' WHEN 'ANDROID' THEN 'ANDROID'
+         WHEN 'NEWS' THEN 'DESKTOP' ELSE 'UNKNOWN' END AS platform,
+    CASE WHEN starts_with(upper(trim(regexp_extract_all(videotitle, '[^|]+')[2])), 'LIVE')
+         THEN 'LIVE' ELSE 'UNKNOWN' END AS site,
+    trim(regexp_extract(videotitle, '[^|]*$')) AS video,
+    datetime AS datetime_text, videotitle, events, create_time
+  FROM video_init
+  WHERE strpos(events, '206') > 0 AND strpos(videotitle, '|') > 0
+)"""

@@ -50,3 +50,18 @@ def apply_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Replay inserts, updates and deletes in log order into each source table's contents."""
     wh = Warehouse(spark, work_root(spark, "apply_change_log"))
     return apply_changes(_log(spark, folder), wh)
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+
+CAPTURE_INSERT_CHANGES_SQL = r"""
+SELECT log_pos, CAST(i - 1 AS INTEGER) AS row_index, schema_name, table_name,
+  rows[i]."values"."DATETIME" AS datetime, rows[i]."values"."VIDEOTITLE" AS videotitle,
+  rows[i]."values"."EVENTS" AS events, rows[i]."values"."CREATE_TIME" AS create_time
+FROM change_events, range(1, len(rows) + 1) AS r(i)
+WHERE event_type = 'WriteRowsEvent'"""
+
+CHANGE_VOLUME_BY_TABLE_SQL = r"""
+SELECT table_name, event_type, CAST(event_time AS DATE) AS day, count(*) AS events,
+  sum(len(rows))::BIGINT AS changed_rows
+FROM change_events GROUP BY ALL"""

@@ -200,3 +200,52 @@ def cursor_interval_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows inserted between consecutive valid stored cursors, reconciled with the history."""
     intervals = cursor_intervals(read_table(spark, folder, "cursor_log"))
     return rows_per_interval(read_table(spark, folder, "video_init"), intervals)
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+
+HIGH_WATER_MARK_SQL = r"""
+SELECT TIMESTAMP '2024-03-15 00:00:00' AS cursor_before, count(*) AS rows_after,
+  coalesce(max(create_time), TIMESTAMP '2024-03-15 00:00:00') AS cursor_after
+FROM video_init WHERE create_time > TIMESTAMP '2024-03-15 00:00:00'"""
+
+EXTRACTION_ROUNDS_SQL = r"""
+WITH rounds AS (
+  SELECT CAST(k AS INTEGER) AS round_no,
+         TIMESTAMP '2024-02-29 23:00:00' + k * INTERVAL 1 HOUR AS upper_bound
+  FROM range(1, 746) AS r(k)),
+per_round AS (
+  SELECT r.round_no, count(v.create_time) AS rows, max(v.create_time) AS top
+  FROM rounds r LEFT JOIN video_init v
+    ON v.create_time <= r.upper_bound
+   AND v.create_time > r.upper_bound - INTERVAL 1 HOUR
+   AND v.create_time > TIMESTAMP '2024-02-29 23:00:00'
+  GROUP BY r.round_no)
+SELECT round_no, rows,
+  coalesce(max(top) OVER (ORDER BY round_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           TIMESTAMP '2024-02-29 23:00:00') AS cursor_after
+FROM per_round"""
+
+CURSOR_INTERVAL_ROWS_SQL = r"""
+WITH parsed AS (
+  SELECT version,
+    CASE WHEN regexp_full_match(regexp_replace(value, '^''|''$', '', 'g'),
+                                '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN TRY_CAST(regexp_replace(value, '^''|''$', '', 'g') AS TIMESTAMP) END AS cursor
+  FROM cursor_log),
+marked AS (
+  SELECT *, sum(CASE WHEN cursor IS NOT NULL THEN 1 ELSE 0 END)
+              OVER (ORDER BY version ROWS UNBOUNDED PRECEDING) AS valid_upto
+  FROM parsed),
+valid AS (
+  SELECT version, cursor, lag(cursor) OVER (ORDER BY version) AS prev_cursor, valid_upto
+  FROM marked WHERE cursor IS NOT NULL),
+gaps AS (
+  SELECT valid_upto + 1 AS valid_upto, count(*) AS invalid_before
+  FROM marked WHERE cursor IS NULL GROUP BY 1)
+SELECT v.version, v.cursor, v.prev_cursor,
+  (SELECT count(*) FROM video_init i
+    WHERE i.create_time <= v.cursor
+      AND (v.prev_cursor IS NULL OR i.create_time > v.prev_cursor)) AS rows,
+  coalesce(g.invalid_before, 0) AS invalid_before
+FROM valid v LEFT JOIN gaps g USING (valid_upto)"""

@@ -319,3 +319,17 @@ def batch_star_load(spark: SparkSession, folder: str,
     return star_load.fact_with_members(wh).select(
         "datetime_skey", "platform_skey", "site_skey", "video_skey", "minute_key", "platform",
         "site", "video")
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+
+STAGE_FILE_MANIFEST_SQL = r"""
+SELECT file_name, 'csv' AS kind, octet_length(encode(body)) AS bytes, arrived_at FROM csv_files
+UNION ALL
+SELECT file_name, 'json' AS kind, octet_length(encode(body)) AS bytes, arrived_at FROM json_files"""
+
+SAMPLE_HEAD_ROWS_SQL = r"""
+SELECT datetime, videotitle, events, create_time FROM video_init
+ORDER BY create_time NULLS FIRST, datetime NULLS FIRST, videotitle NULLS FIRST,
+         events NULLS FIRST
+LIMIT 10000"""

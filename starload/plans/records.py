@@ -45,3 +45,15 @@ def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
     records = batches.select("batch_id", "arrived_at",
                              F.explode("records.sequence_number").alias("sequence_number"))
     return redeliveries(records)
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+
+REDELIVERED_RECORDS_SQL = r"""
+WITH recs AS (
+  SELECT batch_id, arrived_at, unnest(records).sequence_number AS sequence_number
+  FROM record_batches)
+SELECT sequence_number, count(*) AS deliveries,
+  arg_min(batch_id, (arrived_at, batch_id)) AS first_batch_id,
+  arg_max(batch_id, (arrived_at, batch_id)) AS last_batch_id
+FROM recs GROUP BY sequence_number HAVING count(*) > 1"""

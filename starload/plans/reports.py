@@ -254,3 +254,118 @@ def approx_top_titles(spark: SparkSession, folder: str, share: float = 0.01,
     return (estimates.where(F.col("estimate") >= F.lit(cut))
             .select(F.col("item").alias("videotitle"),
                     F.col("estimate").cast("double").alias("rows_estimate")))
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+# Independent readings of the reports above over a view ``video_init``; tests compare them with
+# the Spark jobs.
+
+def _over_washed(select: str) -> str:
+    return "WITH " + wash.WASHED_STARTS_SQL + ",\nok AS (SELECT * FROM washed WHERE event_time IS NOT NULL)\n" + select
+
+
+WASH_VIDEO_STARTS_SQL = _over_washed("SELECT event_time AS datetime, platform, site, video FROM ok")
+
+STARTS_BY_PLATFORM_SITE_SQL = _over_washed(
+    "SELECT platform, site, count(*) AS starts FROM ok GROUP BY platform, site")
+
+STARTS_PER_HOUR_PLATFORM_SQL = _over_washed(
+    "SELECT date_trunc('hour', event_time) AS hour, platform, count(*) AS starts FROM ok "
+    "GROUP BY 1, 2")
+
+DAILY_STARTS_BY_SITE_SQL = _over_washed(
+    "SELECT CAST(event_time AS DATE) AS day, site, count(*) AS starts, "
+    "count(DISTINCT video) AS videos FROM ok GROUP BY 1, 2")
+
+DAILY_VIDEO_STARTS_SQL = _over_washed(
+    "SELECT CAST(event_time AS DATE) AS day, video, count(*) AS starts FROM ok GROUP BY 1, 2")
+
+LIVE_SHARE_BY_PLATFORM_SQL = _over_washed(
+    "SELECT platform, count(*) AS starts, count(*) FILTER (WHERE site = 'LIVE') AS live_starts, "
+    "(count(*) FILTER (WHERE site = 'LIVE'))::DOUBLE / count(*) AS live_share FROM ok "
+    "GROUP BY platform")
+
+TOP_VIDEOS_SQL = _over_washed(
+    "SELECT CAST(row_number() OVER (ORDER BY starts DESC, video) AS INTEGER) AS rank, video, "
+    "starts FROM (SELECT video, count(*) AS starts FROM ok GROUP BY video) "
+    "QUALIFY rank <= 20")
+
+TOP_VIDEOS_PER_PLATFORM_SQL = _over_washed(
+    "SELECT platform, CAST(row_number() OVER (PARTITION BY platform ORDER BY starts DESC, video)"
+    " AS INTEGER) AS rank, video, starts FROM (SELECT platform, video, count(*) AS starts "
+    "FROM ok GROUP BY platform, video) QUALIFY rank <= 5")
+
+NEW_VIDEOS_PER_DAY_SQL = _over_washed(
+    "SELECT CAST(first_time AS DATE) AS day, count(*) AS new_videos, "
+    "sum(starts)::BIGINT AS new_video_starts FROM (SELECT video, min(event_time) AS first_time, "
+    "count(*) AS starts FROM ok GROUP BY video) GROUP BY 1")
+
+UNKNOWN_PLATFORM_HEADS_SQL = _over_washed(
+    "SELECT trim(regexp_extract_all(videotitle, '[^|]+')[1]) AS head, count(*) AS starts "
+    "FROM ok WHERE platform = 'UNKNOWN' GROUP BY 1")
+
+LATE_EVENT_ROWS_SQL = _over_washed(
+    "SELECT event_time, create_time, "
+    "epoch_us(create_time - event_time) / 1e6 AS lag_s, platform, site, video FROM ok "
+    "WHERE epoch_us(create_time - event_time) > 3600000000")
+
+VIDEO_START_FILTER_SQL = r"""
+SELECT count(*) AS raw_rows,
+  count(*) FILTER (WHERE strpos(events, '206') > 0) AS start_rows,
+  count(*) FILTER (WHERE list_contains(string_split(events, ','), '206')) AS exact_start_rows,
+  count(*) FILTER (WHERE strpos(events, '206') > 0 AND strpos(videotitle, '|') > 0)
+    AS start_section_rows,
+  count(*) FILTER (WHERE list_contains(string_split(events, ','), '206')
+                   AND strpos(videotitle, '|') > 0) AS exact_start_section_rows
+FROM video_init"""
+
+EVENT_CODE_COUNTS_SQL = r"""
+WITH pieces AS (
+  SELECT row_id, trim(piece) AS code
+  FROM (SELECT row_number() OVER () AS row_id, unnest(string_split(events, ',')) AS piece
+        FROM video_init WHERE events IS NOT NULL)
+)
+SELECT code, count(DISTINCT row_id) AS rows, count(*) AS occurrences
+FROM pieces WHERE code <> '' GROUP BY code"""
+
+CLASSIFY_TITLES_SQL = r"""
+SELECT videotitle,
+  CASE upper(trim(regexp_extract_all(videotitle, '[^|]+')[1]))
+       WHEN 'IPHONE' THEN 'IPHONE' WHEN 'APP' THEN 'APP' WHEN 'ANDROID' THEN 'ANDROID'
+       WHEN 'NEWS' THEN 'DESKTOP' ELSE 'UNKNOWN' END AS platform,
+  CASE WHEN starts_with(upper(trim(regexp_extract_all(videotitle, '[^|]+')[2])), 'LIVE')
+       THEN 'LIVE' ELSE 'UNKNOWN' END AS site,
+  trim(regexp_extract(videotitle, '[^|]*$')) AS video,
+  CAST(length(videotitle) - length(replace(videotitle, '|', '')) AS INTEGER) AS pipe_count,
+  CAST(len(regexp_extract_all(videotitle, '[^|]+')) AS INTEGER) AS segment_count
+FROM (SELECT DISTINCT videotitle FROM video_init WHERE videotitle IS NOT NULL)"""
+
+TITLE_SEGMENTS_SQL = r"""
+SELECT videotitle, CAST(n AS INTEGER) AS n, segs[n] AS segment
+FROM (SELECT videotitle, regexp_extract_all(videotitle, '[^|]+') AS segs
+      FROM (SELECT DISTINCT videotitle FROM video_init WHERE videotitle IS NOT NULL)),
+     range(1, len(segs) + 1) AS r(n)"""
+
+PARSE_EVENT_TIMES_SQL = r"""
+SELECT datetime, event_time, strftime(event_time, '%Y%m%d%H%M') AS minute_key
+FROM (SELECT datetime,
+        CASE WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
+             THEN try_strptime(datetime, '%Y-%m-%dT%H:%M:%S.%gZ') END AS event_time
+      FROM (SELECT DISTINCT datetime FROM video_init WHERE datetime IS NOT NULL))"""
+
+DUPLICATE_RAW_ROWS_SQL = r"""
+SELECT datetime, videotitle, events, create_time, count(*) AS copies
+FROM video_init GROUP BY ALL HAVING count(*) > 1"""
+
+INGEST_LAG_STATS_SQL = r"""
+WITH parsed AS (
+  SELECT create_time,
+    CASE WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
+         THEN try_strptime(datetime, '%Y-%m-%dT%H:%M:%S.%gZ') END AS event_time
+  FROM video_init),
+lags AS (SELECT CAST(create_time AS DATE) AS day,
+                epoch_us(create_time - event_time) / 1e6 AS lag
+         FROM parsed WHERE event_time IS NOT NULL)
+SELECT day, count(*) AS rows, avg(lag) AS avg_lag_s, max(lag) AS max_lag_s,
+  count(*) FILTER (WHERE lag > 3600) AS late_rows, count(*) FILTER (WHERE lag < 0) AS ahead_rows
+FROM lags GROUP BY day"""

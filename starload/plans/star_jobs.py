@@ -87,3 +87,66 @@ def build_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     washed = wash.wash(_operational(spark, folder))
     dims = star.dimensions_in_memory(washed)
     return star.build_fact(washed, dims, F.lit(FACT_LOAD_TIME).cast("timestamp_ntz"))
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+
+WASH_QUARANTINE_SQL = r"""
+SELECT datetime, videotitle, events, create_time,
+  CASE WHEN datetime IS NULL THEN 'null' ELSE 'format' END AS reason
+FROM video_init
+WHERE strpos(events, '206') > 0 AND strpos(videotitle, '|') > 0
+  AND (CASE WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
+            THEN try_strptime(datetime, '%Y-%m-%dT%H:%M:%S.%gZ') END) IS NULL"""
+
+_MEMBERS = r"""
+members AS (
+  SELECT DISTINCT 'datetime' AS dimension, strftime(event_time, '%Y%m%d%H%M') AS member, batch FROM ok
+  UNION SELECT DISTINCT 'platform', platform, batch FROM ok
+  UNION SELECT DISTINCT 'site', site, batch FROM ok
+  UNION SELECT DISTINCT 'video', video, batch FROM ok
+)"""
+
+_OK_BATCHED = ("ok AS (SELECT *, CASE WHEN create_time < TIMESTAMP '2024-03-16 00:00:00' "
+               "THEN 1 ELSE 2 END AS batch FROM washed WHERE event_time IS NOT NULL)")
+
+STAGE_DIMENSION_MEMBERS_SQL = ("WITH " + wash.WASHED_STARTS_SQL + ",\n" + _OK_BATCHED + ",\n"
+                               + _MEMBERS + "\nSELECT DISTINCT dimension, member FROM members")
+
+NEW_DIMENSION_MEMBERS_SQL = ("WITH " + wash.WASHED_STARTS_SQL + ",\n" + _OK_BATCHED + ",\n"
+                             + _MEMBERS + "\nSELECT dimension, member FROM members WHERE batch = 2"
+                             " EXCEPT SELECT dimension, member FROM members WHERE batch = 1")
+
+ASSIGN_SURROGATE_KEYS_SQL = ("WITH " + wash.WASHED_STARTS_SQL + ",\n" + _OK_BATCHED + ",\n"
+                             + _MEMBERS + r""",
+firsts AS (SELECT dimension, member, min(batch) AS load_no FROM members GROUP BY ALL)
+SELECT dimension, member,
+  row_number() OVER (PARTITION BY dimension ORDER BY load_no, member) AS skey,
+  CAST(load_no AS INTEGER) AS load_no
+FROM firsts""")
+
+BUILD_FACT_ROWS_SQL = ("WITH " + wash.WASHED_STARTS_SQL + r""",
+ok AS (SELECT *, strftime(event_time, '%Y%m%d%H%M') AS minute_key FROM washed
+       WHERE event_time IS NOT NULL)
+SELECT
+  dense_rank() OVER (ORDER BY minute_key) AS datetime_skey,
+  dense_rank() OVER (ORDER BY platform) AS platform_skey,
+  dense_rank() OVER (ORDER BY site) AS site_skey,
+  dense_rank() OVER (ORDER BY video) AS video_skey,
+  TIMESTAMP '2024-04-01 00:00:00' AS insert_dt
+FROM ok""")
+
+STAR_LOAD_IN_BATCHES_SQL = ("WITH " + wash.WASHED_STARTS_SQL + r""",
+ok AS (SELECT *, CAST(create_time AS DATE) AS batch FROM washed WHERE event_time IS NOT NULL
+       AND create_time >= TIMESTAMP '2024-03-01' AND create_time < TIMESTAMP '2024-04-01'),
+members AS (
+  SELECT DISTINCT 'datetime' AS dimension, strftime(event_time, '%Y%m%d%H%M') AS member, batch FROM ok
+  UNION SELECT DISTINCT 'platform', platform, batch FROM ok
+  UNION SELECT DISTINCT 'site', site, batch FROM ok
+  UNION SELECT DISTINCT 'video', video, batch FROM ok
+),
+firsts AS (SELECT dimension, member, min(batch) AS first_load_day FROM members GROUP BY ALL)
+SELECT dimension, member,
+  row_number() OVER (PARTITION BY dimension ORDER BY first_load_day, member) AS skey,
+  first_load_day
+FROM firsts""")
