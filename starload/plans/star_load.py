@@ -20,21 +20,43 @@ from starload.warehouse import Warehouse
 STAGING = "videostart_dlt"
 QUARANTINE = "videostart_quarantine"
 FACT = "factvideostart"
+# All four dimensions in one table: <root>/dimensions/load_id=<id>/dimension=<name>/.
+DIMENSIONS = "dimensions"
+# The batch's distinct members of every dimension (staging, emptied after each load).
+MEMBER_STAGING = "dim_dlt"
+_STAGED_MEMBER_SCHEMA = schemas.T.StructType([
+    schemas.T.StructField("dimension", schemas.T.StringType()),
+    schemas.T.StructField("member", schemas.T.StringType()),
+])
 _QUARANTINE_SCHEMA = schemas.T.StructType(
     list(schemas.VIDEO_RAW.fields) + [schemas.T.StructField("reason", schemas.T.StringType())])
 _MEMBER_SCHEMA = schemas.T.StructType([
     schemas.T.StructField("member", schemas.T.StringType()),
     schemas.T.StructField("skey", schemas.T.LongType()),
 ])
+_DIMENSIONS_SCHEMA = schemas.T.StructType(list(_MEMBER_SCHEMA.fields) + [
+    schemas.T.StructField("load_id", schemas.T.StringType()),
+    schemas.T.StructField("dimension", schemas.T.StringType()),
+])
 
 
-def dimension_table(dimension: str) -> str:
-    return f"dim{dimension}"
+def read_dimensions(wh: Warehouse) -> DataFrame:
+    """All dimensions as ``dimension, member, skey, load_id``."""
+    rows = wh.read(DIMENSIONS, schemas.T.StructType(
+        [f for f in _DIMENSIONS_SCHEMA.fields if f.name != "load_id"]))
+    return rows.select("dimension", "member", "skey", "load_id")
 
 
 def read_dimension(wh: Warehouse, dimension: str) -> DataFrame:
-    """A dimension as ``member, skey, load_id``."""
-    return wh.read(dimension_table(dimension), _MEMBER_SCHEMA)
+    """One dimension as ``member, skey, load_id`` (a partition-pruned read)."""
+    return (read_dimensions(wh).where(F.col("dimension") == dimension)
+            .select("member", "skey", "load_id"))
+
+
+def write_dimensions(wh: Warehouse, added: DataFrame, load_id: str) -> None:
+    """Write one load's new members of every dimension (``dimension, member, skey``)."""
+    wh.write_partition(added.select("member", "skey", "dimension"), DIMENSIONS, load_id,
+                       partition_by=("dimension",))
 
 
 def read_fact(wh: Warehouse) -> DataFrame:
@@ -59,17 +81,20 @@ def load_star(raw: DataFrame, wh: Warehouse, load_id: str,
     # the loss of any executor without recomputing the raw input.
     wh.replace(wash.wash(raw), STAGING)
     washed = wh.read_plain(STAGING, schemas.VIDEO_START)
-    for dimension in star.DIMENSION_ORDER:
-        before = read_dimension(wh, dimension).where(F.col("load_id") != load_id)
-        added = star.load_dimension(before.select("member", "skey"),
-                                    star.stage_dimension(washed, dimension))
-        wh.write_partition(added, dimension_table(dimension), load_id)
-    dims = {d: read_dimension(wh, d).select("member", "skey") for d in star.DIMENSION_ORDER}
+    # The batch's members of all four dimensions, staged once as a table: the anti join, the
+    # key assignment and the fact lookups all read it.
+    wh.replace(star.stage_members(washed), MEMBER_STAGING)
+    members = wh.read_plain(MEMBER_STAGING, _STAGED_MEMBER_SCHEMA)
+    sizes = star.member_counts(members)
+    before = read_dimensions(wh).where(F.col("load_id") != load_id).drop("load_id")
+    write_dimensions(wh, star.extend_dimensions(before, members, sum(sizes.values())), load_id)
+    dims = read_dimensions(wh).drop("load_id")
     stamp: Column = F.lit(insert_dt).cast("timestamp_ntz") if insert_dt else F.localtimestamp()
-    fact = star.build_fact(washed, dims, stamp)
+    fact = star.build_fact(washed, dims, stamp, batch_members=members, sizes=sizes)
     wh.write_partition(fact, FACT, load_id)
     wh.finish(load_id)
     wh.truncate(STAGING, schemas.VIDEO_START)
+    wh.truncate(MEMBER_STAGING, _STAGED_MEMBER_SCHEMA)
     return True
 
 
@@ -92,10 +117,4 @@ def fact_with_members(wh: Warehouse) -> DataFrame:
 
 def dimension_members(wh: Warehouse) -> DataFrame:
     """All dimensions as ``dimension, member, skey, load_id``."""
-    frames = [read_dimension(wh, d).select(F.lit(d).alias("dimension"), "member", "skey",
-                                           "load_id")
-              for d in star.DIMENSION_ORDER]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return read_dimensions(wh)

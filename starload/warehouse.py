@@ -49,9 +49,16 @@ class Warehouse:
                 raise
             return self.spark.createDataFrame([], full)
 
-    def write_partition(self, df: DataFrame, table: str, load_id: str) -> None:
-        """Replace the ``load_id`` partition of ``table`` with ``df``."""
-        df.write.mode("overwrite").parquet(self.partition_path(table, load_id))
+    def write_partition(self, df: DataFrame, table: str, load_id: str,
+                        partition_by: tuple[str, ...] = ()) -> None:
+        """Replace the ``load_id`` partition of ``table`` with ``df``.
+
+        ``partition_by`` nests further partition folders (such as ``dimension``) inside it.
+        """
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.partition_path(table, load_id))
 
     def replace(self, df: DataFrame, table: str) -> None:
         """Truncate-then-load of an unpartitioned table (staging)."""

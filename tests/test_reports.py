@@ -59,11 +59,11 @@ def test_flagship_equals_fact_joined_to_dimensions(spark, sf001):
     washed = wash.wash(read_table(spark, sf001, "video_init"))
     dims = star.dimensions_in_memory(washed)
     fact = star.build_fact(washed, dims, F.lit(None).cast("timestamp_ntz"))
-    joined = (fact.join(dims["platform"].select(F.col("skey").alias("platform_skey"),
-                                                F.col("member").alias("platform")),
-                        "platform_skey")
-              .join(dims["site"].select(F.col("skey").alias("site_skey"),
-                                        F.col("member").alias("site")), "site_skey"))
+    def dim(name):
+        return dims.where(F.col("dimension") == name).select(
+            F.col("skey").alias(f"{name}_skey"), F.col("member").alias(name))
+
+    joined = fact.join(dim("platform"), "platform_skey").join(dim("site"), "site_skey")
     via_star = spark_bag(joined.groupBy("platform", "site").count())
     direct = spark_bag(reports.starts_by_platform_site(spark, sf001))
     assert via_star == direct

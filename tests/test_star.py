@@ -28,6 +28,29 @@ def test_assign_keys_matches_a_global_rank(spark):
     assert got == {v: 7 + i for i, v in enumerate(ordered)}
 
 
+def test_large_batch_path_equals_window_path(spark):
+    # Made-up members; the range-partitioned path must number them as the window path does.
+    existing = spark.createDataFrame([("video", "m00010", 1), ("site", "LIVE", 1)],
+                                     "dimension string, member string, skey long")
+    staged = spark.createDataFrame(
+        [("video", f"m{i:05d}") for i in range(3000)] + [("site", "UNKNOWN"), ("site", "LIVE"),
+                                                          ("platform", "APP")],
+        "dimension string, member string").repartition(7)
+    small = sorted(tuple(r) for r in star.extend_dimensions(existing, staged, 10).collect())
+    large = sorted(tuple(r) for r in star.extend_dimensions(existing, staged,
+                                                            star.SMALL_KEY_BATCH + 1).collect())
+    assert small == large
+    assert ("video", "m00000", 2) in small and ("video", "m00011", 12) in small
+    assert ("site", "UNKNOWN", 2) in small and ("platform", "APP", 1) in small
+
+
+def test_single_dimension_merge(spark):
+    existing = spark.createDataFrame([("B", 1), ("C", 2)], "member string, skey long")
+    staged = spark.createDataFrame([("A",), ("C",), ("D",)], "member string")
+    got = sorted(tuple(r) for r in star.load_dimension(existing, staged).collect())
+    assert got == [("A", 3), ("D", 4)]
+
+
 def test_keys_continue_after_existing_members(spark, scratch):
     wh = Warehouse(spark, scratch)
     first = raw(spark, [start("2024-03-01T00:00:00.000Z", "news|x|B"),
@@ -73,11 +96,9 @@ def test_rerun_after_stop_between_dimensions_and_fact(spark, scratch):
     # Stop after the dimensions of load 2: write them exactly as load 2 would, nothing else.
     from starload.operators import wash
     washed = wash.wash(batch2)
-    for d in star.DIMENSION_ORDER:
-        before = star_load.read_dimension(broken, d).where(F.col("load_id") != "2")
-        added = star.load_dimension(before.select("member", "skey"),
-                                    star.stage_dimension(washed, d))
-        broken.write_partition(added, star_load.dimension_table(d), "2")
+    before = star_load.read_dimensions(broken).where(F.col("load_id") != "2").drop("load_id")
+    star_load.write_dimensions(broken, star.extend_dimensions(before, star.stage_members(washed)),
+                               "2")
     assert star_load.load_star(batch2, broken, "2", insert_dt=dt.datetime(2024, 4, 1))
 
     def tables(wh):
