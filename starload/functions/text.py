@@ -54,31 +54,34 @@ def match_count(s: Column, pattern: str) -> Column:
 
 
 def has_sections(title: Column, require_sep: bool = True) -> Column:
-    """True when the title holds a pipe; null titles never pass.
+    """True when the title holds a pipe; null titles never pass (null, dropped by a filter).
 
     ``require_sep=False`` reads the section test as always true for non-null titles.
     """
     if require_sep:
-        return F.coalesce(title.contains(SEP), F.lit(False))
+        return title.contains(SEP)
     return title.isNotNull()
 
 
 def is_video_start(events: Column, exact: bool = False) -> Column:
-    """True when the event codes mark a video start; null events never pass.
+    """True when the event codes mark a video start; null events never pass (the test is null,
+    which a filter drops; plain predicates keep it pushable to the Parquet scan).
 
     The default is a substring test, so ``1206`` and ``2060`` count. ``exact=True`` needs one
     comma-separated code equal to 206.
     """
     if exact:
-        test = F.array_contains(F.split(events, ","), F.lit(START_CODE))
-    else:
-        test = events.contains(START_CODE)
-    return F.coalesce(test, F.lit(False))
+        return F.array_contains(F.split(events, ","), F.lit(START_CODE))
+    return events.contains(START_CODE)
 
 
 def classify_platform(title: Column, anchored: bool = True) -> Column:
     """Platform from the first segment: rules tested in order, whole-value match by default."""
-    head = normalize_token(nth_segment(title, 1))
+    return platform_of_head(normalize_token(nth_segment(title, 1)), anchored)
+
+
+def platform_of_head(head: Column, anchored: bool = True) -> Column:
+    """Platform of an already normalised first segment."""
     result = None
     for pattern, platform in PLATFORM_RULES:
         test = (head == F.lit(pattern)) if anchored else head.contains(pattern)
@@ -88,7 +91,11 @@ def classify_platform(title: Column, anchored: bool = True) -> Column:
 
 def classify_site(title: Column, fallback: str = UNKNOWN) -> Column:
     """LIVE when the normalised second segment starts with LIVE, else ``fallback``."""
-    section = normalize_token(nth_segment(title, 2))
+    return site_of_section(normalize_token(nth_segment(title, 2)), fallback)
+
+
+def site_of_section(section: Column, fallback: str = UNKNOWN) -> Column:
+    """Site of an already normalised second segment."""
     return F.when(section.startswith(LIVE), F.lit(LIVE)).otherwise(F.lit(fallback))
 
 

@@ -17,19 +17,31 @@ from starload.functions import text, times
 
 def start_filter(events: Column, title: Column, exact: bool = False,
                  require_sep: bool = True) -> Column:
+    """True for a start; null (dropped by a filter) when events or title is null."""
     return text.is_video_start(events, exact) & text.has_sections(title, require_sep)
 
 
 def derive(df: DataFrame, *, site_fallback: str = text.UNKNOWN, anchored: bool = True,
            keep: tuple[str, ...] = ()) -> DataFrame:
-    """Project event time, platform, site and video from raw columns (no filtering)."""
+    """Project event time, platform, site and video from raw columns (no filtering).
+
+    The title's segment array is projected once and read by both rules.
+    """
     title = F.col("videotitle")
-    return df.select(
+    segmented = df.select(*[F.col(c) for c in keep], "datetime",
+                          text.segments(title).alias("_segments"),
+                          text.video_name(title).alias("video"))
+    segs = F.col("_segments")
+    heads = segmented.select(
+        *[F.col(c) for c in keep], "datetime", "video",
+        text.normalize_token(F.try_element_at(segs, F.lit(1))).alias("_head"),
+        text.normalize_token(F.try_element_at(segs, F.lit(2))).alias("_section"))
+    return heads.select(
         *[F.col(c) for c in keep],
         times.parse_event_time(F.col("datetime")).alias("event_time"),
-        text.classify_platform(title, anchored).alias("platform"),
-        text.classify_site(title, site_fallback).alias("site"),
-        text.video_name(title).alias("video"),
+        text.platform_of_head(F.col("_head"), anchored).alias("platform"),
+        text.site_of_section(F.col("_section"), site_fallback).alias("site"),
+        "video",
     )
 
 

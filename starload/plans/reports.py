@@ -220,7 +220,7 @@ def ingest_lag_stats(spark: SparkSession, folder: str, late_after_s: float = 360
 # --- approximate dashboards --------------------------------------------------------------------
 
 def approx_distinct_videos_per_day(spark: SparkSession, folder: str,
-                                   rsd: float = 0.005) -> DataFrame:
+                                   rsd: float = 0.01) -> DataFrame:
     """Exact daily starts and a HyperLogLog++ estimate of distinct videos per day."""
     washed = _washed(spark, folder)
     return (washed.groupBy(times.day_of(F.col("event_time")).alias("day"))

@@ -45,15 +45,16 @@ def test_event_filter_readings(spark):
                                 ("157,206",), ("206;120",)], "e string")
     got = df.select(text.is_video_start(F.col("e")).alias("loose"),
                     text.is_video_start(F.col("e"), exact=True).alias("exact")).collect()
-    assert [r.loose for r in got] == [True, True, False, False, True, True, True]
-    assert [r.exact for r in got] == [True, False, False, False, False, True, False]
+    # A null code list gives null, which a filter drops like False.
+    assert [r.loose for r in got] == [True, True, False, None, True, True, True]
+    assert [r.exact for r in got] == [True, False, False, None, False, True, False]
 
 
 def test_section_filter(spark):
     df = spark.createDataFrame([("no pipe",), (None,), ("a|b",)], "t string")
     got = df.select(text.has_sections(F.col("t")).alias("strict"),
                     text.has_sections(F.col("t"), require_sep=False).alias("loose")).collect()
-    assert [r.strict for r in got] == [False, False, True]
+    assert [r.strict for r in got] == [False, None, True]
     assert [r.loose for r in got] == [True, False, True]
 
 
