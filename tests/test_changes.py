@@ -45,6 +45,7 @@ def test_replay_matches_sequential_replay(spark, request, data, span):
 
 
 def row(title, ts=dt.datetime(2024, 3, 1)):
+    # A made-up operational row for the test.
     return {"DATETIME": "2024-03-01T00:00:00.000Z", "VIDEOTITLE": title, "EVENTS": "206",
             "CREATE_TIME": ts}
 

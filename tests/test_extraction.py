@@ -14,6 +14,7 @@ T0 = dt.datetime(2024, 3, 1, 10, 0, 0)
 
 
 def operational(spark, times):
+    # Made-up operational rows for the test, one per insert time.
     rows = [(f"2024-03-01T00:00:0{i}.000Z", "news|live|A", "206", t) for i, t in enumerate(times)]
     return spark.createDataFrame(rows, schemas.VIDEO_INIT)
 

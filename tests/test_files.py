@@ -19,6 +19,7 @@ def staged(spark, bodies):
 
 
 def test_dialect_values(spark):
+    # A made-up staged file exercising each rule of the dialect.
     body = HEADER + ('a,"x, y",206\n'
                      'b,"say ""hi""",\n'
                      '"c","line\nbreak",\\N\n'
@@ -90,6 +91,7 @@ def test_export_round_trip_keeps_rows(spark, odd):
 
 # --- JSON ----------------------------------------------------------------------------------
 
+# Made-up player records for the test; one title holds "}{" to trap naive splitting.
 RECORDS = [{"DATETIME": "2024-03-01T00:00:00.000Z", "VIDEOTITLE": "a|}{b|c", "EVENTS": "206"},
            {"DATETIME": None, "VIDEOTITLE": "x|y", "EVENTS": "157"},
            {"DATETIME": "2024-03-01T00:00:01.000Z", "VIDEOTITLE": "é|🎬", "EVENTS": "206"}]
