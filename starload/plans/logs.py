@@ -70,15 +70,16 @@ def failure_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_batches_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly share of log deliveries carrying an extractor error."""
-    decoded = _decoded(spark, folder)
-    alert_ids = (monitor.alerts(monitor.error_events(monitor.log_events(decoded)))
-                 .select("batch_id", F.lit(1).alias("alerted")))
-    per_batch = decoded.select("batch_id", "received_at", "decoded").join(
-        alert_ids, on="batch_id", how="left")
+    # One pass: each delivery is decoded once and tested for an error event in place.
+    per_batch = _decoded(spark, folder).select(
+        "received_at", "decoded",
+        F.coalesce(F.exists("payload.logEvents", lambda e: e["message"].contains(
+            monitor.ERROR_MARKER)), F.lit(False)).alias("alerted"))
     return (per_batch.groupBy(times.hour_of(F.col("received_at")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("batches"),
                  F.sum(F.when(~F.col("decoded"), 1).otherwise(0)).cast("long").alias("undecodable"),
-                 F.sum(F.coalesce("alerted", F.lit(0))).cast("long").alias("error_batches"))
+                 F.sum(F.when(F.col("alerted"), 1).otherwise(0)).cast("long")
+                 .alias("error_batches"))
             .withColumn("error_rate", F.col("error_batches") / F.col("batches")))
 
 
