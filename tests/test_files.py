@@ -166,3 +166,33 @@ def test_ingest_twice_loads_nothing_new(spark, sf001, scratch):
     assert feeds.raw_rows(wh, "csv").count() == first
     verdicts = csv_text.file_verdicts(files)
     assert skipped == verdicts.where(~F.col("loaded")).count()
+
+
+def test_stage_folder_reads_like_the_table(spark, sf001, scratch):
+    import gzip
+    import os
+
+    from starload.sources import stage
+    rows = read_table(spark, sf001, "csv_files").collect()
+    for i, r in enumerate(rows):
+        opener = gzip.open if i % 2 else open
+        name = os.path.join(scratch, f"file{i}.csv" + (".gz" if i % 2 else ""))
+        with opener(name, "wt", encoding="utf-8", newline="") as out:
+            out.write(r.body)
+    staged_files = stage.read_stage(spark, scratch)
+    assert sorted(r.body for r in staged_files.collect()) == sorted(r.body for r in rows)
+    manifest = stage.list_stage(spark, scratch, "*.csv")
+    assert manifest.count() == (len(rows) + 1) // 2
+    got = csv_text.good_records(staged_files).count()
+    assert got == csv_text.good_records(read_table(spark, sf001, "csv_files")).count()
+
+
+def test_contract_checks(spark):
+    from starload.operators import contracts
+    df = spark.createDataFrame([("a" * 31, "t", None), ("ok", None, "206")],
+                               "datetime string, videotitle string, events string")
+    assert contracts.violation_counts(df, contracts.RAW_VIDEO) == {"datetime:too_long": 1}
+    flags = [r.violation for r in contracts.violation_flags(df, contracts.RAW_VIDEO).collect()]
+    assert flags == ["datetime:too_long", None]
+    with pytest.raises(contracts.ContractViolation):
+        contracts.enforce(df, contracts.RAW_VIDEO)
