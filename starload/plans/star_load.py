@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload import schemas
-from starload.operators import contracts, star, wash
+from starload.operators import star, wash
 from starload.warehouse import Warehouse
 
 STAGING = "videostart_dlt"
@@ -91,10 +91,9 @@ def load_star(raw: DataFrame, wh: Warehouse, load_id: str,
     dims = read_dimensions(wh).drop("load_id")
     stamp: Column = F.lit(insert_dt).cast("timestamp_ntz") if insert_dt else F.localtimestamp()
     fact = star.build_fact(washed, dims, stamp, batch_members=members, sizes=sizes)
-    wh.write_partition(fact, FACT, load_id)
-    # A fact row without a key would mean a member missing from its dimension; check the
-    # written rows (cheap, from Parquet) and fail the load before marking it finished.
-    contracts.enforce(read_fact(wh).where(F.col("load_id") == load_id), contracts.FACT)
+    # A fact row without a key would mean a member missing from its dimension: the guard
+    # fails the fact write itself, so the load is never marked finished.
+    wh.write_partition(star.require_keys(fact), FACT, load_id)
     wh.finish(load_id)
     wh.truncate(STAGING, schemas.VIDEO_START)
     wh.truncate(MEMBER_STAGING, _STAGED_MEMBER_SCHEMA)

@@ -152,3 +152,13 @@ def test_batch_star_load_laws(spark, sf001):
         pairs = out.select(f"{d}_skey", natural).distinct()
         assert pairs.count() == pairs.select(natural).distinct().count() \
             == pairs.select(f"{d}_skey").distinct().count()
+
+
+def test_fact_key_guard(spark):
+    import pytest
+    rows = spark.createDataFrame([(1, 2, 3, None)], "datetime_skey long, platform_skey long, "
+                                                   "site_skey long, video_skey long")
+    with pytest.raises(Exception, match="without a video key"):
+        star.require_keys(rows).collect()
+    ok = spark.createDataFrame([(1, 2, 3, 4)], rows.schema)
+    assert tuple(star.require_keys(ok).first()) == (1, 2, 3, 4)
