@@ -67,3 +67,15 @@ def epoch_millis_to_ntz(ms: Column) -> Column:
 def format_seconds(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a zone-less timestamp."""
     return F.substring(ts.cast("string"), 1, 19)
+
+
+def stamp_time(now=None) -> Column:
+    """Load time: an injected ``datetime`` (repeatable runs) or the query's local time."""
+    if now is None:
+        return F.localtimestamp()
+    return F.lit(now).cast("timestamp_ntz")
+
+
+def with_default_time(value: Column, now=None) -> Column:
+    """A time column defaulting to the load time where it is null (an insert-time default)."""
+    return F.coalesce(value, stamp_time(now))

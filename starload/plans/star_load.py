@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload import schemas
+from starload.functions import times
 from starload.operators import star, wash
 from starload.warehouse import Warehouse
 
@@ -89,7 +90,7 @@ def load_star(raw: DataFrame, wh: Warehouse, load_id: str,
     before = read_dimensions(wh).where(F.col("load_id") != load_id).drop("load_id")
     write_dimensions(wh, star.extend_dimensions(before, members, sum(sizes.values())), load_id)
     dims = read_dimensions(wh).drop("load_id")
-    stamp: Column = F.lit(insert_dt).cast("timestamp_ntz") if insert_dt else F.localtimestamp()
+    stamp: Column = times.stamp_time(insert_dt)
     fact = star.build_fact(washed, dims, stamp, batch_members=members, sizes=sizes)
     # A fact row without a key would mean a member missing from its dimension: the guard
     # fails the fact write itself, so the load is never marked finished.

@@ -79,6 +79,17 @@ def start_json_ingest(spark: SparkSession, source: str, wh: Warehouse, checkpoin
                   lambda df, load_id: feeds.ingest_json(df, wh, load_id), checkpoint, trigger)
 
 
+def table_changes(spark: SparkSession, wh: Warehouse, table: str, schema,
+                  max_files: int | None = None) -> DataFrame:
+    """Rows appended to a warehouse table since a consumer last read it, as a stream.
+
+    Each downstream job reads with its own checkpoint, which is its offset in the table. The
+    schema declares ``load_id`` last, so the stream can start on an empty table and still see
+    the partitions written later. Tables followed this way are only ever appended to.
+    """
+    return _files(spark, wh.path(table), with_load_id(schema), max_files)
+
+
 def start_json_to_raw(spark: SparkSession, wh: Warehouse, checkpoint: str,
                       trigger: dict = EVERY_MINUTE, max_files: int | None = None
                       ) -> StreamingQuery:
@@ -87,7 +98,7 @@ def start_json_to_raw(spark: SparkSession, wh: Warehouse, checkpoint: str,
     The landed table is read as a change stream of appended files; the checkpoint is this
     consumer's offset, advanced only after the batch's writes succeed.
     """
-    stream = _files(spark, wh.path(feeds.JSON_RAW), with_load_id(feeds.LANDED), max_files)
+    stream = table_changes(spark, wh, feeds.JSON_RAW, feeds.LANDED, max_files)
     return _start(stream.drop("load_id"),
                   lambda df, load_id: feeds.json_to_raw(df, wh, load_id), checkpoint, trigger)
 

@@ -33,6 +33,15 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def create(self, table: str, schema: T.StructType) -> DataFrame:
+        """Create an empty partitioned table if it does not exist, and return a scan of it."""
+        existing = self.read(table, schema)
+        if existing.inputFiles():
+            return existing
+        empty = self.spark.createDataFrame([], schema)
+        empty.write.mode("append").parquet(self.path(table))
+        return self.read(table, schema)
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 

@@ -117,3 +117,17 @@ def test_pending_changes_do_not_consume(spark, sf001):
     first = spark_bag(jobs.pending_changes(spark, sf001))
     second = spark_bag(jobs.pending_changes(spark, sf001))
     assert first == second and sum(first.values()) > 0
+
+
+def test_table_changes_starts_on_an_empty_table(spark, sf001, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    wh.create(feeds.JSON_RAW, feeds.LANDED)
+    ckpt = scratch + "/ckpt"
+    jobs.drain(jobs.start_json_to_raw(spark, wh, ckpt, trigger=jobs.DRAIN))
+    assert feeds.raw_rows(wh, "json").count() == 0
+    feeds.ingest_json(read_table(spark, sf001, "json_files"), wh, "land-1")
+    jobs.drain(jobs.start_json_to_raw(spark, wh, ckpt, trigger=jobs.DRAIN))
+    first = feeds.raw_rows(wh, "json").count()
+    assert first > 0
+    jobs.drain(jobs.start_json_to_raw(spark, wh, ckpt, trigger=jobs.DRAIN))
+    assert feeds.raw_rows(wh, "json").count() == first
