@@ -104,15 +104,18 @@ def load_star(raw: DataFrame, wh: Warehouse, load_id: str,
 def fact_with_members(wh: Warehouse) -> DataFrame:
     """Fact rows joined back to their dimensions: keys plus natural values.
 
-    Platform and site dimensions are tiny and broadcast; minute and video joins shuffle.
+    Each dimension is broadcast when its row count (one small aggregate over all four) is within
+    ``star.BROADCAST_MAX_ROWS``, so the fact is not shuffled; a larger dimension is joined by
+    shuffle, with adaptive skew handling splitting a hot key.
     """
     fact = read_fact(wh).drop("load_id")
+    sizes = star.member_counts(read_dimensions(wh))
     out = fact
     for dimension in star.DIMENSION_ORDER:
         natural = "minute_key" if dimension == "datetime" else dimension
         dim = read_dimension(wh, dimension).select(
             F.col("skey").alias(f"{dimension}_skey"), F.col("member").alias(natural))
-        if dimension in ("platform", "site"):
+        if sizes.get(dimension, 0) <= star.BROADCAST_MAX_ROWS:
             dim = F.broadcast(dim)
         out = out.join(dim, on=f"{dimension}_skey", how="left")
     return out
