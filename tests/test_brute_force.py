@@ -212,3 +212,28 @@ def test_sketches_within_their_bounds(spark, sf001):
             assert title in got
     for title, est in got.items():
         assert titles[title] >= 0.005 * total and abs(est - titles[title]) <= 0.005 * total
+
+
+def test_quality_reports(spark, sf001):
+    from tests import csv_oracle
+    from starload.plans import quality
+    want = set()
+    for f in read_table(spark, sf001, "csv_files").collect():
+        recs = csv_oracle.split_records(f.body)
+        bad = [k for k, r in enumerate(recs) if csv_oracle.strict_bad(r)]
+        if bad:
+            want.add(("csv", f.file_name, bad[0] + 1))
+    for f in read_table(spark, sf001, "json_files").collect():
+        if json_text.split_body(f.body) is None:
+            want.add(("json", f.file_name, None))
+    got = {(r.feed, r.file_name, r.first_bad_record)
+           for r in quality.skipped_file_report(spark, sf001).collect()}
+    assert got == want
+    checks = {r.check: r.ok for r in quality.star_integrity_report(spark, sf001).collect()}
+    assert len(checks) == 4 and all(checks.values())
+    docs = Counter()
+    for f in read_table(spark, sf001, "json_files").collect():
+        for d in json_text.split_body(f.body) or []:
+            docs[d] += 1
+    got = {r.document: r.copies for r in quality.repeated_json_documents(spark, sf001).collect()}
+    assert got == {d: n for d, n in docs.items() if n > 1}
