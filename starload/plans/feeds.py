@@ -128,10 +128,10 @@ def split_rejects(files: DataFrame, wh: Warehouse, load_id: str) -> DataFrame:
     values = ["datetime", "videotitle", "events"]
     wh.replace(judged.where(F.col("outcome") == "loaded").select(*values), REJECT_LOADED)
     wh.write_partition(judged.where(F.col("outcome") == "bad")
-                       .select("file_name", "record_no"), REJECT_BAD, load_id)
+                       .select("file_name", "record_no", "record_text"), REJECT_BAD, load_id)
     wh.write_partition(judged.where(F.col("outcome") == "discarded")
-                       .select("file_name", "record_no"), REJECT_DISCARD, load_id)
-    return judged
+                       .select("file_name", "record_no", "record_text"), REJECT_DISCARD, load_id)
+    return judged.drop("record_text")
 
 
 def loader_reject_split(spark: SparkSession, folder: str) -> DataFrame:

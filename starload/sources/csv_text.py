@@ -45,20 +45,28 @@ def _data_text(body: Column) -> Column:
 
 
 def parse_records(body: Column, null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS) -> Column:
-    """Array of records of a file body; each ``struct<values: array<string>, malformed: bool>``."""
+    """Array of records of a file body.
+
+    Each record is ``struct<text: string, values: array<string>, malformed: boolean>``: its raw
+    text, its decoded field values, and whether a quoted field is unclosed or followed by stray
+    text. Fields are tokenised once per record and read by both the decoder and the check.
+    """
     data = _data_text(body)
     texts = F.when(data == "", F.array().cast("array<string>")).otherwise(
         F.regexp_extract_all(F.concat(F.lit("\n"), data), F.lit(RECORD_RE), 1))
 
-    def record(rec: Column) -> Column:
-        return F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(FIELD_RE), 1)
+    def tokenise(rec: Column) -> Column:
+        return F.struct(rec.alias("text"), F.regexp_extract_all(
+            F.concat(F.lit(","), rec), F.lit(FIELD_RE), 1).alias("tokens"))
 
-    def judge(tokens: Column) -> Column:
+    def judge(rec: Column) -> Column:
+        tokens = rec["tokens"]
         values = F.transform(tokens, lambda t: _decode_lambda(t, null_tokens))
         malformed = F.exists(tokens, lambda t: t.startswith('"') & ~t.rlike(CLOSED_QUOTED_RE))
-        return F.struct(values.alias("values"), malformed.alias("malformed"))
+        return F.struct(rec["text"].alias("text"), values.alias("values"),
+                        malformed.alias("malformed"))
 
-    return F.transform(F.transform(texts, record), judge)
+    return F.transform(F.transform(texts, tokenise), judge)
 
 
 def _decode_lambda(t: Column, null_tokens: tuple[str, ...]) -> Column:
@@ -121,7 +129,7 @@ def judge_records(files: DataFrame) -> DataFrame:
 
     Short records are padded with nulls. ``outcome`` is ``bad`` (more than three fields,
     malformed quoting or a value over its limit; values then null), ``discarded`` (all three
-    values null) or ``loaded``.
+    values null) or ``loaded``. ``record_text`` keeps the record as it stood in the file.
     """
     parsed = files.select("file_name", F.posexplode(parse_records(F.col("body")))
                           .alias("pos", "rec"))
@@ -132,4 +140,5 @@ def judge_records(files: DataFrame) -> DataFrame:
     outcome = F.when(bad, "bad").when(all_null, "discarded").otherwise("loaded")
     return parsed.select(
         "file_name", (F.col("pos") + 1).cast("long").alias("record_no"), outcome.alias("outcome"),
-        *[F.when(~bad, padded[i]).alias(c) for i, c in enumerate(RAW_COLUMNS)])
+        *[F.when(~bad, padded[i]).alias(c) for i, c in enumerate(RAW_COLUMNS)],
+        F.col("rec.text").alias("record_text"))

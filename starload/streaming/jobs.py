@@ -207,13 +207,20 @@ def records_to_raw(batch: DataFrame, wh: Warehouse, load_id: str) -> None:
     first = (unnested.groupBy("sequence_number")
              .agg(F.min(F.struct("arrived_at", "batch_id", "position", "partition_key",
                                  "payload")).alias("r"))
-             .select("sequence_number", "r.partition_key", "r.payload")
+             .select("sequence_number", "r.batch_id", "r.position", "r.partition_key",
+                     "r.payload")
              .join(seen, on="sequence_number", how="left_anti"))
     first = first.withColumn("is_object", F.json_object_keys("payload").isNotNull())
     first = first.checkpoint(eager=True)
     kept = json_text.project_raw(first.where("is_object"), document="payload")
     wh.write_partition(kept.select("sequence_number", "partition_key", "datetime", "videotitle",
                                    "events"), STREAM_RAW, load_id)
+    # The same rows join the shared raw video table, named by their delivering batch.
+    wh.write_partition(kept.select(
+        F.lit("records").alias("source"),
+        F.concat(F.lit("batch-"), F.col("batch_id").cast("string")).alias("file_name"),
+        F.col("position").cast("long").alias("position"), "datetime", "videotitle", "events"),
+        feeds.VIDEO_RAW, load_id)
     wh.write_partition(first.where(~F.col("is_object")).select("sequence_number", "payload"),
                        STREAM_QUARANTINE, load_id)
     wh.write_partition(first.select("sequence_number"), SEEN, load_id)

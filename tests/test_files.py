@@ -52,8 +52,9 @@ def test_header_only_and_no_final_newline(spark):
 
 def test_loader_split_pads_and_routes(spark):
     body = HEADER + "a,b\n" + "a," + "t" * 201 + ",206\n" + ",,\n" + "a,b,c,d\n" + 'x,"open\n'
-    got = [tuple(r)[1:] for r in csv_text.judge_records(staged(spark, [body]))
-           .orderBy("record_no").collect()]
+    judged = csv_text.judge_records(staged(spark, [body])).orderBy("record_no").collect()
+    got = [tuple(r)[1:6] for r in judged]
+    assert [r.record_text for r in judged][:2] == ["a,b", "a," + "t" * 201 + ",206"]
     assert got == [(1, "loaded", "a", "b", None), (2, "bad", None, None, None),
                    (3, "discarded", None, None, None), (4, "bad", None, None, None),
                    (5, "bad", None, None, None)]
@@ -68,7 +69,7 @@ def test_csv_parser_agrees_with_brute_force(spark, request, data):
         judged += csv_oracle.judged_rows(row.file_name, row.body)
     got = sorted(tuple(r) for r in csv_text.good_records(files).collect())
     assert got == sorted(want)
-    assert sorted(tuple(r) for r in csv_text.judge_records(files).collect()) == sorted(judged)
+    assert sorted(tuple(r)[:6] for r in csv_text.judge_records(files).collect()) == sorted(judged)
 
 
 def test_null_token_law(spark, sf001):
