@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions import times
+from starload.session import materialize
 
 INSERT, UPDATE, DELETE = "WriteRowsEvent", "UpdateRowsEvent", "DeleteRowsEvent"
 ROW_FIELDS = ("DATETIME", "VIDEOTITLE", "EVENTS", "CREATE_TIME")
@@ -167,7 +168,7 @@ def replay(changes: DataFrame, chunk_span: int = 1 << 20, max_rounds: int = 64,
         now = (before.where((F.col("kind") == "update_out") & (F.col("before") > 0))
                .select("table_name", "log_pos", (F.col("seq") + 1).alias("seq")))
         if checkpoint:
-            now = now.checkpoint(eager=True)
+            now = materialize(now, "replay-round")
         if succeeded is not None and now.count() == succeeded.count():
             break
         succeeded = now

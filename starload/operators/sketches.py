@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload._shipping import ship_by_value
+from starload.session import materialize
 
 ship_by_value(__name__)
 
@@ -43,13 +44,14 @@ def heavy_hitters(values: DataFrame, column: str, k: int = 1000) -> tuple[DataFr
 
     Returns ``(estimates, total)``: ``estimates`` has ``item, estimate`` and undercounts each
     item by at most ``total / (k + 1)``. The merged summary holds at most ``k`` rows per input
-    partition; it is checkpointed so the single pass over the data is not repeated.
+    partition; it is written to the checkpoint folder so the single pass over the data is not
+    repeated.
     """
     items = values.select(F.col(column).alias("item"))
     summaries = items.mapInPandas(lambda it: _misra_gries(it, k),
                                   "item string, count long, is_total boolean")
-    merged = (summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
-              .checkpoint(eager=True))
+    merged = materialize(summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count")),
+                         "sketch")
     total = merged.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     estimates = merged.where(~F.col("is_total")).select("item", F.col("count").alias("estimate"))
     return estimates, int(total)

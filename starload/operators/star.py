@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions import times
+from starload.session import materialize
 
 # Natural-key expression of each dimension over washed rows (datetime, platform, site, video).
 DIMENSION_ORDER = ("datetime", "platform", "site", "video")
@@ -68,9 +69,10 @@ def assign_keys(members: DataFrame, start: Column | int = 1,
     """Number distinct ``member`` values ``start, start+1, ...`` in ascending code-point order.
 
     Keys are dense and global without a single-partition window: members are range-partitioned
-    and sorted, each row gets its position inside its partition, the result is checkpointed so
-    the range boundaries cannot change between the two passes, and a per-partition offset (one
-    row per partition) is added. Output: ``member, skey``.
+    and sorted, each row gets its position inside its partition, the result is written to the
+    checkpoint folder (computed once, read twice) so the range boundaries cannot change between
+    the two passes, and a per-partition offset (one row per partition) is added.
+    Output: ``member, skey``.
 
     With ``group`` (such as ``dimension``), members are numbered separately within each group
     value and ``start`` is a column of the input giving each group's first key; the output keeps
@@ -84,7 +86,7 @@ def assign_keys(members: DataFrame, start: Column | int = 1,
               .sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "ranged-members")
     per_part = ranged.groupBy(*keys[:-1], "_part").agg(F.count(F.lit(1)).alias("_rows"),
                                                        F.min("_pos").alias("_first"))
     # One row per partition (and group): a bounded table, so ordering it is cheap.
@@ -184,10 +186,14 @@ def require_keys(fact: DataFrame) -> DataFrame:
     return fact.select(*guarded, *others)
 
 
-def dimensions_in_memory(washed: DataFrame) -> DataFrame:
+def dimensions_in_memory(washed: DataFrame, members: DataFrame | None = None,
+                         sizes: dict[str, int] | None = None) -> DataFrame:
     """Dimensions built from one batch into empty tables: keys 1..n in code-point order.
 
-    Output ``dimension, member, skey``.
+    ``members`` (the batch's staged members) and ``sizes`` (their counts) are computed when not
+    given. Output ``dimension, member, skey``.
     """
+    members = stage_members(washed) if members is None else members
+    sizes = member_counts(members) if sizes is None else sizes
     empty = washed.sparkSession.createDataFrame([], "dimension string, member string, skey long")
-    return extend_dimensions(empty, stage_members(washed))
+    return extend_dimensions(empty, members, sum(sizes.values()))

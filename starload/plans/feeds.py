@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from starload import schemas
 from starload.operators import wash
 from starload.plans import star_load
-from starload.session import work_root
+from starload.session import materialize, work_root
 from starload.sources import csv_text, json_text
 from starload.sources.tables import read_table
 from starload.warehouse import Warehouse
@@ -77,7 +77,7 @@ def ingest_csv(files: DataFrame, wh: Warehouse, load_id: str,
     """
     fresh = _not_yet_loaded(files, wh, CSV_HISTORY, load_id)
     judged = csv_text.with_records(fresh, null_tokens).select("file_name", "records", "loaded")
-    judged = judged.checkpoint(eager=True)  # parse each body once for rows and history
+    judged = materialize(judged, "csv-parsed")  # parse each body once for rows and history
     rows = (judged.where("loaded")
             .select("file_name", F.posexplode("records").alias("pos", "rec"))
             .select(F.lit("csv").alias("source"), "file_name",
@@ -124,7 +124,7 @@ def split_rejects(files: DataFrame, wh: Warehouse, load_id: str) -> DataFrame:
     Returns the judgement of every record. The three outputs are written from one
     checkpointed judgement, so the split is consistent even if an executor is lost.
     """
-    judged = csv_text.judge_records(files).checkpoint(eager=True)
+    judged = materialize(csv_text.judge_records(files), "csv-judged")
     values = ["datetime", "videotitle", "events"]
     wh.replace(judged.where(F.col("outcome") == "loaded").select(*values), REJECT_LOADED)
     wh.write_partition(judged.where(F.col("outcome") == "bad")
@@ -145,9 +145,8 @@ def loader_reject_split(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_json(files: DataFrame, wh: Warehouse, load_id: str) -> DataFrame:
     """Land documents of good, not yet loaded JSON files; return the skipped files."""
     fresh = _not_yet_loaded(files, wh, JSON_HISTORY, load_id)
-    judged = (json_text.with_documents(fresh).select("file_name", "arrived_at", "documents",
-                                                     "loaded")
-              .checkpoint(eager=True))
+    judged = materialize(json_text.with_documents(fresh).select(
+        "file_name", "arrived_at", "documents", "loaded"), "json-parsed")
     docs = (judged.where("loaded")
             .select("file_name", "arrived_at", F.posexplode("documents").alias("pos", "document"))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("doc_no"), "arrived_at",
@@ -183,7 +182,7 @@ def project_documents(docs: DataFrame) -> DataFrame:
 
 def json_to_raw(docs: DataFrame, wh: Warehouse, load_id: str) -> None:
     """Append projected documents to the raw table; over-limit documents go to quarantine."""
-    projected = project_documents(docs).checkpoint(eager=True)
+    projected = materialize(project_documents(docs), "json-projected")
     wh.write_partition(projected.where(~F.col("over_limit")).select(
         F.lit("json").alias("source"), "file_name", F.col("doc_no").alias("position"),
         "datetime", "videotitle", "events"), VIDEO_RAW, load_id)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.functions import times
 from starload.operators import asof, monitor
-from starload.session import work_root
+from starload.session import materialize, work_root
 from starload.sources.tables import read_table
 from starload.warehouse import Warehouse
 
@@ -21,7 +21,7 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_logs(batches: DataFrame, wh: Warehouse, load_id: str) -> DataFrame:
     """Decode deliveries into log events; undecodable deliveries go to a quarantine table."""
-    decoded = monitor.with_payload(batches).checkpoint(eager=True)
+    decoded = materialize(monitor.with_payload(batches), "logs-decoded")
     wh.write_partition(decoded.where(~F.col("decoded")).select("batch_id", "received_at",
                                                                "log_group", "data"),
                        QUARANTINE, load_id)

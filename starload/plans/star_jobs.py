@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.operators import star, wash
 from starload.plans import star_load
-from starload.session import work_root
+from starload.session import materialize, work_root
 from starload.sources.tables import read_table
 from starload.warehouse import Warehouse
 
@@ -85,8 +85,12 @@ def star_load_in_batches(spark: SparkSession, folder: str, year: int = 2024, mon
 def build_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows of the washed starts against dimensions built from them, stamped 2024-04-01."""
     washed = wash.wash(_operational(spark, folder))
-    dims = star.dimensions_in_memory(washed)
-    return star.build_fact(washed, dims, F.lit(FACT_LOAD_TIME).cast("timestamp_ntz"))
+    # The members feed the key numbering and the four lookups; checkpoint them once.
+    members = materialize(star.stage_members(washed), "members")
+    sizes = star.member_counts(members)
+    dims = star.dimensions_in_memory(washed, members, sizes)
+    return star.build_fact(washed, dims, F.lit(FACT_LOAD_TIME).cast("timestamp_ntz"),
+                           batch_members=members, sizes=sizes)
 
 
 # --- reference SQL (DuckDB dialect) --------------------------------------------------------------

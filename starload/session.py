@@ -59,3 +59,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint directory for one job run."""
     return f"{checkpoint_dir(spark)}/starload/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as Parquet to a new folder under the checkpoint directory and read it back.
+
+    Cuts the lineage like ``checkpoint()`` (the shared folder survives the loss of any
+    executor), but stores columnar, compressed rows and computes ``df`` once.
+    """
+    spark = df.sparkSession
+    path = work_root(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

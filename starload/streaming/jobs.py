@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starload import schemas
 from starload.operators import changes, monitor, star, wash
 from starload.plans import extraction, feeds, logs, records, star_load
-from starload.session import work_root
+from starload.session import materialize, work_root
 from starload.sources import json_text
 from starload.warehouse import Warehouse, with_load_id
 
@@ -211,7 +211,7 @@ def records_to_raw(batch: DataFrame, wh: Warehouse, load_id: str) -> None:
                      "r.payload")
              .join(seen, on="sequence_number", how="left_anti"))
     first = first.withColumn("is_object", F.json_object_keys("payload").isNotNull())
-    first = first.checkpoint(eager=True)
+    first = materialize(first, "records-first")
     kept = json_text.project_raw(first.where("is_object"), document="payload")
     wh.write_partition(kept.select("sequence_number", "partition_key", "datetime", "videotitle",
                                    "events"), STREAM_RAW, load_id)
