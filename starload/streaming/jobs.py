@@ -341,3 +341,16 @@ def pending_changes(spark: SparkSession, folder: str) -> DataFrame:
     committed = spark.read.parquet(wh.path("consumer_offsets")).where(
         F.col("consumer") == "raw_projection")
     return pending_documents(wh, committed).select("file_name", "doc_no")
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------------------
+# The final state of the streaming jobs equals these batch readings over the same tables.
+
+STARTS_PER_MINUTE_SQL = ("WITH " + wash.WASHED_STARTS_SQL + r"""
+SELECT strftime(event_time, '%Y%m%d%H%M') AS minute_key, count(*) AS starts
+FROM washed WHERE event_time IS NOT NULL GROUP BY 1""")
+
+STARTS_PER_STAR_MEMBER_SQL = ("WITH " + wash.WASHED_STARTS_SQL + r"""
+SELECT strftime(event_time, '%Y%m%d%H%M') AS minute_key, platform, site, video,
+  count(*) AS starts
+FROM washed WHERE event_time IS NOT NULL GROUP BY ALL""")

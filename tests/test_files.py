@@ -197,3 +197,15 @@ def test_contract_checks(spark):
     assert flags == ["datetime:too_long", None]
     with pytest.raises(contracts.ContractViolation):
         contracts.enforce(df, contracts.RAW_VIDEO)
+
+
+def test_feed_starts_split_by_source(spark, sf001):
+    from starload.operators import wash
+    got = {(r.source, r.platform, r.site): r.starts
+           for r in feeds.feed_starts_by_platform_site(spark, sf001).collect()}
+    csv_rows = feeds.ingest_csv_files(spark, sf001)
+    json_rows = feeds.json_documents_to_raw(spark, sf001)
+    for source, rows in (("csv", csv_rows), ("json", json_rows)):
+        want = {(source, r.platform, r.site): r["count"]
+                for r in wash.wash(rows).groupBy("platform", "site").count().collect()}
+        assert {k: v for k, v in got.items() if k[0] == source} == want

@@ -3,6 +3,7 @@
 import pytest
 
 from starload.plans import changelog, extraction, feeds, records, reports, star_jobs
+from starload.streaming import jobs as streaming
 from tests.compare import diff, spark_bag, sql_bag
 
 CASES = [
@@ -38,6 +39,9 @@ CASES = [
     (records.redelivered_records, records.REDELIVERED_RECORDS_SQL),
     (feeds.stage_file_manifest, feeds.STAGE_FILE_MANIFEST_SQL),
     (feeds.sample_head_rows, feeds.SAMPLE_HEAD_ROWS_SQL),
+    (streaming.stream_starts_per_minute, streaming.STARTS_PER_MINUTE_SQL),
+    (streaming.stream_star_load, streaming.STARTS_PER_STAR_MEMBER_SQL),
+    (streaming.stream_change_capture, changelog.CAPTURE_INSERT_CHANGES_SQL),
 ]
 
 
