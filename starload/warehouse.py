@@ -26,6 +26,12 @@ def with_load_id(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("load_id", T.StringType())])
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame of ``schema``, built in the JVM (no rows pass through Python)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                   for f in schema.fields])
+
+
 class Warehouse:
     """Tables under one root folder (a shared file system or object-store prefix)."""
 
@@ -38,8 +44,7 @@ class Warehouse:
         existing = self.read(table, schema)
         if existing.inputFiles():
             return existing
-        empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("append").parquet(self.path(table))
+        empty_frame(self.spark, schema).write.mode("append").parquet(self.path(table))
         return self.read(table, schema)
 
     def path(self, table: str) -> str:
@@ -56,7 +61,7 @@ class Warehouse:
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
-            return self.spark.createDataFrame([], full)
+            return empty_frame(self.spark, full)
 
     def write_partition(self, df: DataFrame, table: str, load_id: str,
                         partition_by: tuple[str, ...] = ()) -> None:
@@ -79,11 +84,11 @@ class Warehouse:
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
 
     def truncate(self, table: str, schema: T.StructType) -> None:
         """Empty an unpartitioned table and keep its schema."""
-        self.replace(self.spark.createDataFrame([], schema), table)
+        self.replace(empty_frame(self.spark, schema), table)
 
     def finished(self, load_id: str) -> bool:
         loads = self.read(LOADS, _LOADS_SCHEMA)
@@ -94,5 +99,6 @@ class Warehouse:
 
     def finish(self, load_id: str, when: _dt.datetime | None = None) -> None:
         stamp = when or _dt.datetime.now().replace(microsecond=0)
-        marker = self.spark.createDataFrame([(stamp,)], _LOADS_SCHEMA)
-        self.write_partition(marker.coalesce(1), LOADS, load_id)
+        marker = self.spark.range(1).select(F.lit(stamp).cast("timestamp_ntz")
+                                            .alias("finished_at"))
+        self.write_partition(marker, LOADS, load_id)
