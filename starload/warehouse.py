@@ -91,8 +91,15 @@ class Warehouse:
         self.replace(empty_frame(self.spark, schema), table)
 
     def finished(self, load_id: str) -> bool:
-        loads = self.read(LOADS, _LOADS_SCHEMA)
-        return not loads.where(F.col("load_id") == load_id).isEmpty()
+        """Whether ``load_id`` finished; lists only that load's own marker folder."""
+        try:
+            marker = self.spark.read.schema(_LOADS_SCHEMA).parquet(
+                self.partition_path(LOADS, load_id))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                raise
+            return False
+        return not marker.isEmpty()
 
     def finished_loads(self) -> DataFrame:
         return self.read(LOADS, _LOADS_SCHEMA)
