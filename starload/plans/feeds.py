@@ -51,14 +51,6 @@ HISTORY = T.StructType([
     T.StructField("loaded", T.BooleanType()),
     T.StructField("rows", T.LongType()),
 ])
-JUDGED = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("record_no", T.LongType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("datetime", T.StringType()),
-    T.StructField("videotitle", T.StringType()),
-    T.StructField("events", T.StringType()),
-])
 
 
 def _not_yet_loaded(files: DataFrame, wh: Warehouse, history: str, load_id: str) -> DataFrame:

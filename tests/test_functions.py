@@ -115,3 +115,10 @@ def test_wash_keeps_repeats_and_drops_bad_times_of_non_starts_quietly(spark):
     except wash.UnparseableStartsError:
         pass
     wash.check_no_unparseable(raw.where(F.col("events") == "157"))
+
+
+def test_whole_string_match_and_match_count(spark):
+    df = spark.createDataFrame([("IPHONE",), ("IPHONE X",), ("a|b|c",), ("abc",)], "s string")
+    got = df.select(text.full_match(F.col("s"), "IPHONE").alias("m"),
+                    text.match_count(F.col("s"), "[|]").alias("n")).collect()
+    assert [(r.m, r.n) for r in got] == [(True, 0), (False, 0), (False, 2), (False, 0)]
