@@ -249,3 +249,23 @@ SELECT v.version, v.cursor, v.prev_cursor,
       AND (v.prev_cursor IS NULL OR i.create_time > v.prev_cursor)) AS rows,
   coalesce(g.invalid_before, 0) AS invalid_before
 FROM valid v LEFT JOIN gaps g USING (valid_upto)"""
+
+EXTRACT_SNAPSHOT_RECORDS_SQL = r"""
+SELECT 'default' AS partition_key,
+  CAST(json_object('DATETIME', datetime, 'VIDEOTITLE', videotitle, 'EVENTS', events) AS VARCHAR)
+    AS record,
+  create_time
+FROM video_init"""
+
+EXTRACT_INCREMENTAL_RECORDS_SQL = r"""
+WITH cursor AS (
+  SELECT max_by(TRY_CAST(regexp_replace(value, '^''|''$', '', 'g') AS TIMESTAMP), version) AS c
+  FROM cursor_log
+  WHERE regexp_full_match(regexp_replace(value, '^''|''$', '', 'g'),
+                          '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+    AND TRY_CAST(regexp_replace(value, '^''|''$', '', 'g') AS TIMESTAMP) IS NOT NULL)
+SELECT datetime, videotitle, events, create_time,
+  CAST(json_object('DATETIME', datetime, 'VIDEOTITLE', videotitle, 'EVENTS', events) AS VARCHAR)
+    AS record
+FROM video_init, cursor
+WHERE create_time > cursor.c"""

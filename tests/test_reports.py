@@ -32,6 +32,8 @@ CASES = [
     (star_jobs.build_fact_rows, star_jobs.BUILD_FACT_ROWS_SQL),
     (star_jobs.star_load_in_batches, star_jobs.STAR_LOAD_IN_BATCHES_SQL),
     (extraction.high_water_mark, extraction.HIGH_WATER_MARK_SQL),
+    (extraction.extract_snapshot_records, extraction.EXTRACT_SNAPSHOT_RECORDS_SQL),
+    (extraction.extract_incremental_records, extraction.EXTRACT_INCREMENTAL_RECORDS_SQL),
     (extraction.extraction_rounds, extraction.EXTRACTION_ROUNDS_SQL),
     (extraction.cursor_interval_rows, extraction.CURSOR_INTERVAL_ROWS_SQL),
     (changelog.capture_insert_changes, changelog.CAPTURE_INSERT_CHANGES_SQL),
