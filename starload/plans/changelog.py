@@ -65,3 +65,14 @@ CHANGE_VOLUME_BY_TABLE_SQL = r"""
 SELECT table_name, event_type, CAST(event_time AS DATE) AS day, count(*) AS events,
   sum(len(rows))::BIGINT AS changed_rows
 FROM change_events GROUP BY ALL"""
+
+ENCODE_CHANGE_ENVELOPES_SQL = r"""
+SELECT log_pos, CAST(i - 1 AS INTEGER) AS row_index, 'default' AS partition_key,
+  CAST(json_object('schema', schema_name, 'table', table_name, 'type', event_type,
+    'row', json_object('values', json_object(
+      'DATETIME', rows[i]."values"."DATETIME", 'VIDEOTITLE', rows[i]."values"."VIDEOTITLE",
+      'EVENTS', rows[i]."values"."EVENTS",
+      'CREATE_TIME', strftime(rows[i]."values"."CREATE_TIME", '%Y-%m-%d %H:%M:%S')))) AS VARCHAR)
+    AS envelope
+FROM change_events, range(1, len(rows) + 1) AS r(i)
+WHERE event_type = 'WriteRowsEvent'"""

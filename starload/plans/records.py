@@ -57,3 +57,16 @@ SELECT sequence_number, count(*) AS deliveries,
   arg_min(batch_id, (arrived_at, batch_id)) AS first_batch_id,
   arg_max(batch_id, (arrived_at, batch_id)) AS last_batch_id
 FROM recs GROUP BY sequence_number HAVING count(*) > 1"""
+
+DECODE_STREAM_RECORDS_SQL = r"""
+WITH recs AS (
+  SELECT batch_id, CAST(i - 1 AS INTEGER) AS position, records[i] AS r
+  FROM record_batches, range(1, len(records) + 1) AS t(i)),
+decoded AS (
+  SELECT *, CASE WHEN regexp_full_match(r.data, '[A-Za-z0-9+/]*={0,2}')
+                      AND length(r.data) % 4 = 0
+                 THEN try(decode(from_base64(r.data))) END AS payload
+  FROM recs)
+SELECT batch_id, position, r.partition_key AS partition_key,
+  r.sequence_number AS sequence_number, payload, payload IS NOT NULL AS decoded
+FROM decoded"""

@@ -38,6 +38,8 @@ CASES = [
     (extraction.cursor_interval_rows, extraction.CURSOR_INTERVAL_ROWS_SQL),
     (changelog.capture_insert_changes, changelog.CAPTURE_INSERT_CHANGES_SQL),
     (changelog.change_volume_by_table, changelog.CHANGE_VOLUME_BY_TABLE_SQL),
+    (changelog.encode_change_envelopes, changelog.ENCODE_CHANGE_ENVELOPES_SQL),
+    (records.decode_stream_records, records.DECODE_STREAM_RECORDS_SQL),
     (records.redelivered_records, records.REDELIVERED_RECORDS_SQL),
     (feeds.stage_file_manifest, feeds.STAGE_FILE_MANIFEST_SQL),
     (feeds.sample_head_rows, feeds.SAMPLE_HEAD_ROWS_SQL),
