@@ -112,6 +112,28 @@ FACT = T.StructType([
 ])
 
 
+# Inserted rows captured from the change log, one per element of an insert event.
+CAPTURED_INSERTS = T.StructType([
+    T.StructField("log_pos", T.LongType()),
+    T.StructField("row_index", T.IntegerType()),
+    T.StructField("schema_name", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("datetime", T.StringType()),
+    T.StructField("videotitle", T.StringType()),
+    T.StructField("events", T.StringType()),
+    T.StructField("create_time", T.TimestampNTZType()),
+])
+
+# One notification per log delivery with an error event.
+ALERTS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("error_events", T.LongType()),
+    T.StructField("first_error_pos", T.IntegerType()),
+    T.StructField("notification", T.StringType()),
+    T.StructField("status_code", T.IntegerType()),
+])
+
+
 def dimension_schema(dimension: str) -> T.StructType:
     natural, skey = DIMENSIONS[dimension]
     return T.StructType([

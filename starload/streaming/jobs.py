@@ -19,6 +19,7 @@ from starload.operators import changes, monitor, star, wash
 from starload.plans import extraction, feeds, logs, records, star_load
 from starload.session import materialize, work_root
 from starload.sources import json_text
+from starload.sources.tables import read_table
 from starload.warehouse import Warehouse, with_load_id
 
 DRAIN = {"availableNow": True}
@@ -300,8 +301,7 @@ def stream_change_capture(spark: SparkSession, folder: str) -> DataFrame:
     wh, ckpt = _run(spark, "stream_change_capture")
     drain(start_change_capture(spark, table_glob(folder, "change_events"), wh, ckpt,
                                f"{wh.root}/records"))
-    return wh.read(CAPTURED, changes.capture_inserts(
-        spark.createDataFrame([], schemas.CHANGE_EVENTS)).schema).drop("load_id")
+    return wh.read(CAPTURED, schemas.CAPTURED_INSERTS).drop("load_id")
 
 
 def stream_records_to_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,9 +315,7 @@ def stream_error_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Watch log deliveries as a stream and emit one notification per delivery with an error."""
     wh, ckpt = _run(spark, "stream_error_alerts")
     drain(start_error_alerts(spark, table_glob(folder, "log_batches"), wh, ckpt))
-    empty = monitor.alerts(monitor.error_events(monitor.log_events(
-        monitor.with_payload(spark.createDataFrame([], schemas.LOG_BATCHES)))))
-    return wh.read(STREAM_ALERTS, empty.schema).drop("load_id")
+    return wh.read(STREAM_ALERTS, schemas.ALERTS).drop("load_id")
 
 
 # The consumer of landed documents in the pending-changes report has committed every file that
@@ -332,11 +330,12 @@ def pending_changes(spark: SparkSession, folder: str) -> DataFrame:
     consumer's committed loads are kept in ``consumer_offsets``.
     """
     wh, _ = _run(spark, "pending_changes")
-    files = spark.read.schema(schemas.STAGED_FILES).parquet(f"{folder.rstrip('/')}/json_files.parquet")
+    files = read_table(spark, folder, "json_files")
     cut = F.lit(PENDING_FROM).cast("timestamp_ntz")
     feeds.ingest_json(files.where(F.col("arrived_at") < cut), wh, "landed-0001")
     feeds.ingest_json(files.where(F.col("arrived_at") >= cut), wh, "landed-0002")
-    offsets = spark.createDataFrame([("raw_projection", "landed-0001")], "consumer string, load_id string")
+    offsets = spark.range(1).select(F.lit("raw_projection").alias("consumer"),
+                                    F.lit("landed-0001").alias("load_id"))
     wh.replace(offsets, "consumer_offsets")
     committed = spark.read.parquet(wh.path("consumer_offsets")).where(
         F.col("consumer") == "raw_projection")
