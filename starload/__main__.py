@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="starload", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="module.function, such as reports.top_videos")
     parser.add_argument("folder", help="folder holding the input tables")
-    parser.add_argument("--out", help="write the result here instead of showing it")
+    parser.add_argument("--out", help="write the result to this new folder (it must not exist)")
     parser.add_argument("--format", default="parquet", help="output format (parquet, json, csv)")
     parser.add_argument("--master", default="local[*]", help="master when run without spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = resolve(args.job)(spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.mode("errorifexists").format(args.format).save(args.out)
     else:
         result.show(args.rows, truncate=False)
 
