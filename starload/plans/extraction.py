@@ -36,9 +36,9 @@ _ROUND_SCHEMA = schemas.T.StructType([
 ])
 
 
-def publish_records(records: DataFrame, path: str) -> None:
+def publish_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``partition_key, record`` as JSON lines, one folder per partition key."""
-    records.select("partition_key", "record").write.mode("overwrite") \
+    records.select("partition_key", "record").write.mode(mode) \
         .partitionBy("partition_key").text(path)
 
 
@@ -78,8 +78,9 @@ def extract_incremental(source: DataFrame, wh: Warehouse, records_path: str,
     wh.write_partition(rows, EXTRACTS, extract_id)
     written = (wh.read(EXTRACTS, rows.schema).where(F.col("load_id") == extract_id)
                .drop("load_id"))
+    # A rerun after a stop replaces its own earlier attempt at this extract id.
     publish_records(written.select(F.lit(extract.PARTITION_KEY).alias("partition_key"), "record"),
-                    f"{records_path}/extract_id={extract_id}")
+                    f"{records_path}/extract_id={extract_id}", mode="overwrite")
     newest = written.agg(F.max("create_time")).first()[0]
     if newest is not None and newest != old:
         version = (store.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]) + 1

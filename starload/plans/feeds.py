@@ -252,13 +252,14 @@ def stage_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- files out -------------------------------------------------------------------------------
 
-def write_csv(df: DataFrame, path: str, compression: str | None = "gzip") -> None:
-    """Write CSV in the loader's dialect: header, doubled quotes, nothing trimmed.
+def write_csv(df: DataFrame, path: str, compression: str | None = "gzip",
+              mode: str = "errorifexists") -> None:
+    """Write CSV in the loader's dialect to a new folder: header, doubled quotes, no trimming.
 
     Null is an unquoted empty field and the empty string is ``""``. Text equal to the null token
     ``\\N`` cannot be told from null in this dialect.
     """
-    writer = df.write.mode("overwrite").option("header", True).option("escape", '"') \
+    writer = df.write.mode(mode).option("header", True).option("escape", '"') \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if compression:
         writer = writer.option("compression", compression)

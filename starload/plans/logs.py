@@ -43,7 +43,7 @@ def detect_error_events(spark: SparkSession, folder: str) -> DataFrame:
 def publish_alerts(alert_rows: DataFrame, path: str) -> None:
     """Write alerts as JSON message records for the notification topic."""
     alert_rows.select(F.to_json(F.struct("batch_id", "notification", "status_code"))
-                      .alias("value")).write.mode("overwrite").text(path)
+                      .alias("value")).write.mode("errorifexists").text(path)
 
 
 def log_error_alerts(spark: SparkSession, folder: str) -> DataFrame:

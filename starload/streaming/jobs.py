@@ -174,9 +174,11 @@ def start_change_capture(spark: SparkSession, source: str, wh: Warehouse, checkp
         written = wh.read(CAPTURED, rows.schema).where(F.col("load_id") == load_id)
         flat = F.to_json(F.struct(*[F.col(c) for c in changes.FLAT_COLUMNS]),
                          {"ignoreNullFields": "false"})
+        # A replayed batch replaces its own earlier attempt under the same load id.
         extraction.publish_records(
             written.select(F.lit(changes.PARTITION_KEY).alias("partition_key"),
-                           flat.alias("record")), f"{records_path}/load_id={load_id}")
+                           flat.alias("record")), f"{records_path}/load_id={load_id}",
+            mode="overwrite")
 
     return _start(_files(spark, source, schemas.CHANGE_EVENTS, max_files), handle, checkpoint,
                   trigger)
