@@ -131,3 +131,28 @@ def test_table_changes_starts_on_an_empty_table(spark, sf001, scratch):
     assert first > 0
     jobs.drain(jobs.start_json_to_raw(spark, wh, ckpt, trigger=jobs.DRAIN))
     assert feeds.raw_rows(wh, "json").count() == first
+
+
+def test_json_and_change_streams_resume_without_repeats(spark, sf001, scratch):
+    from starload import schemas
+    json_dir, json_parts = staged_stream(spark, sf001, "json_files", "file_name", 3,
+                                         scratch + "/j")
+    log_dir, log_parts = staged_stream(spark, sf001, "change_events", "log_pos", 3,
+                                       scratch + "/c")
+    wh = Warehouse(spark, scratch + "/wh")
+    for i in range(3):
+        arrive(json_parts[i], json_dir, i)
+        arrive(log_parts[i], log_dir, i)
+        jobs.drain(jobs.start_json_ingest(spark, json_dir, wh, scratch + "/ck-json"))
+        jobs.drain(jobs.start_change_capture(spark, log_dir, wh, scratch + "/ck-log",
+                                             scratch + "/records"))
+    # a restart with nothing new changes nothing
+    jobs.drain(jobs.start_json_ingest(spark, json_dir, wh, scratch + "/ck-json"))
+    landed = spark_bag(feeds.landed_documents(wh).select("file_name", "doc_no", "document"))
+    from starload.sources import json_text
+    assert landed == spark_bag(json_text.documents(read_table(spark, sf001, "json_files")))
+    captured = spark_bag(wh.read(jobs.CAPTURED, schemas.CAPTURED_INSERTS).drop("load_id"))
+    assert captured == spark_bag(changes.capture_inserts(read_table(spark, sf001,
+                                                                    "change_events")))
+    published = spark.read.text(scratch + "/records").count()
+    assert published == sum(captured.values())
