@@ -325,3 +325,71 @@ SELECT datetime, videotitle, events, create_time FROM video_init
 ORDER BY create_time NULLS FIRST, datetime NULLS FIRST, videotitle NULLS FIRST,
          events NULLS FIRST
 LIMIT 10000"""
+
+
+# The CSV dialect read with DuckDB's RE2 (the same grammar without possessive quantifiers):
+# records after the header, fields per record, decoded values and the rules that flag a record.
+_SQL_QUOTED_OPEN = r'"[^"]*(?:""[^"]*)*'
+_SQL_FIELD = r'(?:' + _SQL_QUOTED_OPEN + r'(?:"[^,\n]*|\z)|[^,\n"][^,\n]*)?'
+_SQL_RECORD = _SQL_FIELD + r'(?:,' + _SQL_FIELD + r')*'
+_SQL_CLOSED = _SQL_QUOTED_OPEN + '"'
+
+
+def _csv_records_sql(null_tokens: str) -> str:
+    return r"""
+WITH texts AS (
+  SELECT file_name,
+    regexp_replace(CASE WHEN strpos(body, chr(10)) = 0 THEN ''
+                        ELSE substr(body, strpos(body, chr(10)) + 1) END, '\n\z', '') AS data
+  FROM csv_files),
+recs AS (
+  SELECT file_name, CASE WHEN data = '' THEN []::VARCHAR[]
+    ELSE regexp_extract_all(chr(10) || data, '\n(""" + _SQL_RECORD + r""")', 1) END AS texts
+  FROM texts),
+numbered AS (
+  SELECT file_name, generate_subscripts(texts, 1) AS record_no, unnest(texts) AS rec FROM recs),
+tokens AS (
+  SELECT file_name, record_no, regexp_extract_all(',' || rec, ',(""" + _SQL_FIELD + r""")', 1)
+    AS toks
+  FROM numbered),
+judged AS (
+  SELECT file_name, record_no, len(toks) AS n,
+    list_bool_or(list_transform(toks, lambda t: starts_with(t, '"')
+                 AND NOT regexp_full_match(t, '""" + _SQL_CLOSED + r"""'))) AS malformed,
+    list_transform(toks, lambda t: CASE WHEN starts_with(t, '"')
+        THEN CASE WHEN regexp_full_match(t, '""" + _SQL_CLOSED + r"""')
+                  THEN replace(substr(t, 2, length(t) - 2), '""', '"') END
+        ELSE CASE WHEN t = '' OR t IN """ + null_tokens + r""" THEN NULL ELSE t END END) AS vals
+  FROM tokens),
+flagged AS (
+  SELECT *, vals[1] AS v1, vals[2] AS v2, vals[3] AS v3,
+    coalesce(length(vals[1]) > 30, false) OR coalesce(length(vals[2]) > 200, false)
+      OR coalesce(length(vals[3]) > 150, false) AS too_long
+  FROM judged)"""
+
+
+_GOOD_FILE_ROWS = r""",
+bad_files AS (SELECT DISTINCT file_name FROM flagged WHERE n <> 3 OR malformed OR too_long)
+SELECT file_name, CAST(record_no AS BIGINT) AS record_no, v1 AS datetime, v2 AS videotitle,
+  v3 AS events
+FROM flagged WHERE file_name NOT IN (SELECT file_name FROM bad_files)"""
+
+INGEST_CSV_FILES_SQL = _csv_records_sql(r"('\N')") + _GOOD_FILE_ROWS
+
+PARSE_CSV_NULL_TOKEN_SQL = _csv_records_sql(r"('\N', 'NULL')") + _GOOD_FILE_ROWS
+
+CSV_FILE_VERDICTS_SQL = _csv_records_sql(r"('\N')") + r""",
+bad_files AS (SELECT DISTINCT file_name FROM flagged WHERE n <> 3 OR malformed OR too_long),
+counts AS (SELECT file_name, count(*) AS records FROM flagged GROUP BY file_name)
+SELECT f.file_name, b.file_name IS NULL AS loaded,
+  CASE WHEN b.file_name IS NULL THEN coalesce(c.records, 0) END AS records
+FROM csv_files f LEFT JOIN bad_files b USING (file_name) LEFT JOIN counts c USING (file_name)"""
+
+LOADER_REJECT_SPLIT_SQL = _csv_records_sql(r"('\N')") + r"""
+SELECT file_name, CAST(record_no AS BIGINT) AS record_no,
+  CASE WHEN n > 3 OR malformed OR too_long THEN 'bad'
+       WHEN v1 IS NULL AND v2 IS NULL AND v3 IS NULL THEN 'discarded' ELSE 'loaded' END AS outcome,
+  CASE WHEN NOT (n > 3 OR malformed OR too_long) THEN v1 END AS datetime,
+  CASE WHEN NOT (n > 3 OR malformed OR too_long) THEN v2 END AS videotitle,
+  CASE WHEN NOT (n > 3 OR malformed OR too_long) THEN v3 END AS events
+FROM flagged"""

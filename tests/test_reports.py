@@ -42,10 +42,15 @@ CASES = [
     (records.decode_stream_records, records.DECODE_STREAM_RECORDS_SQL),
     (records.redelivered_records, records.REDELIVERED_RECORDS_SQL),
     (feeds.stage_file_manifest, feeds.STAGE_FILE_MANIFEST_SQL),
+    (feeds.ingest_csv_files, feeds.INGEST_CSV_FILES_SQL),
+    (feeds.parse_csv_null_token, feeds.PARSE_CSV_NULL_TOKEN_SQL),
+    (feeds.csv_file_verdicts, feeds.CSV_FILE_VERDICTS_SQL),
+    (feeds.loader_reject_split, feeds.LOADER_REJECT_SPLIT_SQL),
     (feeds.sample_head_rows, feeds.SAMPLE_HEAD_ROWS_SQL),
     (streaming.stream_starts_per_minute, streaming.STARTS_PER_MINUTE_SQL),
     (streaming.stream_star_load, streaming.STARTS_PER_STAR_MEMBER_SQL),
     (streaming.stream_change_capture, changelog.CAPTURE_INSERT_CHANGES_SQL),
+    (streaming.stream_csv_ingest, feeds.INGEST_CSV_FILES_SQL),
 ]
 
 
