@@ -320,6 +320,10 @@ SELECT file_name, 'csv' AS kind, octet_length(encode(body)) AS bytes, arrived_at
 UNION ALL
 SELECT file_name, 'json' AS kind, octet_length(encode(body)) AS bytes, arrived_at FROM json_files"""
 
+# The CSV round trip gives back the operational rows unchanged.
+EXPORT_RAW_CSV_SQL = r"""
+SELECT datetime, videotitle, events, create_time FROM video_init"""
+
 SAMPLE_HEAD_ROWS_SQL = r"""
 SELECT datetime, videotitle, events, create_time FROM video_init
 ORDER BY create_time NULLS FIRST, datetime NULLS FIRST, videotitle NULLS FIRST,

@@ -47,6 +47,7 @@ CASES = [
     (feeds.csv_file_verdicts, feeds.CSV_FILE_VERDICTS_SQL),
     (feeds.loader_reject_split, feeds.LOADER_REJECT_SPLIT_SQL),
     (feeds.sample_head_rows, feeds.SAMPLE_HEAD_ROWS_SQL),
+    (feeds.export_raw_csv, feeds.EXPORT_RAW_CSV_SQL),
     (streaming.stream_starts_per_minute, streaming.STARTS_PER_MINUTE_SQL),
     (streaming.stream_star_load, streaming.STARTS_PER_STAR_MEMBER_SQL),
     (streaming.stream_change_capture, changelog.CAPTURE_INSERT_CHANGES_SQL),
