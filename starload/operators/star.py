@@ -22,8 +22,11 @@ DIMENSION_ORDER = ("datetime", "platform", "site", "video")
 # members (a checked bound on what one task sorts); larger batches use range partitioning.
 SMALL_KEY_BATCH = 200_000
 
+# Platform and site take their members from the fixed rule tables (five platforms, LIVE or the
+# fallback), so these dimensions are broadcast whole.
+TINY_DIMENSIONS = ("platform", "site")
+
 # A dimension lookup (the members one batch uses) is broadcast only up to this many rows.
-# Platform and site have at most five and two members by construction.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
@@ -162,11 +165,12 @@ def build_fact(washed: DataFrame, dimensions: DataFrame, insert_dt: Column,
                          "video")
     for dimension in DIMENSION_ORDER:
         natural = "minute_key" if dimension == "datetime" else dimension
-        used = batch_members.where(F.col("dimension") == dimension).select("member")
-        keys = (dimensions.where(F.col("dimension") == dimension)
-                .join(used, on="member", how="left_semi")
-                .select(F.col("member").alias(natural), F.col("skey").alias(f"{dimension}_skey")))
-        if sizes.get(dimension, 0) <= BROADCAST_MAX_ROWS:
+        keys = dimensions.where(F.col("dimension") == dimension)
+        if dimension not in TINY_DIMENSIONS:
+            used = batch_members.where(F.col("dimension") == dimension).select("member")
+            keys = keys.join(used, on="member", how="left_semi")
+        keys = keys.select(F.col("member").alias(natural), F.col("skey").alias(f"{dimension}_skey"))
+        if dimension in TINY_DIMENSIONS or sizes.get(dimension, 0) <= BROADCAST_MAX_ROWS:
             keys = F.broadcast(keys)
         rows = rows.join(keys, on=natural, how="left")
     key_cols = [F.col(f"{d}_skey").cast("long").alias(f"{d}_skey") for d in DIMENSION_ORDER]
