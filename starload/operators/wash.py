@@ -92,9 +92,10 @@ def check_no_unparseable(raw: DataFrame, **options) -> None:
 
 
 # Reference SQL (DuckDB dialect) for the wash, used by tests as an independent reading of the
-# rules: a CTE ``washed`` over a view ``video_init`` with event_time, platform, site, video and
+# rules: a CTE ``washed`` over a table of raw rows with event_time, platform, site, video and
 # the raw columns.
-WASHED_STARTS_SQL = r"""
+def washed_starts_sql(source: str = "video_init", insert_time: str = "create_time") -> str:
+    return r"""
 washed AS (
   SELECT
     CASE WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
@@ -105,7 +106,10 @@ washed AS (
     CASE WHEN starts_with(upper(trim(regexp_extract_all(videotitle, '[^|]+')[2])), 'LIVE')
          THEN 'LIVE' ELSE 'UNKNOWN' END AS site,
     trim(regexp_extract(videotitle, '[^|]*$')) AS video,
-    datetime AS datetime_text, videotitle, events, create_time
-  FROM video_init
+    datetime AS datetime_text, videotitle, events, """ + insert_time + """ AS create_time
+  FROM """ + source + """
   WHERE strpos(events, '206') > 0 AND strpos(videotitle, '|') > 0
 )"""
+
+
+WASHED_STARTS_SQL = washed_starts_sql()

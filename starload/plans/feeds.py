@@ -397,3 +397,16 @@ SELECT file_name, CAST(record_no AS BIGINT) AS record_no,
   CASE WHEN NOT (n > 3 OR malformed OR too_long) THEN v2 END AS videotitle,
   CASE WHEN NOT (n > 3 OR malformed OR too_long) THEN v3 END AS events
 FROM flagged"""
+
+
+# The star loaded from the good CSV records: dense keys per dimension in code-point order.
+BATCH_STAR_LOAD_SQL = ("WITH raw AS (" + INGEST_CSV_FILES_SQL + "\n),\n"
+                       + wash.washed_starts_sql("raw", "NULL") + r""",
+ok AS (SELECT strftime(event_time, '%Y%m%d%H%M') AS minute_key, platform, site, video
+       FROM washed WHERE event_time IS NOT NULL)
+SELECT dense_rank() OVER (ORDER BY minute_key) AS datetime_skey,
+  dense_rank() OVER (ORDER BY platform) AS platform_skey,
+  dense_rank() OVER (ORDER BY site) AS site_skey,
+  dense_rank() OVER (ORDER BY video) AS video_skey,
+  minute_key, platform, site, video
+FROM ok""")

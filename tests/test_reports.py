@@ -46,6 +46,7 @@ CASES = [
     (feeds.parse_csv_null_token, feeds.PARSE_CSV_NULL_TOKEN_SQL),
     (feeds.csv_file_verdicts, feeds.CSV_FILE_VERDICTS_SQL),
     (feeds.loader_reject_split, feeds.LOADER_REJECT_SPLIT_SQL),
+    (feeds.batch_star_load, feeds.BATCH_STAR_LOAD_SQL),
     (feeds.sample_head_rows, feeds.SAMPLE_HEAD_ROWS_SQL),
     (feeds.export_raw_csv, feeds.EXPORT_RAW_CSV_SQL),
     (streaming.stream_starts_per_minute, streaming.STARTS_PER_MINUTE_SQL),
