@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload import schemas
 from starload.operators import star, wash
 from starload.plans import star_load
 from starload.session import materialize, work_root
@@ -66,16 +67,22 @@ def star_load_in_batches(spark: SparkSession, folder: str, year: int = 2024, mon
     """Load the star one insert day at a time; report each member's key and first load day.
 
     Every calendar day of the month is one load with load id ``yyyy-MM-dd``; loads run in date
-    order, each numbering its new members after the dimension's current maximum.
+    order, each numbering its new members after the dimension's current maximum. The
+    operational rows are first split by insert day in one pass (a table partitioned by day), so
+    each load reads only its own day instead of scanning the whole table again.
     """
-    wh = Warehouse(spark, work_root(spark, "star_load_in_batches"))
-    raw = _operational(spark, folder)
+    root = work_root(spark, "star_load_in_batches")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    by_day = f"{root}/rows_by_day"
+    (_operational(spark, folder).withColumn("load_day", F.to_date("create_time"))
+     .write.partitionBy("load_day").parquet(by_day))
+    split = spark.read.schema(schemas.T.StructType(
+        list(schemas.VIDEO_INIT.fields)
+        + [schemas.T.StructField("load_day", schemas.T.DateType())])).parquet(by_day)
     day = _dt.date(year, month, 1)
     while day.month == month:
-        start = _dt.datetime.combine(day, _dt.time())
-        end = start + _dt.timedelta(days=1)
-        batch = raw.where((F.col("create_time") >= F.lit(start).cast("timestamp_ntz"))
-                          & (F.col("create_time") < F.lit(end).cast("timestamp_ntz")))
+        batch = split.where(F.col("load_day") == F.lit(day)).drop("load_day")
+        end = _dt.datetime.combine(day, _dt.time()) + _dt.timedelta(days=1)
         star_load.load_star(batch, wh, day.isoformat(), insert_dt=end)
         day += _dt.timedelta(days=1)
     return star_load.dimension_members(wh).select(
