@@ -160,6 +160,11 @@ def replay(changes: DataFrame, chunk_span: int = 1 << 20, max_rounds: int = 64,
     ops = change_ops(changes)
     base = ops.where(F.col("kind") != "update_in")
     ins = ops.where(F.col("kind") == "update_in")
+    outs = ops.where(F.col("kind") == "update_out")
+    # When no update removes from a row value that some update adds to, the first round's
+    # successes cannot change, so its confirming round is skipped.
+    chained = not outs.join(ins.select("table_name", "row"), on=["table_name", "row"],
+                            how="left_semi").isEmpty()
     succeeded = None
     for _ in range(max_rounds):
         active = base if succeeded is None else base.unionByName(
@@ -172,6 +177,8 @@ def replay(changes: DataFrame, chunk_span: int = 1 << 20, max_rounds: int = 64,
         if succeeded is not None and now.count() == succeeded.count():
             break
         succeeded = now
+        if not chained:
+            break
     active = base if succeeded is None else base.unionByName(
         ins.join(succeeded, on=["table_name", "log_pos", "seq"], how="left_semi"))
     final = _final_counts(active, chunk_span)

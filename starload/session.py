@@ -19,8 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # CSV bodies and JSON files are judged whole; never let column pruning hide bad rows.
-    "spark.sql.csv.parser.columnPruning.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
