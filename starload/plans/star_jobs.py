@@ -29,8 +29,9 @@ def wash_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, work_root(spark, "wash_quarantine"))
     wh.write_partition(wash.quarantine(_operational(spark, folder)), star_load.QUARANTINE,
                        "quarantine-0001")
-    return (wh.read(star_load.QUARANTINE, wash.quarantine(_operational(spark, folder)).schema)
-            .drop("load_id"))
+    quarantined = schemas.T.StructType(
+        list(schemas.VIDEO_INIT.fields) + [schemas.T.StructField("reason", schemas.T.StringType())])
+    return wh.read(star_load.QUARANTINE, quarantined).drop("load_id")
 
 
 def stage_dimension_members(spark: SparkSession, folder: str) -> DataFrame:

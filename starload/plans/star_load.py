@@ -1,9 +1,10 @@
 """The star load: wash a batch of raw rows, extend the dimensions, append the fact.
 
 ``load_star`` is the one function behind the batch CSV load, the day-by-day load and every
-streaming micro-batch. Order of writes: quarantine, staging, the four dimensions (each read back
-before the fact is built), the fact, the finish marker, then staging is emptied. Replaying a
-finished ``load_id`` does nothing; replaying an unfinished one rewrites the same rows.
+streaming micro-batch. Order of writes: quarantine, staging, the batch's members, the new
+members of all four dimensions (read back before the fact is built), the fact, the finish
+marker, then both staging tables are emptied. Replaying a finished ``load_id`` does nothing;
+replaying an unfinished one rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ _STAGED_MEMBER_SCHEMA = schemas.T.StructType([
     schemas.T.StructField("dimension", schemas.T.StringType()),
     schemas.T.StructField("member", schemas.T.StringType()),
 ])
-_QUARANTINE_SCHEMA = schemas.T.StructType(
+QUARANTINE_SCHEMA = schemas.T.StructType(
     list(schemas.VIDEO_RAW.fields) + [schemas.T.StructField("reason", schemas.T.StringType())])
 _MEMBER_SCHEMA = schemas.T.StructType([
     schemas.T.StructField("member", schemas.T.StringType()),
@@ -64,6 +65,11 @@ def read_fact(wh: Warehouse) -> DataFrame:
     return wh.read(FACT, schemas.FACT)
 
 
+def read_quarantine(wh: Warehouse) -> DataFrame:
+    """Starts set aside by the loads (unparseable event time), with ``reason`` and ``load_id``."""
+    return wh.read(QUARANTINE, QUARANTINE_SCHEMA)
+
+
 def load_star(raw: DataFrame, wh: Warehouse, load_id: str,
               insert_dt: _dt.datetime | None = None, quarantine: bool = True) -> bool:
     """Load one batch of raw rows (``datetime, videotitle, events``) into the star.

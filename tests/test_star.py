@@ -131,14 +131,7 @@ def test_strict_load_fails_before_writing(spark, scratch):
     assert star_load.read_fact(wh).count() == 0
     star_load.load_star(bad, wh, "1")
     assert star_load.read_fact(wh).count() == 1
-    assert wh.read(star_load.QUARANTINE, wash_schema()).count() == 1
-
-
-def wash_schema():
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField(n, T.StringType()) for n in
-                         ("datetime", "videotitle", "events")] +
-                        [T.StructField("reason", T.StringType())])
+    assert [r.reason for r in star_load.read_quarantine(wh).collect()] == ["format"]
 
 
 def test_batch_star_load_laws(spark, sf001):
