@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload import schemas
+from starload.functions import times
 from starload.operators import wash
 from starload.plans import star_load
 from starload.session import materialize, work_root
@@ -113,8 +114,8 @@ def csv_file_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def split_rejects(files: DataFrame, wh: Warehouse, load_id: str) -> DataFrame:
     """Record-by-record load: replace the target with loaded records; bad and discarded apart.
 
-    Returns the judgement of every record. The three outputs are written from one
-    checkpointed judgement, so the split is consistent even if an executor is lost.
+    Returns the judgement of every record. The three outputs are written from one judgement
+    stored in the checkpoint folder, so the split stays consistent if an executor is lost.
     """
     judged = materialize(csv_text.judge_records(files), "csv-judged")
     values = ["datetime", "videotitle", "events"]
@@ -199,7 +200,7 @@ def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of JSON-fed raw rows breaking a column limit or the washed not-null time."""
     projected = json_text.project_raw(json_text.documents(read_table(spark, folder, "json_files")))
     starts = wash.start_filter(F.col("events"), F.col("videotitle"))
-    unparseable = starts & wash.times.parse_event_time(F.col("datetime")).isNull()
+    unparseable = starts & times.parse_event_time(F.col("datetime")).isNull()
 
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
