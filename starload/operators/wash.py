@@ -79,6 +79,39 @@ def quarantine(raw: DataFrame, *, exact: bool = False, require_sep: bool = True)
     return bad.withColumn("reason", reason)
 
 
+def classify_starts(raw: DataFrame, **options) -> DataFrame:
+    """Every start once, washed or set aside, in one pass over the raw rows.
+
+    Output ``datetime`` (parsed event time), ``platform, site, video``, ``reason`` (null for a
+    washed start, else 'null' or 'format') and, for set-aside rows only, the raw text columns
+    ``raw_datetime, raw_videotitle, raw_events``. ``washed_part`` and ``quarantined_part`` split
+    it back into the two outputs.
+    """
+    derived = derive(starts(raw, **{k: v for k, v in options.items()
+                                    if k in ("exact", "require_sep")}),
+                     site_fallback=options.get("site_fallback", text.UNKNOWN),
+                     keep=("datetime", "videotitle", "events"))
+    bad = F.col("event_time").isNull()
+    reason = F.when(bad & F.col("datetime").isNull(), F.lit("null")).when(bad, F.lit("format"))
+    return derived.select(
+        F.col("event_time").alias("datetime"), "platform", "site", "video",
+        reason.alias("reason"),
+        F.when(bad, F.col("datetime")).alias("raw_datetime"),
+        F.when(bad, F.col("videotitle")).alias("raw_videotitle"),
+        F.when(bad, F.col("events")).alias("raw_events"))
+
+
+def washed_part(classified: DataFrame) -> DataFrame:
+    return (classified.where(F.col("reason").isNull())
+            .select("datetime", "platform", "site", "video"))
+
+
+def quarantined_part(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select(
+        F.col("raw_datetime").alias("datetime"), F.col("raw_videotitle").alias("videotitle"),
+        F.col("raw_events").alias("events"), "reason")
+
+
 class UnparseableStartsError(ValueError):
     """Raised by a strict load when some starts have an unparseable event time."""
 

@@ -1,10 +1,11 @@
 """The star load: wash a batch of raw rows, extend the dimensions, append the fact.
 
 ``load_star`` is the one function behind the batch CSV load, the day-by-day load and every
-streaming micro-batch. Order of writes: quarantine, staging, the batch's members, the new
-members of all four dimensions (read back before the fact is built), the fact, the finish
-marker, then both staging tables are emptied. Replaying a finished ``load_id`` does nothing;
-replaying an unfinished one rewrites the same rows.
+streaming micro-batch. Order of writes: staging (every start of the batch, washed or set aside,
+in one pass over the raw rows), quarantine, the batch's members, the new members of all four
+dimensions (read back before the fact is built), the fact, the finish marker, then both
+staging tables are emptied. Replaying a finished ``load_id`` does nothing; replaying an
+unfinished one rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -30,6 +31,13 @@ _STAGED_MEMBER_SCHEMA = schemas.T.StructType([
     schemas.T.StructField("dimension", schemas.T.StringType()),
     schemas.T.StructField("member", schemas.T.StringType()),
 ])
+# Staged starts of one batch: washed rows, and set-aside rows with their raw text and reason.
+_STAGING_SCHEMA = schemas.T.StructType(list(schemas.VIDEO_START.fields) + [
+    schemas.T.StructField("reason", schemas.T.StringType()),
+    schemas.T.StructField("raw_datetime", schemas.T.StringType()),
+    schemas.T.StructField("raw_videotitle", schemas.T.StringType()),
+    schemas.T.StructField("raw_events", schemas.T.StringType()),
+])
 QUARANTINE_SCHEMA = schemas.T.StructType(
     list(schemas.VIDEO_RAW.fields) + [schemas.T.StructField("reason", schemas.T.StringType())])
 _MEMBER_SCHEMA = schemas.T.StructType([
@@ -80,14 +88,19 @@ def load_star(raw: DataFrame, wh: Warehouse, load_id: str,
     if wh.finished(load_id):
         return False
     raw = raw.select("datetime", "videotitle", "events")
+    # One pass over the raw rows stages every start, washed or set aside; staging is a written
+    # table, so the members, the fact and the quarantine read it instead of the raw input, and
+    # it survives the loss of any executor.
+    wh.replace(wash.classify_starts(raw), STAGING)
+    staged = wh.read_plain(STAGING, _STAGING_SCHEMA)
+    set_aside = wash.quarantined_part(staged)
     if quarantine:
-        wh.write_partition(wash.quarantine(raw), QUARANTINE, load_id)
-    else:
-        wash.check_no_unparseable(raw)
-    # Staging is a written table: the four member sets and the fact read it, and it survives
-    # the loss of any executor without recomputing the raw input.
-    wh.replace(wash.wash(raw), STAGING)
-    washed = wh.read_plain(STAGING, schemas.VIDEO_START)
+        wh.write_partition(set_aside, QUARANTINE, load_id)
+    elif not set_aside.isEmpty():
+        wh.truncate(STAGING, _STAGING_SCHEMA)  # the failed load leaves nothing behind
+        raise wash.UnparseableStartsError("video starts with an unparseable event time; "
+                                          "load with quarantine to set them aside")
+    washed = wash.washed_part(staged)
     # The batch's members of all four dimensions, staged once as a table: the anti join, the
     # key assignment and the fact lookups all read it.
     wh.replace(star.stage_members(washed), MEMBER_STAGING)
@@ -102,7 +115,7 @@ def load_star(raw: DataFrame, wh: Warehouse, load_id: str,
     # fails the fact write itself, so the load is never marked finished.
     wh.write_partition(star.require_keys(fact), FACT, load_id)
     wh.finish(load_id)
-    wh.truncate(STAGING, schemas.VIDEO_START)
+    wh.truncate(STAGING, _STAGING_SCHEMA)
     wh.truncate(MEMBER_STAGING, _STAGED_MEMBER_SCHEMA)
     return True
 

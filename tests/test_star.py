@@ -129,6 +129,7 @@ def test_strict_load_fails_before_writing(spark, scratch):
     except star_load.wash.UnparseableStartsError:
         pass
     assert star_load.read_fact(wh).count() == 0
+    assert wh.read_plain(star_load.STAGING, star_load._STAGING_SCHEMA).count() == 0
     star_load.load_star(bad, wh, "1")
     assert star_load.read_fact(wh).count() == 1
     assert [r.reason for r in star_load.read_quarantine(wh).collect()] == ["format"]
