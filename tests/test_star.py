@@ -156,3 +156,34 @@ def test_fact_key_guard(spark):
         star.require_keys(rows).collect()
     ok = spark.createDataFrame([(1, 2, 3, 4)], rows.schema)
     assert tuple(star.require_keys(ok).first()) == (1, 2, 3, 4)
+
+
+def test_lookups_beyond_the_broadcast_bound(spark, sf001, monkeypatch):
+    """With the bound at zero, minute and video lookups shuffle; the rows must not change."""
+    from starload.operators import wash
+    from starload.sources.tables import read_table
+    from tests.compare import spark_bag
+
+    washed = wash.wash(read_table(spark, sf001, "video_init"))
+    members = star.stage_members(washed)
+    sizes = star.member_counts(members)
+    dims = star.dimensions_in_memory(washed, members, sizes)
+    stamp = F.lit(None).cast("timestamp_ntz")
+    broadcast = spark_bag(star.build_fact(washed, dims, stamp, keep_natural=True,
+                                          batch_members=members, sizes=sizes))
+    monkeypatch.setattr(star, "BROADCAST_MAX_ROWS", 0)
+    # Keep Spark from broadcasting on its own, so the lookups really shuffle.
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        shuffled = spark_bag(star.build_fact(washed, dims, stamp, keep_natural=True,
+                                             batch_members=members, sizes=sizes))
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert shuffled == broadcast
