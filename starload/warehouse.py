@@ -26,6 +26,12 @@ def with_load_id(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("load_id", T.StringType())])
 
 
+def path_missing(err: AnalysisException) -> bool:
+    """Whether a read failed only because the path does not exist yet."""
+    condition = err.getCondition() if hasattr(err, "getCondition") else None
+    return condition == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty frame of ``schema``, built in the JVM (no rows pass through Python)."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
@@ -59,7 +65,7 @@ class Warehouse:
         try:
             return self.spark.read.schema(full).parquet(self.path(table))
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            if not path_missing(err):
                 raise
             return empty_frame(self.spark, full)
 
@@ -82,7 +88,7 @@ class Warehouse:
         try:
             return self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            if not path_missing(err):
                 raise
             return empty_frame(self.spark, schema)
 
@@ -96,7 +102,7 @@ class Warehouse:
             marker = self.spark.read.schema(_LOADS_SCHEMA).parquet(
                 self.partition_path(LOADS, load_id))
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            if not path_missing(err):
                 raise
             return False
         return not marker.isEmpty()
