@@ -39,7 +39,8 @@ def split_body(body: str | None) -> list[str] | None:
     if body is None:
         return None
     decoder = json.JSONDecoder(parse_constant=_reject_constant)
-    parts: list[tuple[object, str]] = []
+    texts: list[str] = []
+    first = None  # only the first value is kept parsed: it decides the one-array case
     pos = _JSON_SPACE.match(body, 0).end()
     end = len(body)
     while pos < end:
@@ -47,11 +48,13 @@ def split_body(body: str | None) -> list[str] | None:
             value, stop = decoder.raw_decode(body, pos)
         except ValueError:
             return None
-        parts.append((value, body[pos:stop]))
+        if not texts:
+            first = value
+        texts.append(body[pos:stop])
         pos = _JSON_SPACE.match(body, stop).end()
-    if len(parts) == 1 and isinstance(parts[0][0], list):
-        return [json.dumps(item) for item in parts[0][0]]
-    return [text for _, text in parts]
+    if len(texts) == 1 and isinstance(first, list):
+        return [json.dumps(item) for item in first]
+    return texts
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
