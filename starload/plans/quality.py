@@ -7,14 +7,17 @@
   missing from its dimension.
 - ``repeated_json_documents``: documents whose exact text arrived more than once across
   delivered files, with the first and last file, to spot redelivered records.
+- ``minute_gaps_per_day``: runs of minutes without any video start inside the range of event
+  times, per day, to tell quiet periods from feed outages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload import schemas
+from starload.functions import times
 from starload.operators import star, wash
 from starload.plans import star_load
 from starload.session import work_root
@@ -104,3 +107,36 @@ def repeated_json_documents(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("first.doc_no").alias("first_doc_no"),
                     F.col("last.file_name").alias("last_file"),
                     F.col("last.doc_no").alias("last_doc_no")))
+
+
+def minute_gaps(washed: DataFrame) -> DataFrame:
+    """Runs of consecutive minutes with no start, between the first and last start's minute.
+
+    Every minute of the range comes from a distributed ``range`` over epoch minutes; minutes
+    with starts are removed with an anti join; runs are found with a window partitioned by day
+    (at most 1,440 rows each), so a gap crossing midnight is reported as one run per day.
+    Output ``day, gap_start, gap_end, minutes``.
+    """
+    spark = washed.sparkSession
+    minute_of = (times.epoch_micros(F.col("datetime")) / F.lit(60_000_000)).cast("long")
+    present = washed.select(minute_of.alias("m")).distinct()
+    bounds = present.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], "day date, gap_start timestamp_ntz, "
+                                         "gap_end timestamp_ntz, minutes long")
+    every = spark.range(bounds["lo"], bounds["hi"] + 1).select(F.col("id").alias("m"))
+    missing = every.join(present, on="m", how="left_anti")
+    as_time = F.timestamp_add("MINUTE", F.col("m"),
+                              F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    dated = missing.select("m", as_time.alias("t")).withColumn("day", F.to_date("t"))
+    run = F.col("m") - F.row_number().over(Window.partitionBy("day").orderBy("m"))
+    return (dated.withColumn("run", run)
+            .groupBy("day", "run")
+            .agg(F.min("t").alias("gap_start"), F.max("t").alias("gap_end"),
+                 F.count(F.lit(1)).alias("minutes"))
+            .drop("run"))
+
+
+def minute_gaps_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of minutes without video starts, per day, inside the range of event times."""
+    return minute_gaps(wash.wash(read_table(spark, folder, "video_init")))

@@ -237,3 +237,29 @@ def test_quality_reports(spark, sf001):
             docs[d] += 1
     got = {r.document: r.copies for r in quality.repeated_json_documents(spark, sf001).collect()}
     assert got == {d: n for d, n in docs.items() if n > 1}
+
+
+def test_minute_gaps(spark, sf001):
+    from starload.operators import wash
+    from starload.plans import quality
+    washed = wash.wash(read_table(spark, sf001, "video_init"))
+    present = sorted({r.datetime.replace(second=0, microsecond=0)
+                      for r in washed.select("datetime").collect()})
+    want = set()
+    t, end, run = present[0], present[-1], []
+    have = set(present)
+    while t <= end:
+        if t not in have and (not run or (t - run[-1]) == dt.timedelta(minutes=1)
+                              and t.date() == run[-1].date()):
+            run.append(t)
+        elif t not in have:
+            want.add((run[0].date(), run[0], run[-1], len(run)))
+            run = [t]
+        elif run:
+            want.add((run[0].date(), run[0], run[-1], len(run)))
+            run = []
+        t += dt.timedelta(minutes=1)
+    if run:
+        want.add((run[0].date(), run[0], run[-1], len(run)))
+    got = {tuple(r) for r in quality.minute_gaps_per_day(spark, sf001).collect()}
+    assert got == want
