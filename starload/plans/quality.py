@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starload import schemas
 from starload.functions import times
@@ -23,7 +24,7 @@ from starload.plans import star_load
 from starload.session import work_root
 from starload.sources import csv_text, json_text
 from starload.sources.tables import read_table
-from starload.warehouse import Warehouse
+from starload.warehouse import Warehouse, empty_frame
 
 
 def _reason(record: Column) -> Column:
@@ -122,8 +123,9 @@ def minute_gaps(washed: DataFrame) -> DataFrame:
     present = washed.select(minute_of.alias("m")).distinct()
     bounds = present.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).first()
     if bounds["lo"] is None:
-        return spark.createDataFrame([], "day date, gap_start timestamp_ntz, "
-                                         "gap_end timestamp_ntz, minutes long")
+        return empty_frame(spark, T.StructType([
+            T.StructField("day", T.DateType()), T.StructField("gap_start", T.TimestampNTZType()),
+            T.StructField("gap_end", T.TimestampNTZType()), T.StructField("minutes", T.LongType())]))
     every = spark.range(bounds["lo"], bounds["hi"] + 1).select(F.col("id").alias("m"))
     missing = every.join(present, on="m", how="left_anti")
     as_time = F.timestamp_add("MINUTE", F.col("m"),
