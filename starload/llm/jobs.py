@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starload.llm import bpe, decontaminate, exact, language, licenses, lines, simhash, warc
+from starload.llm import (bpe, decontaminate, exact, language, licenses, lines, simhash, suffixes,
+                          warc)
 from starload.session import work_root
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -76,6 +77,13 @@ def drop_common_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the bytes of strings that occur twice, as counts and a digest."""
+    docs = read_table(spark, folder, "documents")
+    return suffixes.remove(docs, suffixes.repeats(docs)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the documents that are equal but for white space stays."""
     return exact.duplicates(read_table(spark, folder, "documents"))
