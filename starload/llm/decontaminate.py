@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from starload._shipping import ship_by_value
-from starload.llm.rows import row_key, slices
+from starload.llm.rows import arrow_type, row_key, slices
 
 ship_by_value(__name__)
 
@@ -198,6 +198,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
         texts.schema["row"], T.StructField("item_id", benchmark.schema[item_id_col].dataType),
         *(T.StructField(name, T.LongType()) for name in ("start", "end", "edits"))])
     empty = docs.sparkSession.createDataFrame([], schema)
+    item_type = arrow_type(benchmark, item_id_col)
 
     def search(block: list[tuple]):
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +209,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
                 owners, numbers, *spans = zip(*found) if found else [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").take(pa.array(owners, pa.int32())),
-                     pa.array([searcher.items[number][0] for number in numbers]),
+                     pa.array([searcher.items[number][0] for number in numbers], item_type),
                      *(pa.array(column, pa.int64()) for column in spans)],
                     names=["row", "item_id", "start", "end", "edits"])
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from starload._shipping import ship_by_value
-from starload.llm.rows import row_key, slices
+from starload.llm.rows import arrow_type, row_key, slices
 from starload.session import checkpoint_dir
 
 ship_by_value(__name__)
@@ -79,7 +79,8 @@ def _edge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _dropped(batches: Iterator[pa.RecordBatch], spread: dict[bytes, tuple[int, int]],
-             min_documents: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+             min_documents: int, keep_first: bool,
+             id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     """Rows to drop. ``spread`` has the documents and first partition of hashes in several."""
     here = TaskContext.get().partitionId()
 
@@ -103,14 +104,15 @@ def _dropped(batches: Iterator[pa.RecordBatch], spread: dict[bytes, tuple[int, i
     for row in rows():
         out.append(row)
         if len(out) == 50_000:
-            yield _as_batch(out)
+            yield _as_batch(out, id_type)
             out = []
-    yield _as_batch(out)
+    yield _as_batch(out, id_type)
 
 
-def _as_batch(rows: list) -> pa.RecordBatch:
+def _as_batch(rows: list, id_type: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array([row[1][0] for row in rows]), pa.array([row[1][1] for row in rows], pa.int64()),
+        [pa.array([row[1][0] for row in rows], id_type),
+         pa.array([row[1][1] for row in rows], pa.int64()),
          pa.array([row[2] for row in rows], pa.int32())], names=["id", "text_hash", "position"])
 
 
@@ -139,7 +141,7 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     checkpoint_dir(spark)
     texts = docs.select(row_key(id_col, text_col).alias("row"),
                         F.col(text_col).cast("binary").alias("text"))
-    id_type = docs.schema[id_col].dataType
+    id_type, arrow_id = docs.schema[id_col].dataType, arrow_type(docs, id_col)
     row_type = T.StructType([T.StructField("id", id_type), T.StructField("text_hash", T.LongType())])
     hashed = texts.mapInArrow(lambda batches: _hashed_lines(batches, min_chars), T.StructType([
         T.StructField("hash", T.BinaryType()), T.StructField("row", row_type),
@@ -153,7 +155,7 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                    F.count("*").alias("partitions")).where("partitions > 1").collect())
     totals = {bytes(row.hash): (row.documents, row.first) for row in spread}
     positions = (ordered.mapInArrow(
-        lambda batches: _dropped(batches, totals, min_documents, keep_first),
+        lambda batches: _dropped(batches, totals, min_documents, keep_first, arrow_id),
         T.StructType([*row_type.fields, T.StructField("position", T.IntegerType())]))
         .groupBy(F.struct("id", "text_hash").alias("row"))
         .agg(F.collect_set("position").alias("positions")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from starload._shipping import ship_by_value
 
@@ -21,6 +22,11 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"))
 
 
+def arrow_type(df: DataFrame, column: str) -> pa.DataType:
+    """Arrow type of a column, for batches that tasks build from Python values."""
+    return to_arrow_type(df.schema[column].dataType)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text_col: str,
            max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of text, and at least one row."""
