@@ -26,10 +26,12 @@ ship_by_value(__name__)
 
 DOCUMENTS, CHANGES = "token_documents", "token_changes"
 TOTAL = ["source", "lang", "tokenizer"]
-_DOCUMENT_SCHEMA = T.StructType.fromDDL(
-    "id string, source string, lang string, tokenizer string, tokens long, batch long")
-_CHANGE_SCHEMA = T.StructType.fromDDL(
-    "source string, lang string, tokenizer string, documents long, tokens long")
+_NAMES = [T.StructField(name, T.StringType()) for name in TOTAL]
+_DOCUMENT_SCHEMA = T.StructType([T.StructField("id", T.StringType()), *_NAMES,
+                                 T.StructField("tokens", T.LongType()),
+                                 T.StructField("batch", T.LongType())])
+_CHANGE_SCHEMA = T.StructType([*_NAMES, T.StructField("documents", T.LongType()),
+                               T.StructField("tokens", T.LongType())])
 
 
 def count_tokens(docs: DataFrame, ranks: bytes, tokenizer: str, id_col: str = "doc_id",
