@@ -147,40 +147,33 @@ def _final_counts(ops: DataFrame, chunk_span: int) -> DataFrame:
         .cast("long").alias("copies"))
 
 
-def replay(changes: DataFrame, chunk_span: int = 1 << 20, max_rounds: int = 64,
-           checkpoint: bool = True) -> DataFrame:
+def replay(changes: DataFrame, chunk_span: int = 1 << 20) -> DataFrame:
     """Final bag contents per table after replaying the log in order.
 
     Output ``table_name, datetime, videotitle, events, create_time, copies`` for rows held at
     least once. An update's new value is added only when its old value was present, which can
-    depend on other updates; the replay therefore repeats until the set of successful update
-    removals stops changing (each round adds only successes, so it converges in as many rounds
-    as the longest chain of dependent updates).
+    depend on other updates. So the replay repeats, each time only over the row values that
+    gained a copy in the round before, until no further update succeeds: as many rounds as the
+    longest chain of dependent updates.
     """
-    ops = change_ops(changes)
+    ops = materialize(change_ops(changes), "change-ops")
     base = ops.where(F.col("kind") != "update_in")
     ins = ops.where(F.col("kind") == "update_in")
-    outs = ops.where(F.col("kind") == "update_out")
-    # When no update removes from a row value that some update adds to, the first round's
-    # successes cannot change, so its confirming round is skipped.
-    chained = not outs.join(ins.select("table_name", "row"), on=["table_name", "row"],
-                            how="left_semi").isEmpty()
-    succeeded = None
-    for _ in range(max_rounds):
-        active = base if succeeded is None else base.unionByName(
-            ins.join(succeeded, on=["table_name", "log_pos", "seq"], how="left_semi"))
+    place = ["table_name", "log_pos", "seq"]
+
+    def successes(active: DataFrame) -> DataFrame:
         before = _held_before(active, chunk_span)
-        now = (before.where((F.col("kind") == "update_out") & (F.col("before") > 0))
-               .select("table_name", "log_pos", (F.col("seq") + 1).alias("seq")))
-        if checkpoint:
-            now = materialize(now, "replay-round")
-        if succeeded is not None and now.count() == succeeded.count():
-            break
-        succeeded = now
-        if not chained:
-            break
-    active = base if succeeded is None else base.unionByName(
-        ins.join(succeeded, on=["table_name", "log_pos", "seq"], how="left_semi"))
-    final = _final_counts(active, chunk_span)
+        return (before.where((F.col("kind") == "update_out") & (F.col("before") > 0))
+                .select("table_name", "log_pos", (F.col("seq") + 1).alias("seq")))
+
+    new = succeeded = materialize(successes(base), "replay-round")
+    while not new.isEmpty():
+        active = base.unionByName(ins.join(succeeded, on=place, how="left_semi"))
+        gained = ins.join(new, on=place, how="left_semi").select(*_KEY).distinct()
+        new = materialize(successes(active.join(gained, on=_KEY, how="left_semi"))
+                          .join(succeeded, on=place, how="left_anti"), "replay-round")
+        succeeded = materialize(succeeded.unionByName(new), "replay-round")
+    final = _final_counts(
+        base.unionByName(ins.join(succeeded, on=place, how="left_semi")), chunk_span)
     return final.where(F.col("copies") > 0).select(
         "table_name", *[F.col("row")[c].alias(c) for c in FLAT_COLUMNS], "copies")

@@ -51,7 +51,7 @@ def gunzip_json_object(data: str | None) -> str | None:
     try:
         text = gzip.decompress(base64.b64decode(data, validate=True)).decode("utf-8")
         parsed = json.loads(text)
-    except (binascii.Error, ValueError, OSError, EOFError, zlib.error):
+    except (binascii.Error, ValueError, OSError, EOFError, zlib.error, RecursionError):
         return None
     return text if isinstance(parsed, dict) else None
 
@@ -135,8 +135,7 @@ def failure_mail(alert_rows: DataFrame) -> DataFrame:
     ``alert_rows`` has ``batch_id, cursor_value, failure_time``.
     """
     body = F.format_string(
-        "<br>\nThis is the video extractor alert:\n\n"
-        "the extractor failed while handling database records after timestamp %s "
-        "at time %s.", F.coalesce(F.col("cursor_value"), F.lit("")), F.col("failure_time"))
+        "<p>Last stored cursor: %s</p>\n<p>Time of failure: %s</p>",
+        F.coalesce(F.col("cursor_value"), F.lit("")), F.col("failure_time"))
     return alert_rows.select("batch_id", F.lit(MAIL_SUBJECT).alias("subject"), "cursor_value",
                              "failure_time", body.alias("body"))

@@ -144,7 +144,9 @@ def ingest_json(files: DataFrame, wh: Warehouse, load_id: str) -> DataFrame:
             .select("file_name", "arrived_at", F.posexplode("documents").alias("pos", "document"))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("doc_no"), "arrived_at",
                     "document"))
-    wh.write_partition(docs, JSON_RAW, load_id)
+    # Followers of the table read each file once, so a replay must not write landed rows anew.
+    if not wh.complete(JSON_RAW, load_id):
+        wh.write_partition(docs, JSON_RAW, load_id)
     history = judged.select("file_name", "loaded",
                             F.when(F.col("loaded"), F.size("documents").cast("long"))
                             .alias("rows"))

@@ -113,30 +113,29 @@ def repeated_json_documents(spark: SparkSession, folder: str) -> DataFrame:
 def minute_gaps(washed: DataFrame) -> DataFrame:
     """Runs of consecutive minutes with no start, between the first and last start's minute.
 
-    Every minute of the range comes from a distributed ``range`` over epoch minutes; minutes
-    with starts are removed with an anti join; runs are found with a window partitioned by day
-    (at most 1,440 rows each), so a gap crossing midnight is reported as one run per day.
-    Output ``day, gap_start, gap_end, minutes``.
+    Gaps are read off neighbouring minutes with starts: inside a day from the next such minute,
+    between days from one row per day with its first and last minute. A gap crossing midnight is
+    reported as one run per day. Output ``day, gap_start, gap_end, minutes``.
     """
-    spark = washed.sparkSession
+    per_day = 1_440
     minute_of = (times.epoch_micros(F.col("datetime")) / F.lit(60_000_000)).cast("long")
-    present = washed.select(minute_of.alias("m")).distinct()
-    bounds = present.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).first()
-    if bounds["lo"] is None:
-        return empty_frame(spark, T.StructType([
-            T.StructField("day", T.DateType()), T.StructField("gap_start", T.TimestampNTZType()),
-            T.StructField("gap_end", T.TimestampNTZType()), T.StructField("minutes", T.LongType())]))
-    every = spark.range(bounds["lo"], bounds["hi"] + 1).select(F.col("id").alias("m"))
-    missing = every.join(present, on="m", how="left_anti")
-    as_time = F.timestamp_add("MINUTE", F.col("m"),
-                              F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    dated = missing.select("m", as_time.alias("t")).withColumn("day", F.to_date("t"))
-    run = F.col("m") - F.row_number().over(Window.partitionBy("day").orderBy("m"))
-    return (dated.withColumn("run", run)
-            .groupBy("day", "run")
-            .agg(F.min("t").alias("gap_start"), F.max("t").alias("gap_end"),
-                 F.count(F.lit(1)).alias("minutes"))
-            .drop("run"))
+    number = F.floor(F.col("m") / per_day)
+    present = washed.select(minute_of.alias("m")).where("m is not null").distinct().withColumn(
+        "number", number)
+    inside = present.select("number", (F.col("m") + 1).alias("first"), (F.lead("m").over(
+        Window.partitionBy("number").orderBy("m")) - 1).alias("last"))
+    days = present.groupBy("number").agg(F.min("m").alias("low"), F.max("m").alias("high"))
+    between = days.select((F.col("high") + 1).alias("first"), (F.lead("low").over(
+        Window.orderBy("number")) - 1).alias("last")).where(F.col("first") <= F.col("last"))
+    split = between.select("first", "last", F.explode(F.sequence(
+        F.floor(F.col("first") / per_day), F.floor(F.col("last") / per_day))).alias("number"))
+    split = split.select("number", F.greatest("first", F.col("number") * per_day).alias("first"),
+                         F.least("last", F.col("number") * per_day + per_day - 1).alias("last"))
+    as_time = lambda minute: F.timestamp_add("MINUTE", F.col(minute),
+                                             F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return inside.unionByName(split).where(F.col("first") <= F.col("last")).select(
+        F.to_date(as_time("first")).alias("day"), as_time("first").alias("gap_start"),
+        as_time("last").alias("gap_end"), (F.col("last") - F.col("first") + 1).alias("minutes"))
 
 
 def minute_gaps_per_day(spark: SparkSession, folder: str) -> DataFrame:

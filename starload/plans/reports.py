@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions import text, times
-from starload.operators import sketches, wash
+from starload.operators import wash
 from starload.sources.tables import read_table
 
 
@@ -241,19 +241,22 @@ def approx_ingest_lag_quantiles(spark: SparkSession, folder: str,
 
 
 def approx_top_titles(spark: SparkSession, folder: str, share: float = 0.01,
-                      k: int = 1000) -> DataFrame:
-    """Raw titles holding at least ``share`` of all rows, from one bounded-memory sketch pass.
+                      tracked: int = 10_000) -> DataFrame:
+    """Raw titles holding at least ``share`` of all rows, from one aggregate of bounded size.
 
-    The sketch undercounts by at most ``N / (k + 1)``; titles are reported from three quarters of
-    ``share`` so none above ``share`` is missed, and none below half of it can pass.
+    The sketch tracks ``tracked`` titles; its estimates are off by a small part of
+    ``rows / tracked``. Titles are reported from three quarters of ``share``, so none above
+    ``share`` is missed.
     """
-    if (k + 1) * share < 8:
-        raise ValueError("k too small for the requested share")
-    estimates, total = sketches.heavy_hitters(_operational(spark, folder), "videotitle", k)
-    cut = 0.75 * share * total
-    return (estimates.where(F.col("estimate") >= F.lit(cut))
-            .select(F.col("item").alias("videotitle"),
-                    F.col("estimate").cast("double").alias("rows_estimate")))
+    most = int(2 / share)
+    found = _operational(spark, folder).agg(
+        F.expr(f"approx_top_k(videotitle, {most}, {tracked})").alias("top"),
+        F.count("videotitle").alias("total"))
+    return (found.select("total", F.explode("top").alias("top"))
+            .where(F.col("top.item").isNotNull()
+                   & (F.col("top.count") >= 0.75 * share * F.col("total")))
+            .select(F.col("top.item").alias("videotitle"),
+                    F.col("top.count").cast("double").alias("rows_estimate")))
 
 
 # --- reference SQL (DuckDB dialect) --------------------------------------------------------------

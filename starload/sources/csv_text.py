@@ -38,10 +38,9 @@ RAW_COLUMNS = ("datetime", "videotitle", "events")
 
 
 def _data_text(body: Column) -> Column:
-    """Text after the header line, without one final line feed."""
+    """Text after the header line."""
     cut = F.instr(body, "\n")
-    rest = F.when(cut == 0, F.lit("")).otherwise(F.substring(body, cut + 1, F.length(body)))
-    return F.regexp_replace(rest, r"\n\z", "")
+    return F.when(cut == 0, F.lit("")).otherwise(F.substring(body, cut + 1, F.length(body)))
 
 
 def parse_records(body: Column, null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS) -> Column:
@@ -53,7 +52,8 @@ def parse_records(body: Column, null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKE
     """
     data = _data_text(body)
     texts = F.when(data == "", F.array().cast("array<string>")).otherwise(
-        F.regexp_extract_all(F.concat(F.lit("\n"), data), F.lit(RECORD_RE), 1))
+        F.regexp_extract_all(F.concat(F.lit("\n"), F.regexp_replace(data, r"\n\z", "")),
+                             F.lit(RECORD_RE), 1))
 
     def tokenise(rec: Column) -> Column:
         return F.struct(rec.alias("text"), F.regexp_extract_all(

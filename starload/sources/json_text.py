@@ -46,7 +46,7 @@ def split_body(body: str | None) -> list[str] | None:
     while pos < end:
         try:
             value, stop = decoder.raw_decode(body, pos)
-        except ValueError:
+        except (ValueError, RecursionError):  # the latter for very deep nesting
             return None
         if not texts:
             first = value

@@ -213,7 +213,10 @@ def records_to_raw(batch: DataFrame, wh: Warehouse, load_id: str) -> None:
              .select("sequence_number", "r.batch_id", "r.position", "r.partition_key",
                      "r.payload")
              .join(seen, on="sequence_number", how="left_anti"))
-    first = first.withColumn("is_object", F.json_object_keys("payload").isNotNull())
+    # One document and nothing after it; built-in readers accept text after the first object.
+    whole = json_text.split_documents(F.col("payload"))
+    first = first.withColumn("is_object", F.coalesce(
+        F.json_object_keys("payload").isNotNull() & (F.size(whole) == 1), F.lit(False)))
     first = materialize(first, "records-first")
     kept = json_text.project_raw(first.where("is_object"), document="payload")
     wh.write_partition(kept.select("sequence_number", "partition_key", "datetime", "videotitle",

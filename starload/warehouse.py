@@ -80,6 +80,13 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.partition_path(table, load_id))
 
+    def complete(self, table: str, load_id: str) -> bool:
+        """Whether the ``load_id`` partition of ``table`` was written to its end."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{self.partition_path(table, load_id)}/_SUCCESS")
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return marker.getFileSystem(conf).exists(marker)
+
     def replace(self, df: DataFrame, table: str) -> None:
         """Truncate-then-load of an unpartitioned table (staging)."""
         df.write.mode("overwrite").parquet(self.path(table))

@@ -87,3 +87,11 @@ def test_capture_and_envelopes(spark):
                                          "CREATE_TIME": "2024-03-01 00:00:00"}}}
     assert env[1]["row"]["values"] == {"DATETIME": None, "VIDEOTITLE": None, "EVENTS": None,
                                        "CREATE_TIME": None}
+
+
+def test_long_chain_of_updates(spark):
+    steps = [row(f"a|x|{n}") for n in range(71)]
+    log = spark.createDataFrame([event(1, changes.INSERT, [{"values": steps[0]}])] + [
+        event(n + 2, changes.UPDATE, [{"before_values": old, "after_values": new}])
+        for n, (old, new) in enumerate(zip(steps, steps[1:]))], schemas.CHANGE_EVENTS)
+    assert replayed(changes.replay(log)) == brute_force(log.collect())
