@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starload._shipping import ship_by_value
+from starload.session import materialize
 
 ship_by_value(__name__)
 
@@ -49,9 +50,11 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
                         F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"[\r\n]+", " ")
                         .alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     size = F.octet_length("payload")
-    firsts = (rows.where((size >= min_revisit_bytes) & F.col("id").isNotNull())
-              .groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-              .where("copies > 1").select("digest", "first"))
+    # Stored, so that Spark knows its size: while it is small, the payloads need no shuffle.
+    firsts = materialize(
+        rows.where((size >= min_revisit_bytes) & F.col("id").isNotNull())
+        .groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1").select("digest", "first"), "first-payloads")
     known = rows.join(firsts, "digest", "left")
     revisits = F.coalesce(F.col("first") != F.col("id"), F.lit(False))
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
