@@ -74,8 +74,3 @@ def stamp_time(now=None) -> Column:
     if now is None:
         return F.localtimestamp()
     return F.lit(now).cast("timestamp_ntz")
-
-
-def with_default_time(value: Column, now=None) -> Column:
-    """A time column defaulting to the load time where it is null (an insert-time default)."""
-    return F.coalesce(value, stamp_time(now))

@@ -39,11 +39,6 @@ def parse_cursor(value: Column) -> Column:
     return F.when(bare.rlike(_CURSOR_SHAPE), bare.try_cast("timestamp_ntz"))
 
 
-def format_cursor(ts: Column) -> Column:
-    """A cursor as the quoted text the parameter store keeps."""
-    return F.concat(F.lit("'"), times.format_seconds(ts), F.lit("'"))
-
-
 def current_cursor(cursor_log: DataFrame) -> _dt.datetime | None:
     """Value of the highest version holding a valid timestamp (None if there is none)."""
     row = (cursor_log.select("version", parse_cursor(F.col("value")).alias("cursor"))

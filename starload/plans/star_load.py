@@ -3,8 +3,8 @@
 ``load_star`` is the one function behind the batch CSV load, the day-by-day load and every
 streaming micro-batch. Order of writes: staging (every start of the batch, washed or set aside,
 in one pass over the raw rows), quarantine, the batch's members, the new members of all four
-dimensions (read back before the fact is built), the fact, the finish marker, then both
-staging tables are emptied. Replaying a finished ``load_id`` does nothing; replaying an
+dimensions (read back before the fact is built), the fact, then both staging tables are emptied
+and the finish marker is written. Replaying a finished ``load_id`` does nothing; replaying an
 unfinished one rewrites the same rows.
 """
 
@@ -114,9 +114,10 @@ def load_star(raw: DataFrame, wh: Warehouse, load_id: str,
     # A fact row without a key would mean a member missing from its dimension: the guard
     # fails the fact write itself, so the load is never marked finished.
     wh.write_partition(star.require_keys(fact), FACT, load_id)
-    wh.finish(load_id)
+    # Last, so that a load which stops before is run again and leaves no staged rows.
     wh.truncate(STAGING, _STAGING_SCHEMA)
     wh.truncate(MEMBER_STAGING, _STAGED_MEMBER_SCHEMA)
+    wh.finish(load_id)
     return True
 
 

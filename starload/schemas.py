@@ -132,11 +132,3 @@ ALERTS = T.StructType([
     T.StructField("notification", T.StringType()),
     T.StructField("status_code", T.IntegerType()),
 ])
-
-
-def dimension_schema(dimension: str) -> T.StructType:
-    natural, skey = DIMENSIONS[dimension]
-    return T.StructType([
-        T.StructField(skey, T.LongType(), False),
-        T.StructField(natural, T.StringType(), False),
-    ])

@@ -119,11 +119,6 @@ def good_records(files: DataFrame, null_tokens: tuple[str, ...] = DEFAULT_NULL_T
         *[F.get(values, i).alias(c) for i, c in enumerate(RAW_COLUMNS)])
 
 
-def skipped_files(files: DataFrame) -> DataFrame:
-    """Files skipped whole, for the load report."""
-    return with_records(files).where(~F.col("loaded")).select("file_name")
-
-
 def judge_records(files: DataFrame) -> DataFrame:
     """Record-by-record judgement of the loader: no file is skipped whole.
 

@@ -1,17 +1,14 @@
 """Extraction from the operational database over JDBC.
 
 ``read_snapshot`` reads a whole table in parallel: Spark splits the partition column's range into
-``num_partitions`` strides, one query per executor task. ``read_since`` adds the cursor predicate
-as a DataFrame filter, which Spark pushes into each query's WHERE clause, so only new rows leave
-the database. A JDBC frame is re-queried on every action; callers materialise it once.
+``num_partitions`` strides, one query per executor task. For rows after a cursor, pass the frame to
+``operators.extract.rows_after``: Spark pushes its filter into each query's WHERE clause. A JDBC frame
+is queried again by every action; callers materialise it once.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_snapshot(spark: SparkSession, url: str, table: str, *, partition_column: str | None = None,
@@ -26,12 +23,3 @@ def read_snapshot(spark: SparkSession, url: str, table: str, *, partition_column
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions or 1)))
     return reader.load()
-
-
-def read_since(source: DataFrame, column: str, cursor: _dt.datetime,
-               upper: _dt.datetime | None = None) -> DataFrame:
-    """Rows whose ``column`` is strictly after ``cursor`` (and at or before ``upper``)."""
-    cond = F.col(column) > F.lit(cursor).cast("timestamp_ntz")
-    if upper is not None:
-        cond = cond & (F.col(column) <= F.lit(upper).cast("timestamp_ntz"))
-    return source.where(cond)
