@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators import changes
 from starload.plans.extraction import publish_records
-from starload.session import work_root
+from starload.session import materialize, work_root
 from starload.sources.tables import read_table
 from starload.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def capture_insert_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_change_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """The change envelope record of each inserted row, published under partition key default."""
-    envelopes = changes.change_envelopes(_log(spark, folder))
+    envelopes = materialize(changes.change_envelopes(_log(spark, folder)), "envelopes")
     publish_records(envelopes.select("partition_key", F.col("envelope").alias("record")),
                     f"{work_root(spark, 'encode_change_envelopes')}/records")
     return envelopes

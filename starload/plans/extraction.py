@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starload import schemas
 from starload.functions import times
 from starload.operators import extract
-from starload.session import work_root
+from starload.session import materialize, work_root
 from starload.sources.tables import read_table
 from starload.warehouse import Warehouse
 
@@ -50,7 +50,7 @@ def snapshot_records(rows: DataFrame) -> DataFrame:
 
 def extract_snapshot_records(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every operational row as one JSON record, as the full-table extractor does."""
-    records = snapshot_records(read_table(spark, folder, "video_init"))
+    records = materialize(snapshot_records(read_table(spark, folder, "video_init")), "records")
     publish_records(records, f"{work_root(spark, 'extract_snapshot_records')}/records")
     return records
 
@@ -106,40 +106,50 @@ def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_rounds(source: DataFrame, wh: Warehouse, start_cursor: _dt.datetime,
-               step: _dt.timedelta, rounds: int, run_id: str = "run") -> DataFrame:
+               step: _dt.timedelta, rounds: int, stop_after: int | None = None,
+               stored_at_once: int = 24) -> DataFrame:
     """Incremental rounds: round k extracts rows with cursor < create_time <= start + k*step.
 
-    Rounds already in the store are not repeated: the run resumes from the last stored round and
-    its cursor. Because each round's cursor is the greatest insert time at or before its bound,
-    round k's rows are exactly those with create_time in (bound k-1, bound k], so the remaining
-    rounds are computed in one pass: rows are bucketed to their round and counted (a partially
-    aggregated shuffle), and the cursor after each round is the running maximum over at most
-    ``rounds`` rows. Output ``round_no, rows, cursor_after``.
+    The first round has no lower bound and the last no upper bound, so that rows from outside the
+    schedule are extracted too. Each round's cursor is the greatest insert time at or before its
+    bound, so its rows are those between two bounds, and ``stored_at_once`` rounds are counted in
+    one pass over their rows and stored with their cursors. A run resumes after the last stored
+    round, from its cursor. ``stop_after`` ends the run after that round. Output ``round_no, rows,
+    cursor_after``.
     """
-    spark = wh.spark
     stored = wh.read(ROUNDS, _ROUND_SCHEMA)
     last = stored.orderBy(F.col("round_no").desc()).limit(1).collect()
     done, cursor = (last[0]["round_no"], last[0]["cursor_after"]) if last else (0, start_cursor)
-    if done < rounds:
-        step_us = int(step.total_seconds() * 1_000_000)
-        start = F.lit(start_cursor).cast("timestamp_ntz")
-        end = start_cursor + step * rounds
-        fresh = extract.rows_after(source, cursor, end)
-        since = times.epoch_micros(F.col("create_time")) - times.epoch_micros(start)
-        bucket = ((since + F.lit(step_us - 1)) / F.lit(step_us)).cast("long")
-        per_round = (fresh.groupBy(bucket.cast("int").alias("round_no"))
-                     .agg(F.count(F.lit(1)).alias("rows"), F.max("create_time").alias("top")))
-        schedule = spark.range(done + 1, rounds + 1).select(F.col("id").cast("int")
-                                                            .alias("round_no"))
-        upto = Window.orderBy("round_no").rowsBetween(Window.unboundedPreceding, 0)
-        result = (schedule.join(per_round, on="round_no", how="left")
-                  .select("round_no", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-                          F.coalesce(F.max("top").over(upto),
-                                     F.lit(cursor).cast("timestamp_ntz")).alias("cursor_after")))
-        wh.write_partition(result, ROUNDS, f"{run_id}-{done + 1}")
+    while done < min(rounds, stop_after or rounds):
+        upto = min(done + stored_at_once, rounds, stop_after or rounds)
+        result = _count_rounds(source, start_cursor, step, rounds, done, upto, cursor)
+        load_id = f"rounds-{done + 1:06d}"
+        wh.write_partition(result, ROUNDS, load_id)
+        written = wh.spark.read.schema(_ROUND_SCHEMA).parquet(wh.partition_path(ROUNDS, load_id))
+        done, cursor = upto, written.agg(F.max_by("cursor_after", "round_no")).first()[0]
     return wh.read(ROUNDS, _ROUND_SCHEMA).drop("load_id")
 
 
+def _count_rounds(source: DataFrame, start: _dt.datetime, step: _dt.timedelta, rounds: int,
+                  done: int, upto: int, cursor: _dt.datetime) -> DataFrame:
+    """Rounds ``done + 1`` to ``upto``, where ``cursor`` is the one stored after round ``done``."""
+    fresh = extract.rows_after(source, cursor if done else None,
+                               start + step * upto if upto < rounds else None)
+    step_us = int(step.total_seconds() * 1_000_000)
+    since = (times.epoch_micros(F.col("create_time"))
+             - times.epoch_micros(F.lit(start).cast("timestamp_ntz")))
+    number = F.least(F.greatest(F.ceil(since / F.lit(step_us)), F.lit(done + 1)), F.lit(upto))
+    per_round = (fresh.groupBy(number.cast("int").alias("round_no"))
+                 .agg(F.count(F.lit(1)).alias("rows"), F.max("create_time").alias("top")))
+    schedule = source.sparkSession.range(done + 1, upto + 1).select(
+        F.col("id").cast("int").alias("round_no"))
+    before = Window.orderBy("round_no").rowsBetween(Window.unboundedPreceding, 0)
+    return schedule.join(per_round, on="round_no", how="left").select(
+        "round_no", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.max("top").over(before), F.lit(cursor).cast("timestamp_ntz"))
+        .alias("cursor_after"))
+
+
 def extraction_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly incremental rounds over March 2024: every row is extracted exactly once."""
     wh = Warehouse(spark, work_root(spark, "extraction_rounds"))
@@ -218,9 +228,8 @@ WITH rounds AS (
 per_round AS (
   SELECT r.round_no, count(v.create_time) AS rows, max(v.create_time) AS top
   FROM rounds r LEFT JOIN video_init v
-    ON v.create_time <= r.upper_bound
-   AND v.create_time > r.upper_bound - INTERVAL 1 HOUR
-   AND v.create_time > TIMESTAMP '2024-02-29 23:00:00'
+    ON (v.create_time <= r.upper_bound OR r.round_no = 745)
+   AND (v.create_time > r.upper_bound - INTERVAL 1 HOUR OR r.round_no = 1)
   GROUP BY r.round_no)
 SELECT round_no, rows,
   coalesce(max(top) OVER (ORDER BY round_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),

@@ -48,7 +48,8 @@ def publish_alerts(alert_rows: DataFrame, path: str) -> None:
 
 def log_error_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One failure notification per log delivery that contains an extractor error."""
-    alert_rows = monitor.alerts(monitor.error_events(monitor.log_events(_decoded(spark, folder))))
+    alert_rows = materialize(monitor.alerts(monitor.error_events(
+        monitor.log_events(_decoded(spark, folder)))), "alerts")
     publish_alerts(alert_rows, f"{work_root(spark, 'log_error_alerts')}/{ALERTS}")
     return alert_rows
 

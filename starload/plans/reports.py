@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.functions import text, times
 from starload.operators import wash
+from starload.session import materialize
 from starload.sources.tables import read_table
 
 
@@ -122,6 +123,42 @@ def late_event_rows(spark: SparkSession, folder: str, late_after_s: float = 3600
             .select("event_time", "create_time", "lag_s", "platform", "site", "video"))
 
 
+def day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How late rows complete each day's starts: new and total starts by days after the day.
+
+    ``days_after`` is negative where the client clock ran ahead past midnight.
+    """
+    day = times.day_of(F.col("event_time"))
+    counts = (_washed(spark, folder, keep=("create_time",))
+              .groupBy(day.alias("day"),
+                       F.date_diff(times.day_of(F.col("create_time")), day).alias("days_after"))
+              .agg(F.count(F.lit(1)).alias("new_starts")))
+    of_day = Window.partitionBy("day")
+    so_far = F.sum("new_starts").over(
+        of_day.orderBy("days_after").rowsBetween(Window.unboundedPreceding, 0))
+    return counts.select("day", "days_after", "new_starts", so_far.alias("starts_so_far"),
+                         (so_far / F.sum("new_starts").over(of_day)).alias("share"))
+
+
+def video_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each video's starts per day against its mean over the seven days before.
+
+    A day's count is added to the day itself and to the seven days after it, up to the last day
+    with any start, so the sums need no window over a video's whole history.
+    """
+    daily = materialize(daily_video_starts(spark, folder), "daily-starts")
+    last_day = daily.agg(F.max("day")).first()[0]
+    spread = daily.select("day", "video", "starts", F.explode(
+        F.sequence(F.lit(0), F.lit(7))).alias("later"))
+    spread = spread.withColumn("day", F.date_add("day", F.col("later"))).where(
+        F.col("day") <= F.lit(last_day).cast("date"))
+    on_day = F.col("later") == 0
+    return (spread.groupBy("day", "video")
+            .agg(F.sum(F.when(on_day, F.col("starts")).otherwise(0)).alias("starts"),
+                 F.sum(F.when(~on_day, F.col("starts")).otherwise(0)).alias("week_before"))
+            .withColumn("change", F.col("starts") - F.col("week_before") / 7))
+
+
 # --- raw-data profiles -------------------------------------------------------------------------
 
 def video_start_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,3 +409,28 @@ lags AS (SELECT CAST(create_time AS DATE) AS day,
 SELECT day, count(*) AS rows, avg(lag) AS avg_lag_s, max(lag) AS max_lag_s,
   count(*) FILTER (WHERE lag > 3600) AS late_rows, count(*) FILTER (WHERE lag < 0) AS ahead_rows
 FROM lags GROUP BY day"""
+
+DAY_COMPLETENESS_SQL = ("WITH " + wash.WASHED_STARTS_SQL + r""",
+ok AS (SELECT CAST(event_time AS DATE) AS day,
+         CAST(create_time AS DATE) - CAST(event_time AS DATE) AS days_after
+       FROM washed WHERE event_time IS NOT NULL)
+SELECT DISTINCT o.day, CAST(o.days_after AS INTEGER) AS days_after,
+  (SELECT count(*) FROM ok n WHERE n.day = o.day AND n.days_after = o.days_after) AS new_starts,
+  (SELECT count(*) FROM ok n WHERE n.day = o.day AND n.days_after <= o.days_after)
+    AS starts_so_far,
+  (SELECT count(*) FROM ok n WHERE n.day = o.day AND n.days_after <= o.days_after)
+    / (SELECT count(*) FROM ok n WHERE n.day = o.day) AS share
+FROM ok o""")
+
+VIDEO_TRENDS_SQL = ("WITH " + wash.WASHED_STARTS_SQL + r""",
+daily AS (SELECT CAST(event_time AS DATE) AS day, video, count(*) AS starts
+          FROM washed WHERE event_time IS NOT NULL GROUP BY ALL),
+days AS (SELECT DISTINCT day + CAST(k AS INTEGER) AS day, video FROM daily, range(8) AS r(k)
+         WHERE day + CAST(k AS INTEGER) <= (SELECT max(day) FROM daily)),
+weeks AS (SELECT d.day, d.video, coalesce(sum(b.starts), 0)::BIGINT AS week_before
+          FROM days d LEFT JOIN daily b
+            ON b.video = d.video AND b.day BETWEEN d.day - 7 AND d.day - 1
+          GROUP BY ALL)
+SELECT w.day, w.video, coalesce(t.starts, 0) AS starts, w.week_before,
+  coalesce(t.starts, 0) - w.week_before / 7 AS change
+FROM weeks w LEFT JOIN daily t ON t.day = w.day AND t.video = w.video""")

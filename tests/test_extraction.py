@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from starload import schemas
@@ -63,26 +64,49 @@ def test_restart_before_saving_rewrites_the_same_extract(spark, scratch):
 
 
 def test_rounds_extract_every_row_once_and_resume(spark, sf001, scratch):
-    source = read_table(spark, sf001, "video_init")
-    total = source.count()
-    wh = Warehouse(spark, scratch)
-    part = extraction.run_rounds(source, wh, extraction.ROUNDS_START, dt.timedelta(hours=1), 300)
+    # Two made-up rows from outside the schedule belong to its first and its last round.
+    outside = operational(spark, [dt.datetime(2023, 12, 31, 8), dt.datetime(2024, 5, 1, 9)])
+    source = read_table(spark, sf001, "video_init").unionByName(outside)
+    wh, hour = Warehouse(spark, scratch), dt.timedelta(hours=1)
+    part = extraction.run_rounds(source, wh, extraction.ROUNDS_START, hour, 745, stop_after=300)
     assert part.count() == 300
-    full = extraction.run_rounds(source, wh, extraction.ROUNDS_START, dt.timedelta(hours=1), 745)
+    first = part.collect()
+    full = extraction.run_rounds(source, wh, extraction.ROUNDS_START, hour, 745,
+                                 stored_at_once=200)
     rows = sorted(full.collect(), key=lambda r: r.round_no)
     assert [r.round_no for r in rows] == list(range(1, 746))
-    assert sum(r.rows for r in rows) == total
+    assert set(first) <= set(rows)
+    assert sum(r.rows for r in rows) == source.count()
     # brute force of the same rounds, one round at a time
     times = sorted(r.create_time for r in source.select("create_time").collect())
     cursor, want = extraction.ROUNDS_START, []
     for k in range(1, 746):
-        upper = extraction.ROUNDS_START + dt.timedelta(hours=k)
-        got = [t for t in times if cursor < t <= upper]
+        upper = extraction.ROUNDS_START + hour * k if k < 745 else dt.datetime.max
+        got = [t for t in times if (k == 1 or cursor < t) and t <= upper]
         cursor = max(got) if got else cursor
         want.append((k, len(got), cursor))
     assert [tuple(r) for r in rows] == want
 
 
+def test_a_stop_keeps_the_rounds_stored_before_it(spark, scratch, monkeypatch):
+    source = operational(spark, [T0 + dt.timedelta(minutes=90 * i) for i in range(4)])
+    wh, hour = Warehouse(spark, scratch), dt.timedelta(hours=1)
+    write = Warehouse.write_partition
+
+    def stop_at_third(self, df, table, load_id, *rest):
+        if load_id == "rounds-000005":
+            raise RuntimeError("stopped")
+        write(self, df, table, load_id, *rest)
+
+    monkeypatch.setattr(Warehouse, "write_partition", stop_at_third)
+    with pytest.raises(RuntimeError):
+        extraction.run_rounds(source, wh, T0, hour, 6, stored_at_once=2)
+    monkeypatch.undo()
+    assert wh.read(extraction.ROUNDS, extraction._ROUND_SCHEMA).count() == 4
+    rows = extraction.run_rounds(source, wh, T0, hour, 6, stored_at_once=2).orderBy("round_no")
+    assert [r.rows for r in rows.collect()] == [1, 1, 1, 0, 1, 0]
+
+
 def test_snapshot_records_keep_repeats_and_nulls(spark):
     import json
     rows = spark.createDataFrame([(None, " a|b ", "206", T0), (None, " a|b ", "206", T0)],

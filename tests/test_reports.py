@@ -17,6 +17,8 @@ CASES = [
     (reports.top_videos_per_platform, reports.TOP_VIDEOS_PER_PLATFORM_SQL),
     (reports.new_videos_per_day, reports.NEW_VIDEOS_PER_DAY_SQL),
     (reports.unknown_platform_heads, reports.UNKNOWN_PLATFORM_HEADS_SQL),
+    (reports.day_completeness, reports.DAY_COMPLETENESS_SQL),
+    (reports.video_trends, reports.VIDEO_TRENDS_SQL),
     (reports.late_event_rows, reports.LATE_EVENT_ROWS_SQL),
     (reports.video_start_filter, reports.VIDEO_START_FILTER_SQL),
     (reports.event_code_counts, reports.EVENT_CODE_COUNTS_SQL),
