@@ -178,18 +178,6 @@ def build_fact(washed: DataFrame, dimensions: DataFrame, insert_dt: Column,
     return rows.select(*key_cols, insert_dt.alias("insert_dt"), *extra)
 
 
-def require_keys(fact: DataFrame) -> DataFrame:
-    """Fact rows whose surrogate keys are checked in place: a null key raises an error.
-
-    The check is part of the projection that is written, so it costs no extra pass.
-    """
-    guarded = [F.when(F.col(f"{d}_skey").isNull(),
-                      F.raise_error(F.lit(f"fact row without a {d} key"))).otherwise(
-        F.col(f"{d}_skey")).cast("long").alias(f"{d}_skey") for d in DIMENSION_ORDER]
-    others = [c for c in fact.columns if c not in {f"{d}_skey" for d in DIMENSION_ORDER}]
-    return fact.select(*guarded, *others)
-
-
 def dimensions_in_memory(washed: DataFrame, members: DataFrame | None = None,
                          sizes: dict[str, int] | None = None) -> DataFrame:
     """Dimensions built from one batch into empty tables: keys 1..n in code-point order.

@@ -77,7 +77,7 @@ def ingest_csv(files: DataFrame, wh: Warehouse, load_id: str,
                     (F.col("pos") + 1).cast("long").alias("position"),
                     *[F.get(F.col("rec.values"), i).alias(c)
                       for i, c in enumerate(csv_text.RAW_COLUMNS)]))
-    wh.write_partition(rows, VIDEO_RAW, load_id)
+    wh.append(rows, VIDEO_RAW, load_id)
     history = judged.select("file_name", "loaded",
                             F.when(F.col("loaded"), F.size("records").cast("long")).alias("rows"))
     wh.write_partition(history, CSV_HISTORY, load_id)
@@ -144,9 +144,7 @@ def ingest_json(files: DataFrame, wh: Warehouse, load_id: str) -> DataFrame:
             .select("file_name", "arrived_at", F.posexplode("documents").alias("pos", "document"))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("doc_no"), "arrived_at",
                     "document"))
-    # Followers of the table read each file once, so a replay must not write landed rows anew.
-    if not wh.complete(JSON_RAW, load_id):
-        wh.write_partition(docs, JSON_RAW, load_id)
+    wh.append(docs, JSON_RAW, load_id)
     history = judged.select("file_name", "loaded",
                             F.when(F.col("loaded"), F.size("documents").cast("long"))
                             .alias("rows"))
@@ -170,16 +168,17 @@ def json_file_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return json_text.file_verdicts(read_table(spark, folder, "json_files"))
 
 
-def project_documents(docs: DataFrame) -> DataFrame:
-    """Raw columns of landed documents plus ``over_limit`` (breaks a raw column limit)."""
-    return json_text.project_raw(docs).withColumn("over_limit", json_text.over_limit())
-
-
 def json_to_raw(docs: DataFrame, wh: Warehouse, load_id: str) -> None:
     """Append projected documents to the raw table; over-limit documents go to quarantine."""
-    projected = materialize(project_documents(docs), "json-projected")
-    wh.write_partition(projected.where(~F.col("over_limit")).select(
-        F.lit("json").alias("source"), "file_name", F.col("doc_no").alias("position"),
+    append_within_limits(json_text.project_raw(docs), wh, load_id, "json")
+
+
+def append_within_limits(projected: DataFrame, wh: Warehouse, load_id: str, source: str) -> None:
+    """Append documents with their raw columns to the raw table, and set aside those over a limit."""
+    projected = materialize(projected.withColumn("over_limit", json_text.over_limit()),
+                            "json-projected")
+    wh.append(projected.where(~F.col("over_limit")).select(
+        F.lit(source).alias("source"), "file_name", F.col("doc_no").alias("position"),
         "datetime", "videotitle", "events"), VIDEO_RAW, load_id)
     wh.write_partition(projected.where("over_limit").select("file_name", "doc_no", "document"),
                        JSON_QUARANTINE, load_id)

@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.functions import times
-from starload.operators import star, wash
+from starload.operators import contracts, star, wash
 from starload.warehouse import Warehouse
 
-STAGING = "videostart_dlt"
+# Staging tables share a folder, so that one write empties them all.
+STAGING_AREA = "staging"
+STAGING = f"{STAGING_AREA}/videostart_dlt"
 QUARANTINE = "videostart_quarantine"
 FACT = "factvideostart"
 # All four dimensions in one table: <root>/dimensions/load_id=<id>/dimension=<name>/.
 DIMENSIONS = "dimensions"
 # The batch's distinct members of every dimension (staging, emptied after each load).
-MEMBER_STAGING = "dim_dlt"
+MEMBER_STAGING = f"{STAGING_AREA}/dim_dlt"
 _STAGED_MEMBER_SCHEMA = schemas.T.StructType([
     schemas.T.StructField("dimension", schemas.T.StringType()),
     schemas.T.StructField("member", schemas.T.StringType()),
@@ -79,25 +81,35 @@ def read_quarantine(wh: Warehouse) -> DataFrame:
 
 
 def load_star(raw: DataFrame, wh: Warehouse, load_id: str,
-              insert_dt: _dt.datetime | None = None, quarantine: bool = True) -> bool:
+              insert_dt: _dt.datetime | None = None, quarantine: bool = True,
+              check_lengths: bool = False) -> bool:
     """Load one batch of raw rows (``datetime, videotitle, events``) into the star.
 
     Returns False when ``load_id`` had already finished (nothing is done), True otherwise. With
-    ``quarantine=False`` a start with an unparseable time fails the load before any write.
+    ``quarantine=False`` a start with an unparseable time fails the load before any write. Rows that
+    break the not-null rules of the staged, dimension or fact table fail it too, and with
+    ``check_lengths`` also texts over their limits; use it for rows that come from the raw table,
+    which has such limits itself.
     """
+    def checked(rows: DataFrame, contract: contracts.Contract, where: Column | None = None):
+        if not check_lengths:
+            contract = contracts.without_lengths(contract)
+        return contracts.guarded(rows, contract, where)
+
     if wh.finished(load_id):
         return False
     raw = raw.select("datetime", "videotitle", "events")
     # One pass over the raw rows stages every start, washed or set aside; staging is a written
     # table, so the members, the fact and the quarantine read it instead of the raw input, and
     # it survives the loss of any executor.
-    wh.replace(wash.classify_starts(raw), STAGING)
+    wh.replace(checked(wash.classify_starts(raw), contracts.VIDEO_START,
+                       where=F.col("reason").isNull()), STAGING)
     staged = wh.read_plain(STAGING, _STAGING_SCHEMA)
     set_aside = wash.quarantined_part(staged)
     if quarantine:
         wh.write_partition(set_aside, QUARANTINE, load_id)
     elif not set_aside.isEmpty():
-        wh.truncate(STAGING, _STAGING_SCHEMA)  # the failed load leaves nothing behind
+        wh.truncate(STAGING_AREA, _STAGING_SCHEMA)  # the failed load leaves nothing behind
         raise wash.UnparseableStartsError("video starts with an unparseable event time; "
                                           "load with quarantine to set them aside")
     washed = wash.washed_part(staged)
@@ -107,16 +119,16 @@ def load_star(raw: DataFrame, wh: Warehouse, load_id: str,
     members = wh.read_plain(MEMBER_STAGING, _STAGED_MEMBER_SCHEMA)
     sizes = star.member_counts(members)
     before = read_dimensions(wh).where(F.col("load_id") != load_id).drop("load_id")
-    write_dimensions(wh, star.extend_dimensions(before, members, sum(sizes.values())), load_id)
+    added = star.extend_dimensions(before, members, sum(sizes.values()))
+    write_dimensions(wh, checked(added, contracts.DIMENSION), load_id)
     dims = read_dimensions(wh).drop("load_id")
     stamp: Column = times.stamp_time(insert_dt)
     fact = star.build_fact(washed, dims, stamp, batch_members=members, sizes=sizes)
     # A fact row without a key would mean a member missing from its dimension: the guard
     # fails the fact write itself, so the load is never marked finished.
-    wh.write_partition(star.require_keys(fact), FACT, load_id)
+    wh.write_partition(checked(fact, contracts.FACT), FACT, load_id)
     # Last, so that a load which stops before is run again and leaves no staged rows.
-    wh.truncate(STAGING, _STAGING_SCHEMA)
-    wh.truncate(MEMBER_STAGING, _STAGED_MEMBER_SCHEMA)
+    wh.truncate(STAGING_AREA, _STAGING_SCHEMA)
     wh.finish(load_id)
     return True
 
@@ -141,6 +153,12 @@ def fact_with_members(wh: Warehouse) -> DataFrame:
     return out
 
 
+def starts_per_member(wh: Warehouse) -> DataFrame:
+    """Fact rows per minute, platform, site and video."""
+    return (fact_with_members(wh).groupBy("minute_key", "platform", "site", "video")
+            .agg(F.count(F.lit(1)).alias("starts")))
+
+
 def dimension_members(wh: Warehouse) -> DataFrame:
     """All dimensions as ``dimension, member, skey, load_id``."""
     return read_dimensions(wh)

@@ -53,7 +53,18 @@ def split_body(body: str | None) -> list[str] | None:
         texts.append(body[pos:stop])
         pos = _JSON_SPACE.match(body, stop).end()
     if len(texts) == 1 and isinstance(first, list):
-        return [json.dumps(item) for item in first]
+        return _element_texts(texts[0], len(first), decoder)
+    return texts
+
+
+def _element_texts(array: str, count: int, decoder: json.JSONDecoder) -> list[str]:
+    """The texts of the ``count`` elements of a JSON array that is known to parse."""
+    texts, pos = [], 1
+    for _ in range(count):
+        pos = _JSON_SPACE.match(array, pos).end()
+        _, stop = decoder.raw_decode(array, pos)
+        texts.append(array[pos:stop])
+        pos = _JSON_SPACE.match(array, stop).end() + 1  # past the comma
     return texts
 
 
@@ -88,13 +99,26 @@ def documents(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                     "document"))
 
 
+# A number after one of the raw keys. Spark's JSON functions rewrite numbers (206.50 as 206.5); as
+# strings they keep their text.
+_RAW_NUMBER = (r'("(?:' + "|".join(RAW_KEYS) + r')"\s*:\s*)'
+               r'(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)')
+
+
 def project_raw(docs: DataFrame, document: str = "document") -> DataFrame:
     """Add ``datetime, videotitle, events`` taken from each document's top-level keys."""
-    cols = [c for c in docs.columns]
-    return docs.select(*cols, F.json_tuple(F.col(document), *RAW_KEYS)
+    text = F.regexp_replace(F.col(document), _RAW_NUMBER, '$1"$2"')
+    return docs.select(*docs.columns, F.json_tuple(text, *RAW_KEYS)
                        .alias("datetime", "videotitle", "events"))
 
 
+def unwrap_envelopes(docs: DataFrame) -> DataFrame:
+    """Add ``datetime, videotitle, events`` taken from ``row.values`` of each change envelope."""
+    values = ", ".join(f"{key}: string" for key in RAW_KEYS)
+    row = F.from_json("document", f"row struct<values: struct<{values}>>")["row"]["values"]
+    return docs.select(*docs.columns, *[row[key].alias(key.lower()) for key in RAW_KEYS])
+
+
 def over_limit() -> Column:
     """True when a raw value exceeds the raw table's character limit."""
     checks = [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in schemas.RAW_LIMITS.items()]

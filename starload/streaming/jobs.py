@@ -20,10 +20,14 @@ from starload.plans import extraction, feeds, logs, records, star_load
 from starload.session import materialize, work_root
 from starload.sources import json_text
 from starload.sources.tables import read_table
-from starload.warehouse import Warehouse, with_load_id
+from starload.streaming.consumers import follow, load_id_of, unread
+from starload.warehouse import Warehouse
 
 DRAIN = {"availableNow": True}
 EVERY_MINUTE = {"processingTime": "1 minute"}
+# Names under which the followers of the landed documents and of the raw table record what they read.
+RAW_PROJECTION = "raw_projection"
+STAR_LOAD = "star_load"
 
 
 def table_glob(folder: str, name: str) -> str:
@@ -35,12 +39,6 @@ def table_glob(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
-def load_id_of(df: DataFrame, batch_id: int) -> str:
-    """Load id of a micro-batch: the query id (kept in the checkpoint) and the batch number."""
-    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "query"
-    return f"{query}-{batch_id:08d}"
-
-
 def _start(stream: DataFrame, handler: Callable[[DataFrame, str], None], checkpoint: str,
            trigger: dict) -> StreamingQuery:
     def each_batch(df: DataFrame, batch_id: int) -> None:
@@ -80,38 +78,22 @@ def start_json_ingest(spark: SparkSession, source: str, wh: Warehouse, checkpoin
                   lambda df, load_id: feeds.ingest_json(df, wh, load_id), checkpoint, trigger)
 
 
-def table_changes(spark: SparkSession, wh: Warehouse, table: str, schema,
-                  max_files: int | None = None) -> DataFrame:
-    """Rows appended to a warehouse table since a consumer last read it, as a stream.
-
-    Each downstream job reads with its own checkpoint, which is its offset in the table. The
-    schema declares ``load_id`` last, so the stream can start on an empty table and still see
-    the partitions written later. Tables followed this way are only ever appended to.
-    """
-    return _files(spark, wh.path(table), with_load_id(schema), max_files)
-
-
 def start_json_to_raw(spark: SparkSession, wh: Warehouse, checkpoint: str,
                       trigger: dict = EVERY_MINUTE, max_files: int | None = None
                       ) -> StreamingQuery:
-    """Project newly landed documents into the raw table; runs only when new documents exist.
-
-    The landed table is read as a change stream of appended files; the checkpoint is this
-    consumer's offset, advanced only after the batch's writes succeed.
-    """
-    stream = table_changes(spark, wh, feeds.JSON_RAW, feeds.LANDED, max_files)
-    return _start(stream.drop("load_id"),
-                  lambda df, load_id: feeds.json_to_raw(df, wh, load_id), checkpoint, trigger)
-
+    """Project newly landed documents into the raw table; runs only when new documents exist."""
+    return follow(wh, feeds.JSON_RAW, feeds.LANDED, RAW_PROJECTION,
+                  lambda df, load_id: feeds.json_to_raw(df, wh, load_id), checkpoint, trigger,
+                  max_files)
 
-def pending_documents(wh: Warehouse, committed_loads: DataFrame) -> DataFrame:
-    """Landed documents of loads the consumer has not committed; looking consumes nothing.
 
-    ``committed_loads`` has ``load_id``. The result is read-only: it neither writes nor moves
-    the consumer's offset.
-    """
-    return (feeds.landed_documents(wh).join(committed_loads.select("load_id"), on="load_id",
-                                            how="left_anti"))
+def start_raw_to_star(spark: SparkSession, wh: Warehouse, checkpoint: str,
+                      trigger: dict = EVERY_MINUTE, max_files: int | None = None
+                      ) -> StreamingQuery:
+    """Load rows newly appended to the raw table, of whatever feed, into the star."""
+    return follow(wh, feeds.VIDEO_RAW, feeds.RAW_TABLE, STAR_LOAD,
+                  lambda df, load_id: star_load.load_star(df, wh, load_id, check_lengths=True),
+                  checkpoint, trigger, max_files)
 
 
 # --- operational rows ----------------------------------------------------------------------
@@ -184,6 +166,40 @@ def start_change_capture(spark: SparkSession, source: str, wh: Warehouse, checkp
                   trigger)
 
 
+ENVELOPES = "change_envelopes"
+OPERATIONAL_TABLE = "video_init"
+
+
+def start_envelope_landing(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,
+                           records_path: str, trigger: dict = DRAIN,
+                           max_files: int | None = None) -> StreamingQuery:
+    """Follow the change log: publish the operational table's inserted rows and land them."""
+    def handle(df: DataFrame, load_id: str) -> None:
+        inserted = df.where(F.col("table_name") == OPERATIONAL_TABLE)
+        envelopes = materialize(changes.change_envelopes(inserted), "envelopes")
+        extraction.publish_records(
+            envelopes.select("partition_key", F.col("envelope").alias("record")),
+            f"{records_path}/load_id={load_id}", mode="overwrite")
+        wh.append(envelopes.select(
+            F.concat(F.lit("log-"), F.col("log_pos").cast("string")).alias("file_name"),
+            F.col("row_index").cast("long").alias("doc_no"),
+            F.col("envelope").alias("document")), ENVELOPES, load_id)
+
+    return _start(_files(spark, source, schemas.CHANGE_EVENTS, max_files), handle, checkpoint,
+                  trigger)
+
+
+def start_envelopes_to_raw(spark: SparkSession, wh: Warehouse, checkpoint: str,
+                           trigger: dict = EVERY_MINUTE, max_files: int | None = None
+                           ) -> StreamingQuery:
+    """Unwrap newly landed change envelopes into the raw table."""
+    landed = schemas.T.StructType([f for f in feeds.LANDED.fields if f.name != "arrived_at"])
+    return follow(wh, ENVELOPES, landed, RAW_PROJECTION,
+                  lambda df, load_id: feeds.append_within_limits(
+                      json_text.unwrap_envelopes(df), wh, load_id, "change_log"),
+                  checkpoint, trigger, max_files)
+
+
 STREAM_RAW = "stream_raw"
 SEEN = "seen_sequence_numbers"
 STREAM_QUARANTINE = "stream_records_quarantine"
@@ -205,8 +221,11 @@ def records_to_raw(batch: DataFrame, wh: Warehouse, load_id: str) -> None:
     kept; sequence numbers kept by earlier batches are in the ``seen`` table, which is written
     after the rows, both under the batch's load id.
     """
-    unnested = records.unnest_records(batch, keep=("arrived_at",))
-    seen = wh.read(SEEN, _SEEN_SCHEMA).where(F.col("load_id") != load_id)
+    unnested = materialize(records.unnest_records(batch, keep=("arrived_at",)), "records")
+    # Numbers grow with time, so a batch's range is found in few of the files written before.
+    low, high = unnested.agg(F.min("sequence_number"), F.max("sequence_number")).first()
+    seen = wh.read(SEEN, _SEEN_SCHEMA).where(
+        (F.col("load_id") != load_id) & F.col("sequence_number").between(low, high))
     first = (unnested.groupBy("sequence_number")
              .agg(F.min(F.struct("arrived_at", "batch_id", "position", "partition_key",
                                  "payload")).alias("r"))
@@ -222,7 +241,7 @@ def records_to_raw(batch: DataFrame, wh: Warehouse, load_id: str) -> None:
     wh.write_partition(kept.select("sequence_number", "partition_key", "datetime", "videotitle",
                                    "events"), STREAM_RAW, load_id)
     # The same rows join the shared raw video table, named by their delivering batch.
-    wh.write_partition(kept.select(
+    wh.append(kept.where(~json_text.over_limit()).select(
         F.lit("records").alias("source"),
         F.concat(F.lit("batch-"), F.col("batch_id").cast("string")).alias("file_name"),
         F.col("position").cast("long").alias("position"), "datetime", "videotitle", "events"),
@@ -288,9 +307,27 @@ def stream_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the star current from operational rows read as a stream; report starts per member."""
     wh, ckpt = _run(spark, "stream_star_load")
     drain(start_star_load(spark, table_glob(folder, "video_init"), wh, ckpt, trigger=DRAIN))
-    return (star_load.fact_with_members(wh)
-            .groupBy("minute_key", "platform", "site", "video")
-            .agg(F.count(F.lit(1)).alias("starts")))
+    return star_load.starts_per_member(wh)
+
+
+def stream_feeds_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the star current from both file feeds, through the raw table; starts per member."""
+    wh, ckpt = _run(spark, "stream_feeds_to_star")
+    drain(start_csv_ingest(spark, table_glob(folder, "csv_files"), wh, f"{ckpt}-csv"))
+    drain(start_json_ingest(spark, table_glob(folder, "json_files"), wh, f"{ckpt}-json"))
+    drain(start_json_to_raw(spark, wh, f"{ckpt}-raw", trigger=DRAIN))
+    drain(start_raw_to_star(spark, wh, f"{ckpt}-star", trigger=DRAIN))
+    return star_load.starts_per_member(wh)
+
+
+def change_log_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star from rows inserted into the operational table, by way of their envelopes."""
+    wh, ckpt = _run(spark, "change_log_to_star")
+    drain(start_envelope_landing(spark, table_glob(folder, "change_events"), wh, f"{ckpt}-log",
+                                 f"{wh.root}/records"))
+    drain(start_envelopes_to_raw(spark, wh, f"{ckpt}-raw", trigger=DRAIN))
+    drain(start_raw_to_star(spark, wh, f"{ckpt}-star", trigger=DRAIN))
+    return star_load.starts_per_member(wh)
 
 
 def stream_starts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,28 +360,23 @@ def stream_error_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(STREAM_ALERTS, schemas.ALERTS).drop("load_id")
 
 
-# The consumer of landed documents in the pending-changes report has committed every file that
-# arrived before this time.
+# The pending-changes report stops the consumer of landed documents at this arrival time.
 PENDING_FROM = "2024-03-16 00:00:00"
 
 
 def pending_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed documents a downstream consumer has not consumed yet, without consuming them.
+    """Landed documents that the raw projection has not read yet, without moving it on.
 
-    Files are landed in arrival order as two loads, before and from the consumer's position; the
-    consumer's committed loads are kept in ``consumer_offsets``.
+    The projection runs after the files that arrived before ``PENDING_FROM`` have landed, and not
+    again after the others.
     """
-    wh, _ = _run(spark, "pending_changes")
+    wh, ckpt = _run(spark, "pending_changes")
     files = read_table(spark, folder, "json_files")
     cut = F.lit(PENDING_FROM).cast("timestamp_ntz")
     feeds.ingest_json(files.where(F.col("arrived_at") < cut), wh, "landed-0001")
+    drain(start_json_to_raw(spark, wh, ckpt, trigger=DRAIN))
     feeds.ingest_json(files.where(F.col("arrived_at") >= cut), wh, "landed-0002")
-    offsets = spark.range(1).select(F.lit("raw_projection").alias("consumer"),
-                                    F.lit("landed-0001").alias("load_id"))
-    wh.replace(offsets, "consumer_offsets")
-    committed = spark.read.parquet(wh.path("consumer_offsets")).where(
-        F.col("consumer") == "raw_projection")
-    return pending_documents(wh, committed).select("file_name", "doc_no")
+    return unread(wh, feeds.JSON_RAW, feeds.LANDED, RAW_PROJECTION).select("file_name", "doc_no")
 
 
 # --- reference SQL (DuckDB dialect) --------------------------------------------------------------

@@ -80,6 +80,15 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.partition_path(table, load_id))
 
+    def append(self, df: DataFrame, table: str, load_id: str) -> None:
+        """Write the ``load_id`` partition unless it is complete.
+
+        For tables that others follow: they read each file once, so a load that comes again must
+        not write its rows to new files.
+        """
+        if not self.complete(table, load_id):
+            self.write_partition(df, table, load_id)
+
     def complete(self, table: str, load_id: str) -> bool:
         """Whether the ``load_id`` partition of ``table`` was written to its end."""
         jvm = self.spark.sparkContext._jvm
@@ -104,15 +113,8 @@ class Warehouse:
         self.replace(empty_frame(self.spark, schema), table)
 
     def finished(self, load_id: str) -> bool:
-        """Whether ``load_id`` finished; lists only that load's own marker folder."""
-        try:
-            marker = self.spark.read.schema(_LOADS_SCHEMA).parquet(
-                self.partition_path(LOADS, load_id))
-        except AnalysisException as err:
-            if not path_missing(err):
-                raise
-            return False
-        return not marker.isEmpty()
+        """Whether ``load_id`` finished: one look at its own marker."""
+        return self.complete(LOADS, load_id)
 
     def finished_loads(self) -> DataFrame:
         return self.read(LOADS, _LOADS_SCHEMA)

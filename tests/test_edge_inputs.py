@@ -25,6 +25,16 @@ def test_deep_nesting_makes_a_file_bad():
     assert json_text.split_body('{"a": 1}') == ['{"a": 1}']
 
 
+def test_numbers_keep_their_text(spark):
+    # Made-up documents for the test: one array, with numbers that parsers like to rewrite.
+    body = '[{"EVENTS": 206.50, "VIDEOTITLE": 1e3} , {"EVENTS":-0,"DATETIME":"\\"EVENTS\\": 1.0"},7, true]'
+    docs = spark.createDataFrame([(text,) for text in json_text.split_body(body)], "document string")
+    rows = json_text.project_raw(docs).select("datetime", "videotitle", "events").collect()
+    assert [tuple(row) for row in rows] == [
+        (None, "1e3", "206.50"), ('"EVENTS": 1.0', None, "-0"), (None, None, None),
+        (None, None, None)]
+
+
 def test_landed_rows_survive_a_replay(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     files = spark.createDataFrame([("one.json", dt.datetime(2024, 3, 1), '{"DATETIME": "x"}')],

@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from starload.operators import star
+from starload.operators import contracts, star
 from starload.plans import star_load
 from starload.warehouse import Warehouse
 
@@ -148,14 +149,18 @@ def test_batch_star_load_laws(spark, sf001):
             == pairs.select(f"{d}_skey").distinct().count()
 
 
-def test_fact_key_guard(spark):
-    import pytest
-    rows = spark.createDataFrame([(1, 2, 3, None)], "datetime_skey long, platform_skey long, "
-                                                   "site_skey long, video_skey long")
-    with pytest.raises(Exception, match="without a video key"):
-        star.require_keys(rows).collect()
-    ok = spark.createDataFrame([(1, 2, 3, 4)], rows.schema)
-    assert tuple(star.require_keys(ok).first()) == (1, 2, 3, 4)
+def test_rows_that_break_a_contract_fail_their_write(spark):
+    rows = spark.createDataFrame([(1, 2, 3, None, dt.datetime(2024, 4, 1))],
+                                 "datetime_skey long, platform_skey long, site_skey long, "
+                                 "video_skey long, insert_dt timestamp_ntz")
+    with pytest.raises(Exception, match="video_skey is null"):
+        contracts.guarded(rows, contracts.FACT).collect()
+    ok = rows.fillna(4)
+    assert contracts.guarded(ok, contracts.FACT).collect() == ok.collect()
+    member = spark.createDataFrame([("video", "x" * 201, 1)], "dimension string, member string, skey long")
+    with pytest.raises(Exception, match="member is too long"):
+        contracts.guarded(member, contracts.DIMENSION).collect()
+    assert contracts.guarded(member, contracts.without_lengths(contracts.DIMENSION)).count() == 1
 
 
 def test_lookups_beyond_the_broadcast_bound(spark, sf001, monkeypatch):

@@ -1,14 +1,18 @@
 """Streaming jobs: batch splits, restarts with and without new files, stream equals batch."""
 
+import datetime as dt
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from starload.plans import feeds, logs, records
-from starload.operators import changes, wash
-from starload.sources import csv_text
+from starload.operators import changes, star, wash
+from starload.plans import feeds, logs, records, star_load
+from starload.sources import csv_text, json_text
 from starload.sources.tables import read_table
 from starload.streaming import jobs
+from starload.streaming.consumers import unread
 from starload.warehouse import Warehouse
 from tests.compare import spark_bag
 
@@ -61,7 +65,6 @@ def test_star_stream_equals_batch(spark, sf001, scratch):
     wh, ckpt = Warehouse(spark, scratch + "/wh"), scratch + "/ckpt"
     jobs.drain(jobs.start_star_load(spark, stream_dir, wh, ckpt, trigger=jobs.DRAIN,
                                     max_files=1))
-    from starload.plans import star_load
     got = spark_bag(star_load.fact_with_members(wh)
                     .groupBy("minute_key", "platform", "site", "video").count())
     washed = wash.wash(read_table(spark, sf001, "video_init"))
@@ -81,7 +84,6 @@ def test_minute_counts_stream(spark, sf001, scratch):
         arrive(piece, stream_dir, i)
         jobs.drain(jobs.start_starts_per_minute(spark, stream_dir, wh, ckpt, trigger=jobs.DRAIN))
     washed = wash.wash(read_table(spark, sf001, "video_init"))
-    from starload.operators import star
     want = spark_bag(washed.groupBy(star.member_column("datetime")).count())
     assert spark_bag(jobs.minute_counts(wh)) == want
 
@@ -92,12 +94,20 @@ def test_record_stream_drops_redeliveries(spark, sf001, scratch):
         arrive(piece, stream_dir, i)
     wh, ckpt = Warehouse(spark, scratch + "/wh"), scratch + "/ckpt"
     jobs.drain(jobs.start_records_to_raw(spark, stream_dir, wh, ckpt, max_files=1))
-    out = wh.read(jobs.STREAM_RAW, jobs._STREAM_RAW_SCHEMA)
-    assert out.count() == out.select("sequence_number").distinct().count()
-    unnested = records.unnest_records(read_table(spark, sf001, "record_batches"))
-    objects = (unnested.where(F.json_object_keys("payload").isNotNull())
-               .select("sequence_number").distinct().count())
-    assert out.count() == objects
+    # The same rules in plain Python: a record counts if its payload parses as one object.
+    want = {}
+    for r in records.unnest_records(read_table(spark, sf001, "record_batches")).collect():
+        try:
+            value = json.loads(r.payload)
+        except (TypeError, ValueError):
+            continue
+        if isinstance(value, dict):
+            want[r.sequence_number] = tuple(
+                v if v is None or isinstance(v, str) else json.dumps(v)
+                for v in (value.get(key) for key in ("DATETIME", "VIDEOTITLE", "EVENTS")))
+    out = wh.read(jobs.STREAM_RAW, jobs._STREAM_RAW_SCHEMA).collect()
+    assert len(out) == len(want)
+    assert {r.sequence_number: (r.datetime, r.videotitle, r.events) for r in out} == want
 
 
 def test_alert_and_change_streams_equal_batch(spark, sf001, scratch):
@@ -113,24 +123,70 @@ def test_alert_and_change_streams_equal_batch(spark, sf001, scratch):
     assert got == spark_bag(changes.capture_inserts(read_table(spark, sf001, "change_events")))
 
 
-def test_pending_changes_do_not_consume(spark, sf001):
-    first = spark_bag(jobs.pending_changes(spark, sf001))
-    second = spark_bag(jobs.pending_changes(spark, sf001))
-    assert first == second and sum(first.values()) > 0
+def test_pending_changes_are_the_later_files(spark, sf001):
+    later = read_table(spark, sf001, "json_files").where(
+        F.col("arrived_at") >= F.lit(jobs.PENDING_FROM).cast("timestamp_ntz"))
+    want = spark_bag(json_text.documents(later).select("file_name", "doc_no"))
+    assert spark_bag(jobs.pending_changes(spark, sf001)) == want and want
 
 
-def test_table_changes_starts_on_an_empty_table(spark, sf001, scratch):
-    wh = Warehouse(spark, scratch + "/wh")
-    wh.create(feeds.JSON_RAW, feeds.LANDED)
-    ckpt = scratch + "/ckpt"
+def test_follower_of_an_empty_table(spark, sf001, scratch):
+    wh, ckpt = Warehouse(spark, scratch + "/wh"), scratch + "/ckpt"
+
+    def pending():
+        return feeds.landed_documents(wh).count(), unread(
+            wh, feeds.JSON_RAW, feeds.LANDED, jobs.RAW_PROJECTION).count()
+
     jobs.drain(jobs.start_json_to_raw(spark, wh, ckpt, trigger=jobs.DRAIN))
-    assert feeds.raw_rows(wh, "json").count() == 0
+    assert pending() == (0, 0)
     feeds.ingest_json(read_table(spark, sf001, "json_files"), wh, "land-1")
-    jobs.drain(jobs.start_json_to_raw(spark, wh, ckpt, trigger=jobs.DRAIN))
-    first = feeds.raw_rows(wh, "json").count()
-    assert first > 0
-    jobs.drain(jobs.start_json_to_raw(spark, wh, ckpt, trigger=jobs.DRAIN))
-    assert feeds.raw_rows(wh, "json").count() == first
+    landed = feeds.landed_documents(wh).count()
+    assert pending() == pending() == (landed, landed)
+    for _ in range(2):
+        jobs.drain(jobs.start_json_to_raw(spark, wh, ckpt, trigger=jobs.DRAIN))
+        assert pending() == (landed, 0)
+        got = spark_bag(feeds.raw_rows(wh, "json").select(
+            "file_name", F.col("position"), "datetime", "videotitle", "events"))
+        assert got == spark_bag(feeds.json_documents_to_raw(spark, sf001))
+
+
+def starts_per_member(raw):
+    washed = wash.wash(raw)
+    return spark_bag(washed.groupBy(star.member_column("datetime").alias("minute"), "platform",
+                                    "site", "video").count())
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_star_from_both_feeds_equals_a_batch_wash(spark, request, data):
+    folder = request.getfixturevalue(data)
+    want = starts_per_member(feeds.video_raw_from_feeds(spark, folder))
+    assert spark_bag(jobs.stream_feeds_to_star(spark, folder)) == want
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_star_from_the_change_log_equals_its_inserts(spark, request, data):
+    folder = request.getfixturevalue(data)
+    inserted = changes.capture_inserts(read_table(spark, folder, "change_events")).where(
+        "table_name = 'video_init' and coalesce(length(datetime), 0) <= 30 "
+        "and coalesce(length(videotitle), 0) <= 200 and coalesce(length(events), 0) <= 150")
+    assert spark_bag(jobs.change_log_to_star(spark, folder)) == starts_per_member(inserted)
+
+
+def test_raw_rows_reach_the_star_once_over_restarts(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    # Made-up documents for the test.
+    files = [(f"{i}.json", dt.datetime(2024, 3, i), json.dumps(
+        {"DATETIME": f"2024-03-0{i}T00:00:00.000Z", "VIDEOTITLE": "App|live|A", "EVENTS": "206"}))
+        for i in (1, 2, 3)]
+    for i, file in enumerate(files):
+        landed = spark.createDataFrame([file], "file_name string, arrived_at timestamp_ntz, "
+                                               "body string")
+        for _ in range(2):  # each file is delivered again after the star has read it
+            feeds.ingest_json(landed, wh, f"file-{i}")
+            jobs.drain(jobs.start_json_to_raw(spark, wh, scratch + "/raw", trigger=jobs.DRAIN))
+            jobs.drain(jobs.start_raw_to_star(spark, wh, scratch + "/star", trigger=jobs.DRAIN))
+    assert star_load.read_fact(wh).count() == 3
+    assert [r.skey for r in star_load.read_dimension(wh, "video").collect()] == [1]
 
 
 def test_json_and_change_streams_resume_without_repeats(spark, sf001, scratch):
@@ -149,7 +205,6 @@ def test_json_and_change_streams_resume_without_repeats(spark, sf001, scratch):
     # a restart with nothing new changes nothing
     jobs.drain(jobs.start_json_ingest(spark, json_dir, wh, scratch + "/ck-json"))
     landed = spark_bag(feeds.landed_documents(wh).select("file_name", "doc_no", "document"))
-    from starload.sources import json_text
     assert landed == spark_bag(json_text.documents(read_table(spark, sf001, "json_files")))
     captured = spark_bag(wh.read(jobs.CAPTURED, schemas.CAPTURED_INSERTS).drop("load_id"))
     assert captured == spark_bag(changes.capture_inserts(read_table(spark, sf001,
