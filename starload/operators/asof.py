@@ -36,3 +36,24 @@ def latest_version_at(events: DataFrame, at: str, history: DataFrame, saved_at:
            .join(same_day, on=list(events.columns), how="left"))
     return out.select(*events.columns,
                       F.greatest(F.col("_same"), F.col("_earlier")).alias(version))
+
+
+def rows_upto(points: DataFrame, at: str, rows: DataFrame, column: str) -> DataFrame:
+    """How many ``rows`` have ``column`` at or before each distinct time of ``points``: ``at, upto``.
+
+    Rows are counted per time first and summed within their day; whole days before are added. The
+    count between two times is then a difference, without pairing rows and points.
+    """
+    counted = rows.groupBy(F.col(column).alias(at)).agg(F.count(F.lit(1)).alias("_n"))
+    asked = points.where(F.col(at).isNotNull()).select(at).distinct()
+    line = (counted.withColumn("_asked", F.lit(False))
+            .unionByName(asked.select(at, F.lit(0).cast("long").alias("_n"),
+                                      F.lit(True).alias("_asked")))
+            .groupBy(at, F.to_date(at).alias("_day"))
+            .agg(F.sum("_n").alias("_n"), F.max("_asked").alias("_asked")))
+    earlier = line.groupBy("_day").agg(F.sum("_n").alias("_n")).select("_day", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_earlier"))
+    in_day = F.sum("_n").over(Window.partitionBy("_day").orderBy(at))
+    return (line.withColumn("_in_day", in_day).where("_asked").join(earlier, "_day")
+            .select(at, (F.col("_in_day") + F.col("_earlier")).alias("upto")))

@@ -26,7 +26,7 @@ from starload.functions import times
 ship_by_value(__name__)
 
 ERROR_MARKER = "[ERROR]"
-# Wording of the notification and mail the original monitor sends.
+# Wording of the notification and of the mail's subject.
 NOTIFICATION_TEXT = "the lambda video-stream-producer has error."
 ALERT_STATUS = 400
 MAIL_SUBJECT = "Lambda function alart"
@@ -92,8 +92,8 @@ def error_events(events: DataFrame) -> DataFrame:
 def alerts(errors: DataFrame, position: int | None = None) -> DataFrame:
     """One notification per delivery with an error event.
 
-    ``position`` restricts the check to one event position (the original monitor looked only at
-    position 1); by default every position counts.
+    ``position`` restricts the check to one event position; by default
+    every position counts.
     """
     if position is not None:
         errors = errors.where(F.col("pos") == position)

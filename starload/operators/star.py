@@ -61,8 +61,7 @@ def member_counts(members: DataFrame) -> dict[str, int]:
 def new_members(staged: DataFrame, existing: DataFrame) -> DataFrame:
     """Members of ``staged`` (column ``member``) that ``existing`` (column ``member``) lacks.
 
-    An anti join on the natural value; the reference pattern of left join plus null test is
-    written as ``left_anti`` so Spark plans a real anti join.
+    An anti join on the natural value.
     """
     return staged.join(existing.select("member"), on="member", how="left_anti")
 

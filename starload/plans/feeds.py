@@ -255,17 +255,25 @@ def stage_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
 # --- files out -------------------------------------------------------------------------------
 
 def write_csv(df: DataFrame, path: str, compression: str | None = "gzip",
-              mode: str = "errorifexists") -> None:
-    """Write CSV in the loader's dialect to a new folder: header, doubled quotes, no trimming.
+              mode: str = "errorifexists", rows_per_file: int = 200_000) -> None:
+    """Write CSV in the loader's dialect to a new folder, each file with a header.
 
-    Null is an unquoted empty field and the empty string is ``""``. Text equal to the null token
-    ``\\N`` cannot be told from null in this dialect.
+    Every value is quoted, so that an empty text and the text ``\\N`` differ from null, which is an
+    unquoted empty field. (Spark's own CSV writer leaves such texts unquoted, or quotes nulls too.)
+    The files of an empty frame have no header.
     """
-    writer = df.write.mode(mode).option("header", True).option("escape", '"') \
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    fields = [F.coalesce(F.concat(F.lit('"'), F.replace(F.col(c).cast("string"), F.lit('"'),
+                                                         F.lit('""')), F.lit('"')), F.lit(""))
+              for c in df.columns]
+    line = F.concat_ws(",", *fields)
+    # The lower 33 bits number the rows of a task, which fill one file after the other.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    header = F.lit(",".join(df.columns) + "\n")
+    writer = df.select(F.when(row % rows_per_file == 0, F.concat(header, line)).otherwise(line)
+                       .alias("value")).write.mode(mode).option("maxRecordsPerFile", rows_per_file)
     if compression:
         writer = writer.option("compression", compression)
-    writer.csv(path)
+    writer.text(path)
 
 
 def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +300,7 @@ def sample_head_rows(spark: SparkSession, folder: str, n: int = 10_000) -> DataF
     rows = read_table(spark, folder, "video_init")
     order = [F.col(c).asc_nulls_first() for c in ("create_time", "datetime", "videotitle",
                                                   "events")]
-    sample = rows.orderBy(*order).limit(n)
+    sample = materialize(rows.orderBy(*order).limit(n), "sample")
     path = f"{work_root(spark, 'sample_head_rows')}/sample"
     write_csv(sample.coalesce(1), path, compression=None)
     return sample

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions import times
-from starload.operators import asof, monitor
+from starload.operators import asof, extract, monitor
 from starload.session import materialize, work_root
 from starload.sources.tables import read_table
 from starload.warehouse import Warehouse
@@ -69,6 +69,44 @@ def failure_report(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.failure_mail(rows)
 
 
+def backlog(failures: DataFrame, cursor_log: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows waiting at each failure (``batch_id, failed_at``), and when extraction next succeeded.
+
+    The cursor history, one row per saved cursor, is turned into steps: from ``since`` on, ``top``
+    holds the cursor in force and ``recovered_at`` is the next time that a valid one was saved.
+    """
+    saved = cursor_log.select(
+        F.col("saved_at").alias("since"),
+        F.struct("version", extract.parse_cursor(F.col("value")).alias("cursor")).alias("top")
+    ).where("top.cursor is not null")
+    never = cursor_log.sparkSession.range(1).select(
+        F.lit("0001-01-01 00:00:00").cast("timestamp_ntz").alias("since"),
+        F.lit(None).cast(saved.schema["top"].dataType).alias("top"))
+    in_order = Window.orderBy("since")
+    steps = saved.unionByName(never).groupBy("since").agg(F.max("top").alias("top")).select(
+        "since", F.max("top").over(in_order)["cursor"].alias("cursor_before"),
+        F.lead("since").over(in_order).alias("recovered_at"))
+    found = asof.latest_version_at(failures, "failed_at", steps, "since", "since").join(
+        steps, "since", "left")
+    at_failure = asof.rows_upto(found, "failed_at", rows, "create_time")
+    at_cursor = asof.rows_upto(found, "cursor_before", rows, "create_time")
+    waiting = F.col("at_failure") - F.coalesce("at_cursor", F.lit(0))
+    return (found.join(at_failure.withColumnRenamed("upto", "at_failure"), "failed_at")
+            .join(at_cursor.withColumnRenamed("upto", "at_cursor"), "cursor_before", "left")
+            .select("batch_id", "failed_at", "cursor_before",
+                    F.greatest(waiting, F.lit(0)).alias("waiting_rows"), "recovered_at",
+                    times.lag_seconds(F.col("recovered_at"), F.col("failed_at")).alias("delay_s")))
+
+
+def failure_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Operational rows waiting at each extractor failure, and the delay until the next success."""
+    events = monitor.log_events(_decoded(spark, folder), keep=("received_at",))
+    failures = monitor.error_events(events).select(
+        "batch_id", F.col("received_at").alias("failed_at")).distinct()
+    return backlog(materialize(failures, "failures"), read_table(spark, folder, "cursor_log"),
+                   read_table(spark, folder, "video_init"))
+
+
 def error_batches_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly share of log deliveries carrying an extractor error."""
     # One pass: each delivery is decoded once and tested for an error event in place.

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from starload import schemas
 from starload.functions import times
 from starload.operators import star, wash
-from starload.plans import star_load
+from starload.plans import star_jobs, star_load
 from starload.session import work_root
 from starload.sources import csv_text, json_text
 from starload.sources.tables import read_table
@@ -92,6 +92,74 @@ def star_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return integrity_checks(wh, wash.wash(raw).count())
 
 
+def integrity_per_load(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """The stored star against the rows it was loaded from, load by load.
+
+    ``raw`` has the operational columns and ``load_id``. Starts and facts are counted per load and
+    member combination, starts as positive and facts as negative numbers; what does not cancel out is
+    lost or extra.
+    """
+    members = ["load_id", "minute_key", "platform", "site", "video"]
+    starts = wash.wash_with_time(raw, keep=("load_id",)).withColumn(
+        "minute_key", times.minute_key(F.col("event_time"))).select(*members, F.lit(1).alias("n"))
+    facts = star_load.fact_with_members(wh, keep=("load_id",)).select(*members, F.lit(-1).alias("n"))
+    left = F.sum("n")
+    no_key = F.expr("minute_key is null or platform is null or site is null or video is null")
+    compared = (starts.unionByName(facts).groupBy(*members)
+                .agg(F.count_if(F.col("n") > 0).alias("starts"), left.alias("left"),
+                     F.count_if((F.col("n") < 0) & no_key).alias("missing"))
+                .groupBy("load_id").agg(
+                    F.sum("starts").alias("starts"),
+                    F.sum(F.greatest("left", F.lit(0))).alias("lost_starts"),
+                    F.sum(F.greatest(-F.col("left"), F.lit(0))).alias("extra_facts"),
+                    F.sum("missing").alias("missing_keys")))
+    stored = star_load.read_fact(wh).groupBy("load_id").agg(F.count(F.lit(1)).alias("fact_rows"))
+    same = lambda column: F.count(F.lit(1)).over(Window.partitionBy("dimension", column))
+    inserted = (star_load.read_dimensions(wh)
+                .withColumn("repeated", (same("member") > 1) | (same("skey") > 1))
+                .groupBy("load_id").agg(F.count(F.lit(1)).alias("new_members"),
+                                        F.count_if("repeated").alias("repeated_members")))
+    counts = ("starts", "fact_rows", "lost_starts", "extra_facts", "missing_keys", "new_members",
+              "repeated_members")
+    return (raw.select("load_id").distinct().join(compared, "load_id", "left")
+            .join(stored, "load_id", "left").join(inserted, "load_id", "left")
+            .select("load_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]))
+
+
+def star_integrity_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star one insert day at a time and check each load's rows as stored."""
+    root = work_root(spark, "star_integrity_by_load")
+    wh, rows = Warehouse(spark, f"{root}/warehouse"), star_jobs.split_by_day(spark, folder, root)
+    star_jobs.load_days(rows, wh, star_jobs.days_of(rows))
+    checks = integrity_per_load(wh, rows.withColumn("load_id", F.col("load_day").cast("string")))
+    return checks.withColumn("load_id", F.to_date("load_id")).withColumnRenamed("load_id", "load_day")
+
+
+def feed_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every delivered record of both feeds ends up, file by file (nulls for skipped files)."""
+    csv = csv_text.with_records(read_table(spark, folder, "csv_files")).select(
+        "file_name", "loaded", F.explode_outer("records").alias("record"))
+    values = F.col("record.values")
+    csv = csv.select(F.lit("csv").alias("kind"), "file_name", "loaded",
+                     F.col("record").isNotNull().alias("present"),
+                     *[F.get(values, i).alias(c) for i, c in enumerate(csv_text.RAW_COLUMNS)])
+    documents = json_text.with_documents(read_table(spark, folder, "json_files")).select(
+        "file_name", "loaded", F.explode_outer("documents").alias("document"))
+    json = json_text.project_raw(documents).select(
+        F.lit("json").alias("kind"), "file_name", "loaded",
+        F.col("document").isNotNull().alias("present"), *csv_text.RAW_COLUMNS)
+    start = F.coalesce(wash.start_filter(F.col("events"), F.col("videotitle")), F.lit(False))
+    fate = (F.when(~F.col("present"), None).when(json_text.over_limit(), "over_limit")
+            .when(~start, "not_starts")
+            .when(times.parse_event_time(F.col("datetime")).isNull(), "bad_time")
+            .otherwise("fact_rows"))
+    count = lambda found: F.when(F.col("loaded"), F.count_if(found))
+    return (csv.unionByName(json).withColumn("fate", fate).groupBy("kind", "file_name", "loaded")
+            .agg(count(F.col("present")).alias("records"),
+                 *[count(F.col("fate") == name).alias(name)
+                   for name in ("over_limit", "not_starts", "bad_time", "fact_rows")]))
+
+
 def repeated_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose exact text was delivered more than once, with first and last delivery.
 

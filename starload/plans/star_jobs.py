@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,29 +64,39 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
         "dimension", "member", "skey", F.col("load_id").cast("int").alias("load_no"))
 
 
-def star_load_in_batches(spark: SparkSession, folder: str, year: int = 2024, month: int = 3
-                         ) -> DataFrame:
-    """Load the star one insert day at a time; report each member's key and first load day.
+def split_by_day(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The operational rows as a table partitioned by ``load_day``, their date of insertion.
 
-    Every calendar day of the month is one load with load id ``yyyy-MM-dd``; loads run in date
-    order, each numbering its new members after the dimension's current maximum. The
-    operational rows are first split by insert day in one pass (a table partitioned by day), so
-    each load reads only its own day instead of scanning the whole table again.
+    One pass splits them, so that each day's load reads only its own rows.
     """
-    root = work_root(spark, "star_load_in_batches")
-    wh = Warehouse(spark, f"{root}/warehouse")
     by_day = f"{root}/rows_by_day"
     (_operational(spark, folder).withColumn("load_day", F.to_date("create_time"))
      .write.partitionBy("load_day").parquet(by_day))
-    split = spark.read.schema(schemas.T.StructType(
+    return spark.read.schema(schemas.T.StructType(
         list(schemas.VIDEO_INIT.fields)
         + [schemas.T.StructField("load_day", schemas.T.DateType())])).parquet(by_day)
-    day = _dt.date(year, month, 1)
-    while day.month == month:
-        batch = split.where(F.col("load_day") == F.lit(day)).drop("load_day")
+
+
+def days_of(rows: DataFrame) -> list[_dt.date]:
+    """The days with rows, in order."""
+    return [r.load_day for r in rows.select("load_day").distinct().orderBy("load_day").collect()]
+
+
+def load_days(rows: DataFrame, wh: Warehouse, days: list[_dt.date]) -> None:
+    """One star load per day, in order, with load id ``yyyy-MM-dd``."""
+    for day in days:
         end = _dt.datetime.combine(day, _dt.time()) + _dt.timedelta(days=1)
+        batch = rows.where(F.col("load_day") == F.lit(day)).drop("load_day")
         star_load.load_star(batch, wh, day.isoformat(), insert_dt=end)
-        day += _dt.timedelta(days=1)
+
+
+def star_load_in_batches(spark: SparkSession, folder: str, year: int = 2024, month: int = 3
+                         ) -> DataFrame:
+    """Load the star one insert day of a month at a time; each member's key and first load day."""
+    root = work_root(spark, "star_load_in_batches")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    days = [_dt.date(year, month, day + 1) for day in range(calendar.monthrange(year, month)[1])]
+    load_days(split_by_day(spark, folder, root), wh, days)
     return star_load.dimension_members(wh).select(
         "dimension", "member", "skey", F.to_date("load_id").alias("first_load_day"))
 

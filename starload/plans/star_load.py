@@ -133,14 +133,14 @@ def load_star(raw: DataFrame, wh: Warehouse, load_id: str,
     return True
 
 
-def fact_with_members(wh: Warehouse) -> DataFrame:
-    """Fact rows joined back to their dimensions: keys plus natural values.
+def fact_with_members(wh: Warehouse, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows joined back to their dimensions: keys plus natural values (and ``load_id`` if kept).
 
     Each dimension is broadcast when its row count (one small aggregate over all four) is within
     ``star.BROADCAST_MAX_ROWS``, so the fact is not shuffled; a larger dimension is joined by
     shuffle, with adaptive skew handling splitting a hot key.
     """
-    fact = read_fact(wh).drop("load_id")
+    fact = read_fact(wh).select(*schemas.FACT.fieldNames(), *keep)
     sizes = star.member_counts(read_dimensions(wh))
     out = fact
     for dimension in star.DIMENSION_ORDER:

@@ -1,6 +1,7 @@
 """Staged CSV and JSON files: dialect cases, verdicts, round trips, brute-force agreement."""
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,17 @@ def test_export_round_trip_keeps_rows(spark, odd):
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
 
 
+def test_written_csv_tells_null_from_text(spark, scratch):
+    # Made-up values for the test.
+    rows = spark.createDataFrame([("\\N", None, ""), ("a\"b", "x,\ny", " NULL "), (None, None, None),
+                                  ("\"", "\r", "é")], "a string, b string, c string").coalesce(1)
+    feeds.write_csv(rows, f"{scratch}/csv", rows_per_file=3)
+    bodies = spark.read.text(f"{scratch}/csv", wholetext=True)
+    assert bodies.count() == 2 and bodies.where("value not like 'a,b,c\n%'").count() == 0
+    back = bodies.select(F.explode(csv_text.parse_records(F.col("value"))).alias("rec"))
+    assert Counter(tuple(r.rec["values"]) for r in back.collect()) == Counter(map(tuple, rows.collect()))
+
+
 # --- JSON ----------------------------------------------------------------------------------
 
 # Made-up player records for the test; one title holds "}{" to trap naive splitting.

@@ -9,6 +9,7 @@ from starload import schemas
 from starload.operators import asof, monitor
 from starload.plans import logs
 from starload.warehouse import Warehouse
+from tests.compare import spark_bag
 
 
 def delivery(batch_id, messages, kind="DATA_MESSAGE", received=dt.datetime(2024, 3, 1, 12)):
@@ -43,9 +44,9 @@ def test_alerts_at_every_position(spark, scratch):
     note = {"default": monitor.NOTIFICATION_TEXT}
     assert got == {1: (1, 1, note, 400), 2: (1, 0, note, 400), 3: (2, 0, note, 400),
                    7: (1, 0, note, 400)}
-    original = {r.batch_id for r in monitor.alerts(monitor.error_events(events), position=1)
-                .collect()}
-    assert original == {1, 3}
+    second_only = {r.batch_id for r in monitor.alerts(monitor.error_events(events), position=1)
+                   .collect()}
+    assert second_only == {1, 3}
     quarantined = {r.batch_id for r in wh.read(logs.QUARANTINE, schemas.LOG_BATCHES).collect()}
     assert quarantined == {8, 9}
     first = events.where("batch_id = 1 and pos = 1").first()
@@ -78,3 +79,37 @@ def test_report_and_signature_fields(spark):
     from pyspark.sql import functions as F
     sig = monitor.error_events(events).select(monitor.error_signature(F.col("message"))).first()[0]
     assert sig == "[ERROR] <ts> <id> failed after # tries"
+
+
+def test_backlog_matches_brute_force(spark):
+    """Made-up history: saved out of order, with invalid values, and a cursor ahead of a failure."""
+    def at(day, hour, second=0):
+        return dt.datetime(2024, 3, day, hour, 0, second)
+
+    history = [(1, "'2024-03-02 05:00:00'", at(2, 6)), (2, "'None'", at(3, 1)),
+               (4, "'2024-03-05 00:00:00'", at(4, 1)), (3, "'2024-03-03 02:00:00'", at(4, 2))]
+    inserted = [at(1, 3), at(2, 5), at(2, 5), at(2, 7), at(3, 2), at(3, 2), at(3, 9), at(6, 1)]
+    failures = [(i, t) for i, t in enumerate(
+        [at(1, 2), at(1, 4), at(2, 6), at(3, 2), at(3, 2), at(4, 1), at(4, 3), at(7, 0, 30)])]
+    valid = [(v, dt.datetime.fromisoformat(text.strip("'")), saved) for v, text, saved in history
+             if "None" not in text]
+    want = []
+    for batch, failed in failures:
+        before = [(v, cursor) for v, cursor, saved in valid if saved <= failed]
+        cursor = max(before)[1] if before else None
+        later = [saved for _, _, saved in valid if saved > failed]
+        waiting = sum((cursor is None or t > cursor) and t <= failed for t in inserted)
+        recovered = min(later) if later else None
+        want.append((batch, failed, cursor, waiting, recovered,
+                     (recovered - failed).total_seconds() if recovered else None))
+    got = logs.backlog(
+        spark.createDataFrame(failures, "batch_id long, failed_at timestamp_ntz"),
+        spark.createDataFrame(history, "version long, value string, saved_at timestamp_ntz"),
+        spark.createDataFrame([(t,) for t in inserted], "create_time timestamp_ntz"))
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_every_alert_has_a_backlog(spark, sf001):
+    got = logs.failure_backlog(spark, sf001)
+    assert spark_bag(got.select("batch_id")) == spark_bag(
+        logs.log_error_alerts(spark, sf001).select("batch_id"))
