@@ -80,6 +80,22 @@ def unit_rows(windows: list[np.ndarray]) -> np.ndarray:
     return out / np.sqrt(out.sum(axis=1, keepdims=True))
 
 
+def choose(keys: DataFrame, per_language: int) -> DataFrame:
+    """The ids with the smallest hashes of each language, at most ``per_language`` of them.
+
+    Columns ``id`` and ``language``. Hashes spread evenly, so those to choose lie in a share of their
+    range that the language's count gives; only about twice as many as needed are then ranked.
+    """
+    keys = keys.where("id is not null and language is not null").withColumn("hash", F.xxhash64("id"))
+    counts = keys.groupBy("language").agg(F.count(F.lit(1)).alias("documents"))
+    share = F.col("hash") / F.lit(2.0 ** 64) + 0.5
+    order = Window.partitionBy("language").orderBy("hash", "id")
+    return (keys.join(counts, "language")
+            .where(share * F.col("documents") <= 2 * per_language + 20)
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+            .select("id").distinct())
+
+
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           language_col: str = "lang", documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
           landmarks: int = LANDMARKS) -> Model:
@@ -87,11 +103,8 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     They are chosen by a hash of their ids. Of each, one window is learned from.
     """
-    order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    keys = labelled.select(F.col(id_col).alias("id"), F.col(language_col).alias("language"))
-    chosen = (keys.where("id is not null and language is not null")
-              .withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= documents_per_language).select("id").distinct())
+    chosen = choose(labelled.select(F.col(id_col).alias("id"), F.col(language_col).alias("language")),
+                    documents_per_language)
     texts = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                              F.col(language_col).alias("language"))
              .where("text is not null and language is not null").join(F.broadcast(chosen), "id"))

@@ -150,3 +150,12 @@ def test_leaks_in_a_table(spark, items):
 
 def test_tokenizer_folder_is_a_parameter():
     assert jobs.tokenizer_ranks(os.environ["TOKENIZER_DIR"]) == jobs.tokenizer_ranks()
+
+
+def test_training_documents_have_the_smallest_hashes(spark):
+    keys = spark.range(20_000).select("id", F.when(F.col("id") % 3 == 0, "a").when(
+        F.col("id") < 30, "b").when(F.col("id") % 7 > 0, "c").alias("language"))
+    ranked = sorted((r.language, r.hash, r.id) for r in keys.withColumn(
+        "hash", F.xxhash64("id")).where("language is not null").collect())
+    want = {row[2] for name in "abc" for row in [r for r in ranked if r[0] == name][:50]}
+    assert {r.id for r in language.choose(keys, 50).collect()} == want
