@@ -90,7 +90,8 @@ def choose(keys: DataFrame, per_language: int) -> DataFrame:
     counts = keys.groupBy("language").agg(F.count(F.lit(1)).alias("documents"))
     share = F.col("hash") / F.lit(2.0 ** 64) + 0.5
     order = Window.partitionBy("language").orderBy("hash", "id")
-    return (keys.join(counts, "language")
+    # One row for each language, as the model has them too; without the hint all ids are shuffled.
+    return (keys.join(F.broadcast(counts), "language")
             .where(share * F.col("documents") <= 2 * per_language + 20)
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
             .select("id").distinct())
