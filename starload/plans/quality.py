@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from starload import schemas
 from starload.functions import times
-from starload.operators import star, wash
+from starload.operators import wash
 from starload.plans import star_jobs, star_load
 from starload.session import work_root
 from starload.sources import csv_text, json_text
@@ -72,14 +72,13 @@ def integrity_checks(wh: Warehouse, washed_rows: int) -> DataFrame:
     keys_two_members = (dims.groupBy("dimension", "skey").agg(F.count_distinct("member")
                                                               .alias("n"))
                         .where("n > 1").count())
-    missing = 0
-    for d in star.DIMENSION_ORDER:
-        keys = dims.where(F.col("dimension") == d).select(F.col("skey").alias(f"{d}_skey"))
-        missing += fact.join(keys, on=f"{d}_skey", how="left_anti").count()
+    natural = ("minute_key", "platform", "site", "video")
+    missing = star_load.fact_with_members(wh).agg(
+        *[F.count_if(F.col(name).isNull()).alias(name) for name in natural]).first()
     rows = [("fact_rows_minus_washed_starts", fact.count() - washed_rows),
             ("members_with_two_keys", members_two_keys),
             ("keys_with_two_members", keys_two_members),
-            ("fact_keys_missing_from_dimension", missing)]
+            ("fact_keys_missing_from_dimension", sum(missing))]
     return spark.createDataFrame(rows, "check string, value long").withColumn(
         "ok", F.col("value") == 0)
 
