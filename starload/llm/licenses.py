@@ -1,9 +1,11 @@
-"""License statements in a corpus: fixed phrases, and lines that contain a template's words.
-
-A line matches a template if it has at least ``CONTAINMENT`` of the template's distinct words. The
-join is exact. Words are ordered by how many documents have them, rarest first. If a line matches,
-then one of the template's first words must be among the line's first words, in that order; how many
-follows from the words that may be missing (prefix filter). Lines with too few of the words drop out
+"""License statements in a corpus: fixed phrases, and text blocks that contain a template's words.
+
+A block matches a template if it has at least ``CONTAINMENT`` of the template's distinct words. Blocks
+are the lines, and, as statements are often wrapped, all runs of words across line breaks that are at
+most ``SPREAD`` times as long as the template: comment marks and the like may stand in between. The
+join is exact. Words are ordered by how many documents have them, rarest first. If a block matches,
+then one of the template's first words must be among the block's first words, in that order; how many
+follows from the words that may be missing (prefix filter). Blocks with too few of the words drop out
 (length filter), as do those where too few can follow after the first common word (positional filter).
 The candidates that are left are verified by counting common words. Words that no template has can't
 add to a match, so only the templates' words are counted and ordered.
@@ -44,6 +46,7 @@ TEMPLATES = {
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
 CONTAINMENT = 0.9
+SPREAD = 2
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -54,8 +57,8 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def template_words(template: str) -> frozenset[str]:
-    return frozenset(word for word in re.split(_BETWEEN_WORDS, template.lower()) if word)
+def template_words(template: str) -> list[str]:
+    return [word for word in re.split(_BETWEEN_WORDS, template.lower()) if word]
 
 
 def phrase_places(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame:
@@ -80,12 +83,13 @@ def _literal(words_: list[str]) -> Column:
 
 def template_matches(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
                      containment: float = CONTAINMENT) -> DataFrame:
-    """Lines that match a template: ``row``, ``label`` and ``score``, the share of its words found.
+    """Blocks that match a template: ``row``, ``label`` and ``score``, the share of its words found.
 
     ``docs`` has ``row`` and ``text``.
     """
     sets = [(label, template_words(text)) for label, texts in templates.items() for text in texts]
     vocabulary = sorted(frozenset().union(*(found for _, found in sets)))
+    longest = SPREAD * max(len(found) for _, found in sets)
     known = F.array_intersect(_literal(vocabulary), words(F.col("text")))
     counted = (docs.select(F.explode(known).alias("word"))
                .groupBy("word").count().collect())  # at most a row for each word of the templates
@@ -94,33 +98,48 @@ def template_matches(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATE
 
     prefixes, first_words = [], set()
     for number, (label, found) in enumerate(sets):
-        ordered = [word for word in order if word in found]
+        ordered, width = [word for word in order if word in found], SPREAD * len(found)
         needed = math.ceil(containment * len(ordered) - 1e-9)
         for place, word in enumerate(ordered[:len(ordered) - needed + 1]):
             first_words.add(word)
-            prefixes.append((word, number, label, place, needed, ordered))
+            prefixes.append((word, number, label, place, needed, width, ordered))
     prefix = docs.sparkSession.createDataFrame(
         prefixes, "word string, template int, label string, place int, needed int, "
-                  "template_words array<string>")
+                  "width int, template_words array<string>")
 
-    # array_intersect keeps the order of its first argument: the line's words, rarest first.
+    # array_intersect keeps the order of its first argument: the block's words, rarest first.
     has_first = lambda text: F.arrays_overlap(words(F.col(text)), _literal(sorted(first_words)))
-    lines = (docs.where(has_first("text"))
-             .select("row", F.explode(F.split("text", "\n")).alias("line")).where(has_first("line"))
-             .select("row", words(F.col("line")).alias("words")))
-    found = (lines
-             .select("row", F.array_intersect(_literal(order), "words").alias("found")))
+    texts = docs.where(has_first("text"))
+    lines = (texts.select("row", F.explode(F.split("text", "\n")).alias("line"))
+             .where(has_first("line"))
+             .select("row", words(F.col("line")).alias("words"),
+                     F.lit(None).cast("array<string>").alias("run")))
+    # Each run of up to ``longest`` words lies whole in one of these, which overlap by half.
+    runs = (texts.where(F.contains("text", F.lit("\n")))
+            .select("row", words(F.col("text")).alias("words"))
+            .select("row", F.explode(F.transform(
+                F.sequence(F.lit(0), F.floor(F.size("words") / longest).cast("int")),
+                lambda n: F.slice("words", n * longest + 1, 2 * longest))).alias("words"))
+            .where(F.arrays_overlap("words", _literal(sorted(first_words))))
+            .select("row", "words", F.col("words").alias("run")))
+    found = lines.unionByName(runs).select(
+        "row", "run", F.array_intersect(_literal(order), "words").alias("found"))
     follow = lambda size, place: F.size(size) - F.col(place)
-    candidates = (found.select("row", "found", F.posexplode("found").alias("at", "word"))
+    candidates = (found.select("row", "run", "found", F.posexplode("found").alias("at", "word"))
                   .join(F.broadcast(prefix), "word")
                   .where((F.size("found") >= F.col("needed"))
                          & (F.col("at") <= F.size("found") - F.col("needed"))
                          & (F.col("place") + F.least(follow("found", "at"),
                                                      follow("template_words", "place"))
                             >= F.col("needed"))))
-    common = F.size(F.array_intersect("found", "template_words"))
-    return (candidates.where(common >= F.col("needed"))
-            .select("row", "label", (common / F.size("template_words")).alias("score")))
+    common = lambda block: F.size(F.array_intersect(block, "template_words"))
+    closest = F.array_max(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("run") - F.col("width"), F.lit(0)) + 1),
+        lambda start: common(F.slice("run", start, F.col("width")))))
+    return (candidates.where(common("found") >= F.col("needed"))
+            .withColumn("common", F.when(F.col("run").isNull(), common("found")).otherwise(closest))
+            .where(F.col("common") >= F.col("needed"))
+            .select("row", "label", (F.col("common") / F.size("template_words")).alias("score")))
 
 
 def license_labels(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -3,6 +3,7 @@
 import gzip
 import os
 import random
+import textwrap
 from collections import Counter
 
 import pytest
@@ -38,12 +39,30 @@ def test_template_join_equals_brute_force(spark):
     docs = frame(spark, texts).select(F.struct("doc_id").alias("row"), "text")
     got = {(row.row.doc_id, row.label) for row in
            licenses.template_matches(docs, templates, 0.6).collect()}
-    want = {(number, label) for number, text in enumerate(texts) for line in text.split("\n")
-            for label, (template,) in templates.items()
-            if len(set(line.split()) & set(template.split())) >= 0.6 * len(set(template.split()))}
+    def blocks(text, template):
+        width, all_words = licenses.SPREAD * len(template.split()), text.split()
+        return [line.split() for line in text.split("\n")] + [
+            all_words[start:start + width] for start in range(len(all_words))]
+
+    want = {(number, label) for number, text in enumerate(texts)
+            for label, (template,) in templates.items() for block in blocks(text, template)
+            if len(set(block) & set(template.split())) >= 0.6 * len(set(template.split()))}
     assert got == want
 
 
+def test_wrapped_license_statements(spark):
+    wrap = lambda label, width, mark: "\n".join(
+        mark + line for line in textwrap.wrap(licenses.TEMPLATES[label][-1], width))
+    before = "some words of another text\n" * 30
+    scattered = "\n".join(f"{word} and then {'more ' * 9}" for word in
+                          licenses.TEMPLATES["isc"][0].split())
+    docs = frame(spark, [before + wrap("mit", 50, "# ") + "\n" + before, wrap("bsd", 30, " * "),
+                         before + wrap("isc", 40, "REM "), wrap("apache-2.0", 30, "// "), scattered])
+    rows = {row.doc_id: row for row in licenses.license_labels(docs).collect()}
+    assert [rows[number].labels for number in range(5)] == ["mit", "bsd", "isc", "apache,apache-2.0", ""]
+    assert [rows[number].score for number in range(5)] == [1.0, 1.0, 1.0, 1.0, 0.0]
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = jobs.read_table(spark, sf001, "documents")
     found = jobs.identify_languages(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id")
