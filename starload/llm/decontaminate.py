@@ -7,13 +7,18 @@ random bit for the step and character), which turns few edits into few differing
 a candidate if it agrees with the item at all sampled places of at least one of many samples. The
 candidates are then verified by their exact edit distance.
 
-Case is ignored. Null and empty documents hold nothing, and null items and those under
-``MIN_ITEM_CHARS`` characters are not searched for: so short a text is found anywhere. Repeated
-documents each have their own results; repeated items are searched for once.
+Items under ``MIN_EDITED_CHARS`` characters would be found in much unrelated text. They are matched
+without edits, and only where they stand between word boundaries or, if they have no letter or digit,
+fill a line.
+
+Case is ignored. Null and empty documents hold nothing, and null and blank items are not searched for.
+Repeated documents each have their own results; repeated items are searched for once.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -27,16 +32,34 @@ from starload.llm.rows import arrow_type, row_key, slices
 ship_by_value(__name__)
 
 MAX_EDIT_RATE = 0.08
-MIN_ITEM_CHARS = 24
+MIN_EDITED_CHARS = 24
 #: Independent embeddings, samples of each, and places in a sample: measured recall is over 0.95.
 EMBEDDINGS, SAMPLES, PLACES = 4, 16, 4
 #: Items are shipped to the tasks in blocks of at most so many characters.
 BLOCK_CHARS = 4_000_000
 WINDOWS_AT_ONCE = 4_096
 
+# Thai to Lao, Myanmar, Khmer, Hiragana and Han: written without spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u309f"
+                       "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def edits_allowed(item: str, rate: float) -> int:
-    return int(len(item) * rate)
+    return int(len(item) * rate) if len(item) >= MIN_EDITED_CHARS else 0
+
+
+def _in_word(char: str) -> bool:
+    """Whether a character forms a word with its neighbours, so that no boundary is between them."""
+    return unicodedata.category(char)[0] in "LMN" and not _UNSPACED.match(char)
+
+
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether a part of ``text`` is between word boundaries or, without any word, fills a line."""
+    before, after = text[start - 1:start] or "\n", text[end:end + 1] or "\n"
+    if not any(map(str.isalnum, text[start:end])):
+        return before in "\r\n" and after in "\r\n"
+    return not (_in_word(before) and _in_word(text[start])
+                or _in_word(text[end - 1]) and _in_word(after))
 
 
 def best_match(pattern: str, text: str) -> tuple[int, int]:
@@ -127,9 +150,11 @@ class Searcher:
         found = set()
         for end, owners in self.pieces.iter(text):
             for number, offset in owners:
-                size = len(self.items[number][1]) // (
-                    edits_allowed(self.items[number][1], self.rate) + 1)
-                found.add((number, max(0, end + 1 - size - offset)))
+                item = self.items[number][1]
+                size = len(item) // (edits_allowed(item, self.rate) + 1)
+                start = max(0, end + 1 - size - offset)
+                if len(item) >= MIN_EDITED_CHARS or stands_alone(text, start, end + 1):
+                    found.add((number, start))
         return found
 
     def similar(self, texts: list[str], windows: list[tuple[int, int, int]]) -> np.ndarray:
@@ -173,9 +198,11 @@ class Searcher:
 def item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple]]:
     """Lower-cased items in blocks of bounded size, read one after another."""
     items = (benchmark.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"))
-             .where(F.length("text") >= MIN_ITEM_CHARS).distinct().orderBy("id", "text"))
+             .where(F.length("text") > 0).distinct().orderBy("id", "text"))
     block, size = [], 0
     for row in items.toLocalIterator():
+        if row.text.isspace():
+            continue
         block.append((row.id, row.text.lower()))
         size += len(row.text)
         if size >= BLOCK_CHARS:

@@ -167,6 +167,16 @@ def test_leaks_in_a_table(spark, items):
     assert decontaminate.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_they_are(spark):
+    docs = frame(spark, ["Q: Who wrote Emma?\nA", "who wrote emmas", "who wrotes emma", "12 + 30",
+                         "他问:水的沸点是多少?", "a ??? b", "a\n???\nb", "2 + 3", "xwho wrote emma"])
+    benchmark = spark.createDataFrame([(1, "who wrote Emma"), (2, "水的沸点是多少"), (3, "2 + 3"), (4, "???"),
+                                       (5, ""), (6, " \n")], "item_id long, text string")
+    found = decontaminate.leaks(docs, benchmark).collect()
+    assert {(row.row.id, row.item_id, row.start, row.end, row.edits) for row in found} == {
+        (0, 1, 3, 17, 0), (4, 2, 3, 10, 0), (6, 4, 2, 5, 0), (7, 3, 0, 5, 0)}
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert jobs.tokenizer_ranks(os.environ["TOKENIZER_DIR"]) == jobs.tokenizer_ranks()
 
