@@ -3,7 +3,8 @@
 Pages are written as uncompressed WARC 1.1 files. A payload that was written before is not repeated:
 its record is a revisit that names the response. The reader takes plain files and files of gzip
 members. After a record or member that fails its checks, it searches for the next gzip member or
-version line that holds a valid record, goes on there, and reports the bytes between as a gap.
+version line that holds a valid record, goes on there, and reports the bytes between as a gap. The
+content of a member is searched in the same way, so that one bad record costs no other.
 
 A null payload counts as empty. Pages without an id get records of their own and are never revisited.
 Repeated rows are written each; the first of equal payloads is the one with the smallest id.
@@ -14,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -88,7 +89,7 @@ class Found(NamedTuple):
     payload: bytes | None = None
 
 
-def parse_record(data: bytes, start: int) -> Found:
+def parse_record(data: bytes, start: int, need_digest: bool = False) -> Found:
     """The record at ``start``; raises ``ValueError`` if it isn't whole and sound."""
     version = _VERSION.match(data, start)
     if not version:
@@ -113,39 +114,60 @@ def parse_record(data: bytes, start: int) -> Found:
     if (headers.get("warc-type") != "revisit" and kind == "sha256"
             and hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError("payload does not match its digest")
+    if need_digest and kind != "sha256":
+        raise ValueError("no digest to check the payload in a damaged member")
     return Found(start, end + 4, None, headers, payload)
 
 
-def parse_member(data: bytes, start: int) -> list[Found]:
-    """Records of the gzip member at ``start``; raises ``ValueError`` if any of it is damaged."""
-    unzip, parts, end = zlib.decompressobj(wbits=31), [], start
+def unpack(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """Content of the gzip member at ``start``, its end, and what is wrong with it, if anything.
+
+    A damaged member gives the content before the damage, and the end of the bytes that were read.
+    """
+    unzip, parts, end, step = zlib.decompressobj(wbits=31), [], start, 65_536
     while not unzip.eof:
         if end >= len(data):
-            raise ValueError("gzip member is cut off")
+            return b"".join(parts), end, "gzip member is cut off"
+        before = unzip.copy()
         try:
-            parts.append(unzip.decompress(data[end:end + 65_536]))
+            parts.append(unzip.decompress(data[end:end + step]))
         except zlib.error as error:
-            raise ValueError(f"gzip member: {error}") from None
-        end = min(end + 65_536, len(data))
-    end -= len(unzip.unused_data)
-    plain, at, records = b"".join(parts), 0, []
-    while at < len(plain):
-        record = parse_record(plain, at)
-        at = record.end
-        records.append(record._replace(start=start, end=end))
-    return records or [Found(start, end, "empty gzip member")]
+            if step == 1:
+                return b"".join(parts), end, f"gzip member: {error}"
+            unzip, step = before, 1  # again byte by byte, up to the damage
+            continue
+        end = min(end + step, len(data))
+    return b"".join(parts), end - len(unzip.unused_data), None
 
 
-def salvage(data: bytes) -> Iterator[Found]:
-    """All sound records of a file in order, and the gaps between them with the first problem."""
+def parse_member(data: bytes, start: int) -> list[Found]:
+    """Records of the gzip member at ``start``, and gaps for what is damaged in its content.
+
+    All take the bytes of the member. Raises ``ValueError`` if a damaged member has no sound record.
+    If only its checksum is wrong, any byte may be, so records need a digest to count as sound.
+    """
+    plain, end, problem = unpack(data, start)
+    unsure = problem is not None and "incorrect" in problem
+    found = list(_search(plain, lambda at: [parse_record(plain, at, unsure)], _VERSION))
+    if problem:
+        if all(part.problem for part in found):
+            raise ValueError(problem)
+        if not found[-1].problem:
+            found.append(Found(len(plain), len(plain), problem))
+    return [part._replace(start=start, end=end) for part in found] or [
+        Found(start, end, "empty gzip member")]
+
+
+def _search(data: bytes, parse: Callable[[int], list[Found]],
+            candidate: re.Pattern[bytes]) -> Iterator[Found]:
+    """What ``parse`` finds from place to place, and the gaps between with the first problem."""
     at, problem, gap = 0, None, 0
     while at < len(data):
         try:
-            found = parse_member(data, at) if data.startswith(_MEMBER, at) else [
-                parse_record(data, at)]
+            found = parse(at)
         except ValueError as error:
             problem = problem or str(error)
-            following = _CANDIDATE.search(data, at + 1)
+            following = candidate.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if problem:
@@ -157,6 +179,12 @@ def salvage(data: bytes) -> Iterator[Found]:
         yield Found(gap, len(data), problem)
 
 
+def salvage(data: bytes) -> Iterator[Found]:
+    """All sound records of a file in order, and the gaps between them with the first problem."""
+    return _search(data, lambda at: parse_member(data, at) if data.startswith(_MEMBER, at) else [
+        parse_record(data, at)], _CANDIDATE)
+
+
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["path", "start", "end", "problem", "record_type", "record_id", "target_uri",
              "refers_to", "payload_digest", "payload_bytes", "payload"]

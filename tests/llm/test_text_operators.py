@@ -1,6 +1,7 @@
 """Licenses, languages, BPE, token totals, web archives and benchmark passages."""
 
 import gzip
+import hashlib
 import os
 import random
 import textwrap
@@ -137,6 +138,27 @@ def test_salvage_skips_damage():
     assert list(warc.salvage(b"")) == []
 
 
+def test_salvage_inside_gzip_members():
+    # Records and damage are made up for the test.
+    def record(text, digest=True):
+        sha = f"WARC-Payload-Digest: sha256:{hashlib.sha256(text.encode()).hexdigest()}\r\n"
+        return (f"WARC/1.0\r\nWARC-Type: resource\r\n{sha * digest}Content-Length: {len(text)}"
+                f"\r\n\r\n{text}\r\n\r\n").encode()
+
+    payloads = lambda data: [part.payload for part in warc.salvage(data)]
+    bad = record("two").replace(b"two", b"too")
+    whole = gzip.compress(record("one") + bad + record("three"))
+    assert payloads(whole + gzip.compress(record("four"))) == [b"one", None, b"three", b"four"]
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("abcdefgh", k=3_000)) for _ in range(100)]
+    many = gzip.compress(b"".join(map(record, texts)))
+    cut = payloads(many[:len(many) // 2])
+    assert 45 <= len(cut) - 1 <= 52 and cut == [*(t.encode() for t in texts[:len(cut) - 1]), None]
+    wrong_sum = lambda data: data[:-8] + bytes([data[-8] ^ 1]) + data[-7:]
+    found = payloads(wrong_sum(gzip.compress(record("one") + record("two", digest=False))))
+    assert found[0] == b"one" and set(found[1:]) == {None}
+
+
 @pytest.fixture(scope="module")
 def items():
     draw = random.Random(4)
