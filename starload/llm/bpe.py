@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding of whole documents.
 
 Pre-tokens never run from a non-space character into white space, so every pre-tokenisation, from
-wherever it starts, has a boundary there. Long documents are cut into chunks that overlap their
-successor up to the first such place, where the two pre-tokenisations agree again; the pieces are
-encoded in parallel and their ids joined. Shorter documents are one piece each.
+wherever it starts, has a boundary there. Long documents are cut at such places; the pieces are
+encoded in parallel and their ids joined. As the cuts are safe, pieces need not overlap or be stitched.
+A long text without white space stays in one piece, as do shorter documents.
 
 Null and empty texts have no ids. Repeated rows are encoded each on their own. Other columns of the
 input are not carried along.
