@@ -1,7 +1,7 @@
 """Corpus jobs: each takes a session and the folder of the input tables, and returns its result.
 
 They run the operators of this package over the whole tables ``documents``, ``pages`` and
-``benchmark`` with production settings. The tokenizer's rank file is looked for in the folder that
+``benchmark`` with production settings. Tokenizer files are looked for in the folder that
 ``TOKENIZER_DIR`` names.
 """
 
@@ -11,14 +11,18 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starload.llm import (bpe, decontaminate, exact, language, licenses, lines, simhash, suffixes,
-                          warc)
-from starload.session import work_root
+from starload.llm import (alignment, bpe, decontaminate, divergence, exact, language, licenses, lines,
+                          mixture, simhash, suffixes, warc)
+from starload.operators.star import assign_keys
+from starload.session import materialize, work_root
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 HELD_OUT_PART, PARTS = 1, 3
 SHINGLE_WORDS = 3
 MIN_LINE_DOCUMENTS = 10
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+# Weights of the sources in a mix, in the order of their names and then again from the first one.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,3 +108,43 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate.leaks(read_table(spark, folder, "documents"),
                                 read_table(spark, folder, "benchmark"))
     return found.select(F.col("row.id").alias("doc_id"), "item_id", "start", "end", "edits")
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which words."""
+    return divergence.audit(read_table(spark, folder, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of tokens that two tokenizers share in every document, and how usual their links are."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, BYTE_LEVEL_FILE), encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(os.path.join(tokenizers, PIECE_FILE), "rb") as file:
+        pieces = file.read()
+    aligned = alignment.align(read_table(spark, folder, "documents"), byte_level, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = materialize(aligned.select(
+        "doc_id", "n_a", "n_b", F.size("link_a").cast("long").alias("n_links"),
+        digest.alias("groups_sha256"), "link_a", "link_b"), "aligned")
+    return alignment.rate_links(aligned).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+        "groups_sha256")
+
+
+def source_weights(docs: DataFrame) -> DataFrame:
+    """Weights of all sources; the null source comes last."""
+    sources = materialize(docs.select("source").distinct(), "sources")
+    named = assign_keys(sources.where("source is not null").withColumnRenamed("source", "member"), 0)
+    last = sources.where("source is null").select("source", F.lit(named.count()).alias("skey"))
+    weights = F.array(*map(F.lit, SOURCE_WEIGHTS))
+    return named.withColumnRenamed("member", "source").unionByName(last).select(
+        "source", F.get(weights, (F.col("skey") % len(SOURCE_WEIGHTS)).cast("int")).alias("weight"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix that is as large as the corpus."""
+    docs = read_table(spark, folder, "documents")
+    return mixture.mix(docs, source_weights(docs)).select(
+        F.col("row.id").alias("doc_id"), "size", "source_size", "target",
+        (F.col("copies") * F.col("size") + F.col("part")).alias("taken"))
