@@ -19,15 +19,16 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starload.session import materialize, work_root
 
-# Words are runs of letters of A to Z and of all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms are what stands between runs of these: letters of A to Z and all characters beyond ASCII.
+NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
 MAX_INT = 2**31 - 1
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, LOWER.upper(), LOWER), F.lit(TERM), F.lit(0))
+    # Extracting all matches would copy the text for each of them.
+    return F.array_remove(F.split(F.translate(text, LOWER.upper(), LOWER), NO_TERM), "")
 
 
 def term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
