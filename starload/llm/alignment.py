@@ -38,10 +38,10 @@ _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 # hold other white space.
 _NO_CUT = np.isin(np.arange(256), [*range(33), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 # Pieces that are encoded as one string, and that a task remembers.
 RUN = 4096
-MAX_KNOWN_PIECES = 500_000
+MAX_KNOWN_PIECES = 200_000
 
 
 class ByteLevelSide:
@@ -185,7 +185,7 @@ class Aligner:
         # place and number of its links among all links.
         self.counts, self.groups = np.empty((2, 0), np.int64), pa.array([], pa.string())
         self.first_link, self.n_links = np.empty((2, 0), np.int64)
-        self.links = np.empty((2, 0), np.int32)
+        self.links = np.empty(0, np.int64)
 
     def _group_texts(self, a: pd.DataFrame, b: pd.DataFrame, links: tuple[np.ndarray, np.ndarray],
                      pieces: int) -> pa.Array:
@@ -221,13 +221,13 @@ class Aligner:
         self.groups = pa.concat_arrays([self.groups, self._group_texts(a, b, links, len(pieces))])
         self.counts = np.append(self.counts, np.where(wrong, -1, [counts for _, counts in coded]), axis=1)
         self.first_link = np.append(self.first_link,
-                                    self.links.shape[1] + np.cumsum(n_links) - n_links)
+                                    len(self.links) + np.cumsum(n_links) - n_links)
         self.n_links = np.append(self.n_links, n_links)
-        self.links = np.append(self.links, np.array(
-            [side["id"].to_numpy()[last] for side, last in zip((a, b), links)], np.int32), axis=1)
+        self.links = np.append(self.links, a["id"].to_numpy()[links[0]] * len(self.sides[1].bytes)
+                               + b["id"].to_numpy()[links[1]])
 
     def align(self, texts: pa.StringArray) -> list[pa.Array]:
-        """``n_a, n_b, groups, link_a, link_b`` of texts that start with a space or are empty."""
+        """``n_a, n_b, groups, links`` of texts that start with a space or are empty."""
         if len(self.known) > MAX_KNOWN_PIECES:
             self._clear()
         found, counts = _cut(texts)
@@ -246,11 +246,10 @@ class Aligner:
         total = lambda values: np.bincount(documents, values, len(texts)).astype(np.int64)
         groups = _joined(self.groups.take(pa.array(pieces)), np.bincount(documents, minlength=len(texts)))
         n_links = self.n_links[pieces]
-        links = self.links[:, _places(self.first_link[pieces], n_links)]
+        links = self.links[_places(self.first_link[pieces], n_links)]
         ends = pa.array(np.append(0, np.cumsum(total(n_links))), pa.int32())
         return [*(pa.array(total(side[pieces])) for side in self.counts),
-                pc.utf8_rtrim(groups, characters=";"),
-                *(pa.ListArray.from_arrays(ends, pa.array(side)) for side in links)]
+                pc.utf8_rtrim(groups, characters=";"), pa.ListArray.from_arrays(ends, pa.array(links))]
 
 
 def _align_rows(batches: Iterator[pa.RecordBatch], byte_level: str, pieces: bytes
@@ -258,7 +257,7 @@ def _align_rows(batches: Iterator[pa.RecordBatch], byte_level: str, pieces: byte
     aligner = Aligner(ByteLevelSide(byte_level), PieceSide(pieces))
     for batch in slices(batches, "text", BATCH_BYTES):
         yield pa.RecordBatch.from_arrays([batch.columns[0], *aligner.align(batch.column("text"))],
-                                         names=["id", "n_a", "n_b", "groups", "link_a", "link_b"])
+                                         names=["id", "n_a", "n_b", "groups", "links"])
 
 
 def align(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str = "doc_id",
@@ -266,36 +265,39 @@ def align(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str = "doc_id
     """Align a byte-level tokenizer (a) with a sentence-piece one (b) in every document.
 
     ``byte_level`` and ``pieces`` are the contents of their files. Columns: ``id_col``; ``n_a, n_b``,
-    the numbers of tokens; ``groups``, their ids as text, such as ``a1,a2|b1;a3|b2,b3``; and ``link_a,
-    link_b``, arrays with the ids of the two tokens that end each group.
+    the numbers of tokens; ``groups``, their ids as text, such as ``a1,a2|b1;a3|b2,b3``; and ``links``, for
+    the two tokens that end each group the id of a times the size of b's vocabulary plus the id of b.
     """
     spaced = F.when(F.col(text_col) != "", F.concat(F.lit(" "), text_col)).otherwise("")
     docs = docs.select(F.col(id_col).alias("id"), spaced.alias("text"))
-    ids = T.ArrayType(T.IntegerType())
     schema = T.StructType([
         docs.schema["id"], T.StructField("n_a", T.LongType()), T.StructField("n_b", T.LongType()),
-        T.StructField("groups", T.StringType()), T.StructField("link_a", ids),
-        T.StructField("link_b", ids)])
+        T.StructField("groups", T.StringType()),
+        T.StructField("links", T.ArrayType(T.LongType()))])
     return docs.mapInArrow(lambda batches: _align_rows(batches, byte_level, pieces),
                            schema).withColumnRenamed("id", id_col)
 
 
-def rate_links(aligned: DataFrame) -> DataFrame:
-    """Replace ``link_a, link_b`` by ``n_best`` and ``count_sum``.
+def rate_links(aligned: DataFrame, b_size: int) -> DataFrame:
+    """Replace ``links`` by ``n_best`` and ``count_sum``. ``b_size`` is the size of b's vocabulary.
 
     The count of a link is how often all documents together link its two ids. ``count_sum`` sums it over a
     document's links, and ``n_best`` is how many links have the highest count of their b. Give this a
     stored table, as it is read twice.
     """
-    links = F.arrays_zip(F.col("link_a").alias("a"), F.col("link_b").alias("b"))
-    counts = aligned.select(F.inline(links)).groupBy("a", "b").agg(F.count("*").alias("count"))
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(
+        F.count("*").alias("count")).withColumn("b", F.col("link") % b_size)
     best = counts.groupBy("b").agg(F.max("count").alias("best"))
     rated = counts.join(F.broadcast(best), "b").select(
-        "a", "b", "count", (F.col("count") == F.col("best")).cast("long").alias("is_best"))
+        "link", "count", (F.col("count") == F.col("best")).cast("long").alias("is_best"))
     # Of two tokens that end together, the shorter one's bytes end the longer one's. So there are at most
     # about as many pairs as bytes in both vocabularies, however large the corpus.
     rows = aligned.withColumn("row", F.monotonically_increasing_id())
-    kept = [name for name in rows.columns if name not in ("link_a", "link_b")]
-    found = (rows.select("row", F.inline(links)).join(F.broadcast(rated), ["a", "b"]).groupBy("row")
-             .agg(F.sum("is_best").alias("n_best"), F.sum("count").alias("count_sum")))
-    return rows.select(*kept).join(found, "row", "left").drop("row").na.fill(0, ["n_best", "count_sum"])
+    found = (rows.select("row", F.explode("links").alias("link")).join(F.broadcast(rated), "link")
+             .groupBy("row").agg(F.sum("is_best").alias("n_best"), F.sum("count").alias("count_sum")))
+    return rows.drop("links").join(found, "row", "left").drop("row").na.fill(0, ["n_best", "count_sum"])
+
+
+def vocabulary_size(pieces: bytes) -> int:
+    """Number of ids of a sentence-piece tokenizer."""
+    return sentencepiece.SentencePieceProcessor(model_proto=pieces).vocab_size()

@@ -124,10 +124,12 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
         pieces = file.read()
     aligned = alignment.align(read_table(spark, folder, "documents"), byte_level, pieces)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    # Numbers of links fit an int with these vocabularies, which halves the stored table.
+    links = F.col("links").cast("array<int>").alias("links")
     aligned = materialize(aligned.select(
-        "doc_id", "n_a", "n_b", F.size("link_a").cast("long").alias("n_links"),
-        digest.alias("groups_sha256"), "link_a", "link_b"), "aligned")
-    return alignment.rate_links(aligned).select(
+        "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_links"),
+        digest.alias("groups_sha256"), links), "aligned")
+    return alignment.rate_links(aligned, alignment.vocabulary_size(pieces)).select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
         "groups_sha256")
 

@@ -121,7 +121,8 @@ def test_alignment_equals_a_walk_over_the_tokens(spark, odd, tokenizers):
     rows = [row[:2] for row in made_up(3000)] + [(n, " " * n) for n in range(4)]
     rows += [(row.doc_id, row.text) for row in jobs.read_table(spark, odd, "documents").collect()]
     docs = spark.createDataFrame([(*row, "kept") for row in rows], "doc_id long, text string, id string")
-    found = [(r.doc_id, r.n_a, r.n_b, r.groups, tuple(zip(r.link_a, r.link_b)))
+    size = alignment.vocabulary_size(tokenizers[1])
+    found = [(r.doc_id, r.n_a, r.n_b, r.groups, tuple(divmod(link, size) for link in r.links))
              for r in alignment.align(docs, *tokenizers).collect()]
     by_hand = groups_by_hand([text for _, text in rows], tokenizers)
     assert Counter(found) == Counter((row[0], *hand[:3], tuple(hand[3])) for row, hand in zip(rows, by_hand))
