@@ -94,9 +94,10 @@ def classify_site(title: Column, fallback: str = UNKNOWN) -> Column:
     return site_of_section(normalize_token(nth_segment(title, 2)), fallback)
 
 
-def site_of_section(section: Column, fallback: str = UNKNOWN) -> Column:
+def site_of_section(section: Column, fallback: str = UNKNOWN, anchored: bool = True) -> Column:
     """Site of an already normalised second segment."""
-    return F.when(section.startswith(LIVE), F.lit(LIVE)).otherwise(F.lit(fallback))
+    is_live = section.startswith(LIVE) if anchored else section.contains(LIVE)
+    return F.when(is_live, F.lit(LIVE)).otherwise(F.lit(fallback))
 
 
 def video_name(title: Column) -> Column:

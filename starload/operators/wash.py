@@ -40,7 +40,7 @@ def derive(df: DataFrame, *, site_fallback: str = text.UNKNOWN, anchored: bool =
         *[F.col(c) for c in keep],
         times.parse_event_time(F.col("datetime")).alias("event_time"),
         text.platform_of_head(F.col("_head"), anchored).alias("platform"),
-        text.site_of_section(F.col("_section"), site_fallback).alias("site"),
+        text.site_of_section(F.col("_section"), site_fallback, anchored).alias("site"),
         "video",
     )
 
@@ -90,6 +90,7 @@ def classify_starts(raw: DataFrame, **options) -> DataFrame:
     derived = derive(starts(raw, **{k: v for k, v in options.items()
                                     if k in ("exact", "require_sep")}),
                      site_fallback=options.get("site_fallback", text.UNKNOWN),
+                     anchored=options.get("anchored", True),
                      keep=("datetime", "videotitle", "events"))
     bad = F.col("event_time").isNull()
     reason = F.when(bad & F.col("datetime").isNull(), F.lit("null")).when(bad, F.lit("format"))

@@ -46,17 +46,14 @@ _MEMBER_SCHEMA = schemas.T.StructType([
     schemas.T.StructField("member", schemas.T.StringType()),
     schemas.T.StructField("skey", schemas.T.LongType()),
 ])
-_DIMENSIONS_SCHEMA = schemas.T.StructType(list(_MEMBER_SCHEMA.fields) + [
-    schemas.T.StructField("load_id", schemas.T.StringType()),
+DIMENSION_ROWS = schemas.T.StructType(list(_MEMBER_SCHEMA.fields) + [
     schemas.T.StructField("dimension", schemas.T.StringType()),
 ])
 
 
 def read_dimensions(wh: Warehouse) -> DataFrame:
     """All dimensions as ``dimension, member, skey, load_id``."""
-    rows = wh.read(DIMENSIONS, schemas.T.StructType(
-        [f for f in _DIMENSIONS_SCHEMA.fields if f.name != "load_id"]))
-    return rows.select("dimension", "member", "skey", "load_id")
+    return wh.read(DIMENSIONS, DIMENSION_ROWS).select("dimension", "member", "skey", "load_id")
 
 
 def read_dimension(wh: Warehouse, dimension: str) -> DataFrame:

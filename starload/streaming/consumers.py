@@ -73,5 +73,6 @@ def unread(wh: Warehouse, table: str, schema: T.StructType, consumer: str) -> Da
     """Rows of ``table`` that ``consumer`` has not read yet; looking consumes nothing."""
     read = wh.read(CONSUMED, _CONSUMED_SCHEMA).where(
         (F.col("consumer") == consumer) & (F.col("table_name") == table))
-    rows = wh.create(table, schema).select("*", F.col("_metadata.file_name").alias(_FILE))
+    wh.create(table, schema)
+    rows = wh.read_appended(table, schema).select("*", F.col("_metadata.file_name").alias(_FILE))
     return rows.join(read.select(F.col("file").alias(_FILE)), _FILE, "left_anti").drop(_FILE)
