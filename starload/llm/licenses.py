@@ -108,22 +108,15 @@ def template_matches(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATE
                   "width int, template_words array<string>")
 
     # array_intersect keeps the order of its first argument: the block's words, rarest first.
-    has_first = lambda text: F.arrays_overlap(words(F.col(text)), _literal(sorted(first_words)))
-    texts = docs.where(has_first("text"))
-    lines = (texts.select("row", F.explode(F.split("text", "\n")).alias("line"))
-             .where(has_first("line"))
-             .select("row", words(F.col("line")).alias("words"),
-                     F.lit(None).cast("array<string>").alias("run")))
+    has_first = F.arrays_overlap("words", _literal(sorted(first_words)))
     # Each run of up to ``longest`` words lies whole in one of these, which overlap by half.
-    runs = (texts.where(F.contains("text", F.lit("\n")))
-            .select("row", words(F.col("text")).alias("words"))
-            .select("row", F.explode(F.transform(
-                F.sequence(F.lit(0), F.floor(F.size("words") / longest).cast("int")),
-                lambda n: F.slice("words", n * longest + 1, 2 * longest))).alias("words"))
-            .where(F.arrays_overlap("words", _literal(sorted(first_words))))
-            .select("row", "words", F.col("words").alias("run")))
-    found = lines.unionByName(runs).select(
-        "row", "run", F.array_intersect(_literal(order), "words").alias("found"))
+    found = (docs.select("row", words(F.col("text")).alias("words")).where(has_first)
+             .select("row", F.explode(F.transform(
+                 F.sequence(F.lit(0), F.floor(F.size("words") / longest).cast("int")),
+                 lambda n: F.slice("words", n * longest + 1, 2 * longest))).alias("words"))
+             .where(has_first)
+             .select("row", F.col("words").alias("run"),
+                     F.array_intersect(_literal(order), "words").alias("found")))
     follow = lambda size, place: F.size(size) - F.col(place)
     candidates = (found.select("row", "run", "found", F.posexplode("found").alias("at", "word"))
                   .join(F.broadcast(prefix), "word")
@@ -137,7 +130,7 @@ def template_matches(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATE
         F.sequence(F.lit(1), F.greatest(F.size("run") - F.col("width"), F.lit(0)) + 1),
         lambda start: common(F.slice("run", start, F.col("width")))))
     return (candidates.where(common("found") >= F.col("needed"))
-            .withColumn("common", F.when(F.col("run").isNull(), common("found")).otherwise(closest))
+            .withColumn("common", closest)
             .where(F.col("common") >= F.col("needed"))
             .select("row", "label", (F.col("common") / F.size("template_words")).alias("score")))
 

@@ -42,8 +42,7 @@ def test_template_join_equals_brute_force(spark):
            licenses.template_matches(docs, templates, 0.6).collect()}
     def blocks(text, template):
         width, all_words = licenses.SPREAD * len(template.split()), text.split()
-        return [line.split() for line in text.split("\n")] + [
-            all_words[start:start + width] for start in range(len(all_words))]
+        return [all_words[start:start + width] for start in range(len(all_words))]
 
     want = {(number, label) for number, text in enumerate(texts)
             for label, (template,) in templates.items() for block in blocks(text, template)
@@ -58,10 +57,12 @@ def test_wrapped_license_statements(spark):
     scattered = "\n".join(f"{word} and then {'more ' * 9}" for word in
                           licenses.TEMPLATES["isc"][0].split())
     docs = frame(spark, [before + wrap("mit", 50, "# ") + "\n" + before, wrap("bsd", 30, " * "),
-                         before + wrap("isc", 40, "REM "), wrap("apache-2.0", 30, "// "), scattered])
+                         before + wrap("isc", 40, "REM "), wrap("apache-2.0", 30, "// "), scattered,
+                         scattered.replace("\n", " "), "word " * 900 + licenses.TEMPLATES["mit"][0]])
     rows = {row.doc_id: row for row in licenses.license_labels(docs).collect()}
-    assert [rows[number].labels for number in range(5)] == ["mit", "bsd", "isc", "apache,apache-2.0", ""]
-    assert [rows[number].score for number in range(5)] == [1.0, 1.0, 1.0, 1.0, 0.0]
+    assert [rows[number].labels for number in range(7)] == [
+        "mit", "bsd", "isc", "apache,apache-2.0", "", "", "mit"]
+    assert [rows[number].score for number in range(7)] == [1.0, 1.0, 1.0, 1.0, 0.0, 0.0, 1.0]
 
 
 def test_languages_of_held_out_documents(spark, sf001):
