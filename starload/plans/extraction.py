@@ -9,7 +9,9 @@ lives in the warehouse table ``cursor_store`` (the parameter history is copied i
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from starload.functions import times
 from starload.operators import extract
 from starload.session import materialize, work_root
 from starload.sources.tables import read_table
-from starload.warehouse import Warehouse
+from starload.warehouse import Warehouse, empty_frame, path_missing
 
 CURSORS = "cursor_store"
 EXTRACTS = "extracts"
@@ -105,29 +107,39 @@ def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     return extract.high_water_mark(read_table(spark, folder, "video_init"), HIGH_WATER_CURSOR)
 
 
+def stored_rounds(wh: Warehouse) -> DataFrame:
+    """Rounds that were stored: ``round_no, rows, cursor_after``."""
+    try:
+        rows = wh.spark.read.schema(_ROUND_SCHEMA).json(wh.path(ROUNDS))
+    except AnalysisException as err:
+        if not path_missing(err):
+            raise
+        return empty_frame(wh.spark, _ROUND_SCHEMA)
+    return rows.where("round_no is not null")  # a file that was being written at a stop
+
+
 def run_rounds(source: DataFrame, wh: Warehouse, start_cursor: _dt.datetime,
-               step: _dt.timedelta, rounds: int, stop_after: int | None = None,
-               stored_at_once: int = 24) -> DataFrame:
+               step: _dt.timedelta, rounds: int, stop_after: int | None = None) -> DataFrame:
     """Incremental rounds: round k extracts rows with cursor < create_time <= start + k*step.
 
     The first round has no lower bound and the last no upper bound, so that rows from outside the
     schedule are extracted too. Each round's cursor is the greatest insert time at or before its
-    bound, so its rows are those between two bounds, and ``stored_at_once`` rounds are counted in
-    one pass over their rows and stored with their cursors. A run resumes after the last stored
-    round, from its cursor. ``stop_after`` ends the run after that round. Output ``round_no, rows,
-    cursor_after``.
+    bound, so its rows are those between two bounds, and all rounds are counted in one pass. Then
+    they are stored one after the other, each with its cursor in a small file. A run resumes after the
+    last stored round, from its cursor. ``stop_after`` ends the run after that round. Output
+    ``round_no, rows, cursor_after``.
     """
-    stored = wh.read(ROUNDS, _ROUND_SCHEMA)
-    last = stored.orderBy(F.col("round_no").desc()).limit(1).collect()
+    last = stored_rounds(wh).orderBy(F.col("round_no").desc()).limit(1).collect()
     done, cursor = (last[0]["round_no"], last[0]["cursor_after"]) if last else (0, start_cursor)
-    while done < min(rounds, stop_after or rounds):
-        upto = min(done + stored_at_once, rounds, stop_after or rounds)
-        result = _count_rounds(source, start_cursor, step, rounds, done, upto, cursor)
-        load_id = f"rounds-{done + 1:06d}"
-        wh.write_partition(result, ROUNDS, load_id)
-        written = wh.spark.read.schema(_ROUND_SCHEMA).parquet(wh.partition_path(ROUNDS, load_id))
-        done, cursor = upto, written.agg(F.max_by("cursor_after", "round_no")).first()[0]
-    return wh.read(ROUNDS, _ROUND_SCHEMA).drop("load_id")
+    upto = min(rounds, stop_after or rounds)
+    if done < upto:
+        # One row for each round of the schedule.
+        found = _count_rounds(source, start_cursor, step, rounds, done, upto, cursor)
+        for row in found.orderBy("round_no").collect():
+            wh.write_text(f"{wh.path(ROUNDS)}/{row.round_no:09d}.json", json.dumps(
+                {"round_no": row.round_no, "rows": row["rows"],
+                 "cursor_after": row.cursor_after.isoformat()}))
+    return stored_rounds(wh)
 
 
 def _count_rounds(source: DataFrame, start: _dt.datetime, step: _dt.timedelta, rounds: int,

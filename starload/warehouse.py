@@ -199,10 +199,7 @@ class Warehouse:
         (rows.repartitionByRange(max(1, math.ceil(size / FILE_BYTES)), *columns)
          .sortWithinPartitions("load_id").write.parquet(f"{base}/{folder}"))
         packs = [*kept, {"folder": folder, "bytes": self._size(f"{base}/{folder}")}]
-        file_system, path = self._file(f"{base}/{folder}.list")
-        out = file_system.create(path)
-        out.write(json.dumps({"packs": packs, "loads": loads}).encode())
-        out.close()
+        self.write_text(f"{base}/{folder}.list", json.dumps({"packs": packs, "loads": loads}))
         self._rename(f"{base}/{folder}.list",
                      f"{base}/{self._current(table)['number'] + 1:09d}.json")
 
@@ -238,6 +235,13 @@ class Warehouse:
         path = context._jvm.org.apache.hadoop.fs.Path(path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file from the driver."""
+        file_system, path = self._file(path)
+        out = file_system.create(path)
+        out.write(text.encode())
+        out.close()
+
     def _exists(self, path: str) -> bool:
         file_system, path = self._file(path)
         return file_system.exists(path)

@@ -71,8 +71,7 @@ def test_rounds_extract_every_row_once_and_resume(spark, sf001, scratch):
     part = extraction.run_rounds(source, wh, extraction.ROUNDS_START, hour, 745, stop_after=300)
     assert part.count() == 300
     first = part.collect()
-    full = extraction.run_rounds(source, wh, extraction.ROUNDS_START, hour, 745,
-                                 stored_at_once=200)
+    full = extraction.run_rounds(source, wh, extraction.ROUNDS_START, hour, 745)
     rows = sorted(full.collect(), key=lambda r: r.round_no)
     assert [r.round_no for r in rows] == list(range(1, 746))
     assert set(first) <= set(rows)
@@ -90,21 +89,24 @@ def test_rounds_extract_every_row_once_and_resume(spark, sf001, scratch):
 
 def test_a_stop_keeps_the_rounds_stored_before_it(spark, scratch, monkeypatch):
     source = operational(spark, [T0 + dt.timedelta(minutes=90 * i) for i in range(4)])
-    wh, hour = Warehouse(spark, scratch), dt.timedelta(hours=1)
-    write = Warehouse.write_partition
+    wh, hour, stored = Warehouse(spark, scratch), dt.timedelta(hours=1), []
+    write = Warehouse.write_text
 
-    def stop_at_third(self, df, table, load_id, *rest):
-        if load_id == "rounds-000005":
+    def stop_at_fourth(self, path, text):
+        if path.endswith("4.json"):
+            write(self, path, text[:9])  # the file is cut off by the stop
             raise RuntimeError("stopped")
-        write(self, df, table, load_id, *rest)
+        write(self, path, text)
 
-    monkeypatch.setattr(Warehouse, "write_partition", stop_at_third)
+    monkeypatch.setattr(Warehouse, "write_text", stop_at_fourth)
     with pytest.raises(RuntimeError):
-        extraction.run_rounds(source, wh, T0, hour, 6, stored_at_once=2)
-    monkeypatch.undo()
-    assert wh.read(extraction.ROUNDS, extraction._ROUND_SCHEMA).count() == 4
-    rows = extraction.run_rounds(source, wh, T0, hour, 6, stored_at_once=2).orderBy("round_no")
+        extraction.run_rounds(source, wh, T0, hour, 6)
+    assert extraction.stored_rounds(wh).count() == 3
+    monkeypatch.setattr(Warehouse, "write_text", lambda self, path, text: (
+        stored.append(path), write(self, path, text)))
+    rows = extraction.run_rounds(source, wh, T0, hour, 6).orderBy("round_no")
     assert [r.rows for r in rows.collect()] == [1, 1, 1, 0, 1, 0]
+    assert [path[-6:-5] for path in stored] == ["4", "5", "6"]
 
 
 def test_snapshot_records_keep_repeats_and_nulls(spark):
