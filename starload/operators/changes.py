@@ -100,80 +100,131 @@ def change_ops(changes: DataFrame) -> DataFrame:
 
 
 _KEY = ["table_name", "row"]
+# An update is known by its event and its element there.
+_UPDATE = ["table_name", "log_pos", "element"]
 
 
-def _chunk_scan(ops: DataFrame, chunk_span: int) -> tuple[DataFrame, DataFrame]:
-    """Running sums of deltas per row value, in two levels.
+def _chunk_scan(ops: DataFrame, chunk_span: int,
+                deltas: tuple[str, ...] = ("delta",)) -> tuple[DataFrame, DataFrame]:
+    """Running sums of each column of ``deltas`` per row value, in two levels.
 
     With ``S`` the running sum of deltas and ``M`` the running minimum of ``min(0, S)``, the
     copies held after an operation are ``S - M`` (the Lindley recursion of a count floored at
     zero). So that no row value sits whole in one task, operations are cut into chunks of
     ``chunk_span`` log positions: each chunk is scanned on its own, and each chunk's carry-in
     (sum and floored minimum of all earlier chunks of the same value) comes from a window over
-    one summary row per chunk. Returns the operations with ``s_local, m_local, m_local_prev``
-    and the per-chunk carry ``s_before, m_before`` with the chunk's ``c_sum, c_min``.
+    one summary row per chunk. Returns the operations with ``<delta>_sum, <delta>_min,
+    <delta>_min_prev`` and the per-chunk carry ``<delta>_sum_before, <delta>_min_before`` with the
+    chunk's ``<delta>_total, <delta>_least``.
     """
-    ops = ops.withColumn("chunk", F.floor(F.col("log_pos") / F.lit(chunk_span)))
     ordered = Window.partitionBy(*_KEY, "chunk").orderBy("log_pos", "seq")
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    local = (ops.withColumn("s_local", F.sum("delta").over(upto))
-             .withColumn("m_local", F.min("s_local").over(upto))
-             .withColumn("m_local_prev", F.lag("m_local").over(ordered)))
-    summary = local.groupBy(*_KEY, "chunk").agg(F.sum("delta").alias("c_sum"),
-                                                F.min("s_local").alias("c_min"))
     earlier = Window.partitionBy(*_KEY).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.withColumn("s_before", F.coalesce(F.sum("c_sum").over(earlier), F.lit(0)))
-    carry = carry.withColumn("m_before", F.least(F.lit(0), F.coalesce(
-        F.min(F.col("s_before") + F.col("c_min")).over(earlier), F.lit(0))))
-    return local, carry
-
-
-def _held_before(ops: DataFrame, chunk_span: int) -> DataFrame:
-    """The operations with ``before``: copies of their row value held just before them."""
-    local, carry = _chunk_scan(ops, chunk_span)
-    joined = local.join(carry.select(*_KEY, "chunk", "s_before", "m_before"),
-                        on=[*_KEY, "chunk"])
-    s_prev = F.col("s_before") + F.col("s_local") - F.col("delta")
-    m_prev = F.when(F.col("m_local_prev").isNull(), F.col("m_before")).otherwise(
-        F.least(F.col("m_before"), F.col("s_before") + F.col("m_local_prev")))
-    return joined.withColumn("before", s_prev - m_prev)
+    local = ops.withColumn("chunk", F.floor(F.col("log_pos") / F.lit(chunk_span)))
+    local = local.withColumns({f"{d}_sum": F.sum(d).over(upto) for d in deltas})
+    local = local.withColumns({f"{d}_min": F.min(f"{d}_sum").over(upto) for d in deltas})
+    local = local.withColumns({f"{d}_min_prev": F.lag(f"{d}_min").over(ordered) for d in deltas})
+    carry = local.groupBy(*_KEY, "chunk").agg(
+        *[F.sum(d).alias(f"{d}_total") for d in deltas],
+        *[F.min(f"{d}_sum").alias(f"{d}_least") for d in deltas])
+    carry = carry.withColumns({f"{d}_sum_before": F.coalesce(F.sum(f"{d}_total").over(earlier),
+                                                             F.lit(0)) for d in deltas})
+    return local, carry.withColumns({
+        f"{d}_min_before": F.least(F.lit(0), F.coalesce(
+            F.min(F.col(f"{d}_sum_before") + F.col(f"{d}_least")).over(earlier), F.lit(0)))
+        for d in deltas})
+
+
+def _held_before(ops: DataFrame, chunk_span: int, deltas: tuple[str, ...]) -> DataFrame:
+    """The operations with ``<delta>_held``: copies of their row value held just before them."""
+    local, carry = _chunk_scan(ops, chunk_span, deltas)
+    joined = local.join(carry, on=[*_KEY, "chunk"])
+
+    def held(d: str) -> Column:
+        lowest = F.least(F.col(f"{d}_min_before"), F.col(f"{d}_sum_before") + F.col(f"{d}_min_prev"))
+        return F.col(f"{d}_sum_before") + F.col(f"{d}_sum") - F.col(d) - lowest
+
+    return joined.withColumns({f"{d}_held": held(d) for d in deltas})
+
+
+def _with_previous(ops: DataFrame, chunk_span: int) -> DataFrame:
+    """The operations with ``previous``, the one before on the same row value, also across chunks."""
+    ops = ops.withColumn("chunk", F.floor(F.col("log_pos") / F.lit(chunk_span)))
+    own = F.struct("log_pos", "seq", "element", "open")
+    last = ops.groupBy(*_KEY, "chunk").agg(F.max(own).alias("last"))
+    last = last.withColumn("last", F.lag("last").over(Window.partitionBy(*_KEY).orderBy("chunk")))
+    ordered = Window.partitionBy(*_KEY, "chunk").orderBy("log_pos", "seq")
+    return (ops.withColumn("previous", F.lag(own).over(ordered)).join(last, on=[*_KEY, "chunk"])
+            .withColumn("previous", F.coalesce("previous", "last")).drop("last", "chunk"))
 
 
 def _final_counts(ops: DataFrame, chunk_span: int) -> DataFrame:
     """Copies of each row value after all operations: ``table_name, row, copies``."""
     _, carry = _chunk_scan(ops, chunk_span)
     return carry.groupBy(*_KEY).agg(
-        (F.sum("c_sum") - F.least(F.lit(0), F.min(F.col("s_before") + F.col("c_min"))))
+        (F.sum("delta_total") - F.least(F.lit(0), F.min(F.col("delta_sum_before")
+                                                        + F.col("delta_least"))))
         .cast("long").alias("copies"))
 
 
+def _judge(ops: DataFrame, succeeded: DataFrame, waiting: DataFrame, chunk_span: int) -> DataFrame:
+    """What can be said now of the ``waiting`` updates: ``success``, or ``source``, or neither.
+
+    Counts are taken twice, as if all waiting updates failed and as if all succeeded; the truth
+    lies between. An update that finds its row in the first count succeeds, one that doesn't in the
+    second fails. If the row's only possible copy was brought by a waiting update just before, then
+    both updates succeed or both fail, and ``source`` names that update.
+    """
+    values = (ops.where(F.col("kind") == "update_out").join(waiting, _UPDATE, "left_semi")
+              .select(*_KEY).distinct())
+    brought = ops.where(F.col("kind") == "update_in")
+    known = (ops.where(F.col("kind") != "update_in")
+             .unionByName(brought.join(succeeded, _UPDATE, "left_semi"))
+             .withColumns({"low": F.col("delta"), "high": F.col("delta"), "open": F.lit(False)}))
+    unknown = brought.join(waiting, _UPDATE, "left_semi").withColumns(
+        {"low": F.lit(0), "high": F.col("delta"), "open": F.lit(True)})
+    active = known.unionByName(unknown).join(values, _KEY, "left_semi")
+    counted = _held_before(_with_previous(active, chunk_span), chunk_span, ("low", "high"))
+    success = F.when(F.col("low_held") > 0, True).when(F.col("high_held") == 0, False)
+    hangs = success.isNull() & (F.col("high_held") == 1) & F.col("previous.open")
+    return (counted.where(F.col("kind") == "update_out").join(waiting, _UPDATE, "left_semi")
+            .select(*_UPDATE, success.alias("success"),
+                    F.when(hangs, F.struct("previous.log_pos", "previous.element")).alias("source")))
+
+
+def _follow_sources(judged: DataFrame) -> DataFrame:
+    """Pass success and failure on along chains of sources, in steps that double in length."""
+    hanging = F.col("success").isNull() & F.col("source").isNotNull()
+    while not judged.where(hanging).isEmpty():
+        sources = judged.select("table_name", F.struct("log_pos", "element").alias("source"),
+                                F.col("success").alias("source_success"),
+                                F.col("source").alias("next_source"))
+        judged = materialize(judged.join(sources, ["table_name", "source"], "left").select(
+            *_UPDATE, F.coalesce("success", "source_success").alias("success"),
+            F.col("next_source").alias("source")), "replay-step")
+    return judged
+
+
 def replay(changes: DataFrame, chunk_span: int = 1 << 20) -> DataFrame:
     """Final bag contents per table after replaying the log in order.
 
     Output ``table_name, datetime, videotitle, events, create_time, copies`` for rows held at
     least once. An update's new value is added only when its old value was present, which can
-    depend on other updates. So the replay repeats, each time only over the row values that
-    gained a copy in the round before, until no further update succeeds: as many rounds as the
-    longest chain of dependent updates.
+    depend on other updates. A row that is updated again and again makes a chain of such updates,
+    which is followed in as many steps as the logarithm of its length. Updates that depend on several
+    others at once, as with chains of rows that have equal copies, wait for a further round; each
+    round settles at least the first waiting update of every table.
     """
-    ops = materialize(change_ops(changes), "change-ops")
-    base = ops.where(F.col("kind") != "update_in")
-    ins = ops.where(F.col("kind") == "update_in")
-    place = ["table_name", "log_pos", "seq"]
-
-    def successes(active: DataFrame) -> DataFrame:
-        before = _held_before(active, chunk_span)
-        return (before.where((F.col("kind") == "update_out") & (F.col("before") > 0))
-                .select("table_name", "log_pos", (F.col("seq") + 1).alias("seq")))
-
-    new = succeeded = materialize(successes(base), "replay-round")
-    while not new.isEmpty():
-        active = base.unionByName(ins.join(succeeded, on=place, how="left_semi"))
-        gained = ins.join(new, on=place, how="left_semi").select(*_KEY).distinct()
-        new = materialize(successes(active.join(gained, on=_KEY, how="left_semi"))
-                          .join(succeeded, on=place, how="left_anti"), "replay-round")
-        succeeded = materialize(succeeded.unionByName(new), "replay-round")
-    final = _final_counts(
-        base.unionByName(ins.join(succeeded, on=place, how="left_semi")), chunk_span)
+    ops = materialize(change_ops(changes).withColumn("element", F.expr("seq div 2")), "change-ops")
+    waiting = ops.where(F.col("kind") == "update_out").select(*_UPDATE)
+    succeeded = waiting.limit(0)
+    while not waiting.isEmpty():
+        judged = _follow_sources(materialize(_judge(ops, succeeded, waiting, chunk_span),
+                                             "replay-round"))
+        succeeded = materialize(succeeded.unionByName(judged.where("success").select(*_UPDATE)),
+                                "replay-succeeded")
+        waiting = judged.where("success is null").select(*_UPDATE)
+    brought = ops.where(F.col("kind") == "update_in").join(succeeded, _UPDATE, "left_semi")
+    final = _final_counts(ops.where(F.col("kind") != "update_in").unionByName(brought), chunk_span)
     return final.where(F.col("copies") > 0).select(
         "table_name", *[F.col("row")[c].alias(c) for c in FLAT_COLUMNS], "copies")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -89,9 +90,35 @@ def test_capture_and_envelopes(spark):
                                        "CREATE_TIME": None}
 
 
-def test_long_chain_of_updates(spark):
-    steps = [row(f"a|x|{n}") for n in range(71)]
+def counted_steps(monkeypatch):
+    labels, store = [], changes.materialize
+    monkeypatch.setattr(changes, "materialize",
+                        lambda df, label: labels.append(label) or store(df, label))
+    return labels
+
+
+@pytest.mark.parametrize("values", [5_001, 3])
+def test_long_chain_of_updates_takes_few_rounds(spark, monkeypatch, values):
+    """One row updated 5,000 times, to new values or in turn to the same three."""
+    steps = [row(f"a|x|{n % values}") for n in range(5_001)]
     log = spark.createDataFrame([event(1, changes.INSERT, [{"values": steps[0]}])] + [
         event(n + 2, changes.UPDATE, [{"before_values": old, "after_values": new}])
         for n, (old, new) in enumerate(zip(steps, steps[1:]))], schemas.CHANGE_EVENTS)
-    assert replayed(changes.replay(log)) == brute_force(log.collect())
+    labels = counted_steps(monkeypatch)
+    assert replayed(changes.replay(log, chunk_span=1_000)) == brute_force(log.collect())
+    assert sum(label in ("replay-round", "replay-step") for label in labels) < 20
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_random_logs_with_copies_and_failing_updates(spark, seed):
+    draw = random.Random(seed)
+    rows = [row(f"a|x|{n}") for n in range(6)]
+    events = []
+    for pos in range(1, 160):
+        kind = draw.choice([changes.INSERT, changes.DELETE] + [changes.UPDATE] * 4)
+        changed = [{"before_values": draw.choice(rows), "after_values": draw.choice(rows)}
+                   if kind == changes.UPDATE else {"values": draw.choice(rows)}
+                   for _ in range(draw.randrange(3))]
+        events.append(event(pos, kind, changed))
+    log = spark.createDataFrame(events, schemas.CHANGE_EVENTS)
+    assert replayed(changes.replay(log, chunk_span=20)) == brute_force(log.collect())
