@@ -14,21 +14,69 @@ too. Repeated rows count each time. Other columns are not read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from starload._shipping import ship_by_value
+from starload.llm.rows import slices
 from starload.session import materialize, work_root
 
-# Terms are what stands between runs of these: letters of A to Z and all characters beyond ASCII.
-NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+ship_by_value(__name__)
+
 SCALE = 1_000_000_000
 MAX_INT = 2**31 - 1
-LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
-def _terms(text: Column) -> Column:
-    # Extracting all matches would copy the text for each of them.
-    return F.array_remove(F.split(F.translate(text, LOWER.upper(), LOWER), NO_TERM), "")
+def _folded_bytes() -> np.ndarray:
+    """What each byte of a text becomes in a term; zero for those that end one."""
+    table = np.arange(256, dtype=np.uint8)
+    table[:128] = 0
+    for letter in range(ord("a"), ord("z") + 1):
+        table[[letter, letter - 32]] = letter
+    return table
+
+
+FOLDED = _folded_bytes()
+
+
+def cut_terms(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """All terms of some texts, one after another, and how many of them each text has.
+
+    Terms are runs of letters from A to Z, lower-cased, and characters beyond ASCII. Their bytes are
+    found in one pass over the texts' buffer.
+    """
+    _, borders, data = texts.buffers()
+    borders = np.frombuffer(borders, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    text = np.frombuffer(data or b"", np.uint8)[borders[0]:borders[-1]]
+    borders = borders - borders[0]
+    folded = FOLDED[text]
+    inside = folded != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    first = borders[:-1][borders[:-1] < len(text)]
+    begins[first] = inside[first]  # also where the text before ends in a term
+    starts = np.flatnonzero(begins)
+    places = np.append(np.cumsum(inside)[starts] - 1, inside.sum()).astype(np.int32)
+    terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places),
+                                        pa.py_buffer(folded[inside]))
+    return terms, np.diff(np.searchsorted(starts, borders))
+
+
+def _marked_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of each document with its language before them."""
+    for batch in slices(batches, "text"):
+        terms, counts = cut_terms(batch.column("text").cast(pa.string()))
+        languages = batch.column("lang").take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+        marked = pc.binary_join_element_wise(languages, terms, "\0")
+        borders = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("source"), pa.ListArray.from_arrays(borders, marked)],
+            names=["source", "terms"])
 
 
 def term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
@@ -39,8 +87,8 @@ def term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFra
     """
     spark = docs.sparkSession
     # Each term carries its language, so that one pass fits the vectorizers of all languages.
-    marked = docs.select("source", F.transform(_terms(F.col("text")), lambda term: F.concat(
-        F.col("lang"), F.lit("\0"), term)).alias("terms"))
+    marked = docs.select("text", "lang", "source").mapInArrow(
+        _marked_terms, "source string, terms array<string>")
     # A vocabulary can't be empty, so it gets an entry that no document has.
     entry = spark.range(min_documents).select(F.lit("").alias("source"),
                                               F.array(F.lit("")).alias("terms"))

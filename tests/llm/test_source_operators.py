@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -64,6 +65,16 @@ def test_divergence_equals_its_definition(spark, odd):
     assert set(map(tuple, jobs.audit_sources(spark, odd).collect())) == shares_by_hand(table.collect())
 
 
+def test_terms_equal_the_matches_of_their_pattern():
+    texts = [text or "" for _, text, *_ in made_up(300)] + ["ab", "cD", "", "É1é", ""]
+    for part in texts, texts[7:], [], [""]:
+        array = pa.array(["skipped", *part], pa.string())[1:]
+        terms, counts = divergence.cut_terms(array)
+        want = [[re.sub("[A-Z]", lambda letter: letter[0].lower(), term) for term in
+                 re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text)] for text in part]
+        assert terms.to_pylist() == sum(want, []) and counts.tolist() == list(map(len, want))
+
+
 def test_divergence_without_terms(spark):
     assert divergence.audit(spark.createDataFrame([], DOCUMENTS)).collect() == []
     rows = spark.createDataFrame([(1, "one", "en", "a"), (2, None, "en", "b")], DOCUMENTS)
