@@ -67,16 +67,26 @@ def cut_terms(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return terms, np.diff(np.searchsorted(starts, borders))
 
 
-def _marked_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The terms of each document with its language before them."""
-    for batch in slices(batches, "text"):
-        terms, counts = cut_terms(batch.column("text").cast(pa.string()))
-        languages = batch.column("lang").take(pa.array(np.repeat(np.arange(len(counts)), counts)))
-        marked = pc.binary_join_element_wise(languages, terms, "\0")
-        borders = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("source"), pa.ListArray.from_arrays(borders, marked)],
-            names=["source", "terms"])
+def _marked_terms(docs: DataFrame, distinct: bool = False) -> DataFrame:
+    """``source`` and ``terms`` of each document, its language before each term."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            terms, counts = cut_terms(batch.column("text").cast(pa.string()))
+            owners = np.repeat(np.arange(len(counts)), counts)
+            if distinct:
+                coded = terms.dictionary_encode()
+                size = max(1, len(coded.dictionary))
+                owners, codes = np.divmod(np.unique(owners * size + coded.indices.to_numpy()), size)
+                terms = coded.dictionary.take(pa.array(codes))
+                counts = np.bincount(owners, minlength=len(counts))
+            languages = batch.column("lang").take(pa.array(owners))
+            borders = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("source"), pa.ListArray.from_arrays(
+                    borders, pc.binary_join_element_wise(languages, terms, "\0"))],
+                names=["source", "terms"])
+
+    return docs.select("text", "lang", "source").mapInArrow(rows, "source string, terms array<string>")
 
 
 def term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
@@ -86,14 +96,14 @@ def term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFra
     counts above 0, and ``lang, term`` with every term that ``min_documents`` documents of the language have.
     """
     spark = docs.sparkSession
-    # Each term carries its language, so that one pass fits the vectorizers of all languages.
-    marked = docs.select("text", "lang", "source").mapInArrow(
-        _marked_terms, "source string, terms array<string>")
+    # Each term carries its language, so that one pass fits the vectorizers of all languages. What a
+    # vocabulary holds depends on numbers of documents only, so the fit sees a document's terms once.
     # A vocabulary can't be empty, so it gets an entry that no document has.
     entry = spark.range(min_documents).select(F.lit("").alias("source"),
                                               F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents,
-                            vocabSize=MAX_INT).fit(marked.unionByName(entry))
+                            vocabSize=MAX_INT).fit(
+                                _marked_terms(docs, distinct=True).unionByName(entry))
     path = work_root(spark, "term-vectorizer")
     model.save(path)
     term = F.substring_index("entry", "\0", -1)
@@ -102,7 +112,7 @@ def term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFra
         .where("entry != ''").select("index", term.alias("term"), F.substr(
             "entry", F.lit(1), F.length("entry") - F.length(term) - 1).alias("lang")), "vocabulary")
     vector = F.unwrap_udt("vector")
-    sums = (model.transform(marked).select("source", F.explode(F.arrays_zip(
+    sums = (model.transform(_marked_terms(docs)).select("source", F.explode(F.arrays_zip(
         vector["indices"].alias("index"), vector["values"].alias("count"))).alias("entry"))
         .groupBy("source", "entry.index").agg(F.sum(F.col("entry.count").cast("long")).alias("count")))
     return (sums.join(vocabulary, "index").select("lang", "source", "term", "count"),
