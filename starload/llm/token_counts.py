@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from starload._shipping import ship_by_value
 from starload.llm.bpe import WordCoder
 from starload.llm.rows import slices
+from starload.session import materialize
 from starload.warehouse import Warehouse
 
 ship_by_value(__name__)
@@ -72,6 +73,7 @@ def commit(warehouse: Warehouse, batch_id: str, documents: DataFrame) -> bool:
         return False
     finished = warehouse.finished_loads().select("load_id")
     number = finished.count()
+    documents = materialize(documents, "token-batch")  # counting is dear, and two parts are read
     known = documents.where("id is not null")
     batch = _latest(known, "tokens").withColumn("batch", F.lit(number).cast("long"))
     warehouse.write_partition(

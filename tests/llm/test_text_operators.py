@@ -109,6 +109,8 @@ def test_token_totals_follow_changes(spark, scratch):
     assert token_counts.commit(warehouse, "second", second)
     assert not token_counts.commit(warehouse, "second", second)
     assert totals() == {("a", "en", "t", 1, 1), ("b", "en", "t", 1, 4)}
+    assert token_counts.commit(warehouse, "nothing", spark.createDataFrame([], columns))
+    assert totals() == {("a", "en", "t", 1, 1), ("b", "en", "t", 1, 4)}
 
 
 def test_archives_round_trip(spark, scratch):
