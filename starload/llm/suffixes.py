@@ -10,7 +10,9 @@ of sorted as a whole:
   in order of their first bytes and merges runs that agree there. Two suffixes are compared by
   binary search for their common extension, with polynomial hashes of prefixes. All neighbours in the
   result are then checked byte by byte, and after a hash collision the sort is done anew.
-* Where very many different passages share an anchor, their strings are counted one by one.
+* Where very many different passages share an anchor, they are first cut into parts whose strings hold
+  the anchor at nearly the same place. Such strings have most of their bytes in common, which serve as a
+  longer anchor. This goes on until the suffix sort can take each group.
 
 Null texts count as empty. Matches never cross documents. Rows that repeat exactly are documents of
 their own, so all of a repeated long text is removed. Extra columns are not carried along.
@@ -35,7 +37,7 @@ LENGTH = 200
 ANCHOR_BYTES = 32
 #: Texts are read in parts of so many bytes, which overlap by all but one byte of a string.
 PART_BYTES = 1 << 19
-#: Beyond so many different passages with one anchor, strings are counted one by one.
+#: Groups of more passages than this are split by longer anchors before they are sorted.
 MAX_COMPARED = 20_000
 SORTED_AT_ONCE = 2_000_000  # bytes
 COUNTED_AT_ONCE = 400_000  # passages
@@ -54,8 +56,8 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:count], ahead[width - 1:width - 1 + count])
 
 
-def passages(text: bytes, length: int, anchor_bytes: int) -> Iterator[tuple[int, int, int]]:
-    """Start, end and anchor hash of each passage; ``anchor_bytes`` is a power of two."""
+def passages(text: bytes, length: int, anchor_bytes: int) -> Iterator[tuple[int, int, int, int]]:
+    """Start, end, anchor hash and anchor's place of each passage; ``anchor_bytes`` is a power of two."""
     for begin in range(0, max(0, len(text) - length + 1), PART_BYTES):
         part = text[begin:begin + PART_BYTES + length - 1]
         hashes, covered = np.frombuffer(part, np.uint8).astype(np.uint64) + np.uint64(1), 1
@@ -68,8 +70,9 @@ def passages(text: bytes, length: int, anchor_bytes: int) -> Iterator[tuple[int,
         least = _sliding_min(hashes & ~_PLACE_BITS | places, length - anchor_bytes + 1)
         starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         ends = np.append(starts[1:], len(least)) + length - 1
-        anchors = hashes[(least[starts] & _PLACE_BITS).astype(np.int64)].view(np.int64)
-        yield from zip((starts + begin).tolist(), (ends + begin).tolist(), anchors.tolist())
+        found = (least[starts] & _PLACE_BITS).astype(np.int64)
+        yield from zip((starts + begin).tolist(), (ends + begin).tolist(),
+                       hashes[found].view(np.int64).tolist(), (found + begin).tolist())
 
 
 class SuffixSorter:
@@ -187,7 +190,7 @@ def _passage_rows(batches: Iterator[pa.RecordBatch], length: int,
     for batch in slices(batches, "text", 2_000_000):
         rows, starts, ends, anchors, hashes = [], [], [], [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
-            for start, end, anchor in passages(text or b"", length, anchor_bytes):
+            for start, end, anchor, _ in passages(text or b"", length, anchor_bytes):
                 rows.append(row)
                 starts.append(start)
                 ends.append(end)
@@ -273,19 +276,61 @@ def _compare_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         yield compared(pa.Table.from_batches(waiting))
 
 
-def _string_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Every string of each passage, by its hash."""
-    for batch in slices(batches, "piece", 200_000):
-        found = [(row, start, xxhash.xxh3_128_digest(piece[start:start + length]))
-                 for row, piece in enumerate(batch.column("piece").to_pylist())
-                 for start in range(len(piece) - length + 1)]
-        rows, starts, hashes = zip(*found) if found else [()] * 3
+def parts(piece: bytes, length: int, anchor_bytes: int,
+          width: int) -> Iterator[tuple[int, bytes, int]]:
+    """Cut a passage into parts whose strings hold the anchor at one of ``width`` places.
+
+    Gives each part's start and bytes, and the hash of what all strings with these places share. Equal
+    strings of different passages come into parts with the same hash.
+    """
+    (_, _, _, anchor), = passages(piece, length, anchor_bytes)
+    last = len(piece) - length
+    for low in range(max(0, anchor - last) // width * width, anchor + 1, width):
+        high = min(low + width - 1, length - anchor_bytes)  # the anchor's places inside a string
+        shared = piece[anchor - low:anchor - high + length]
+        start, end = max(0, anchor - high), min(last, anchor - low) + length
+        yield start, piece[start:end], xxhash.xxh3_64_intdigest(shared, low)
+
+
+def _part_rows(batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int,
+               width: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "piece", 1_000_000):
+        found = [(row, *part) for row, piece in enumerate(batch.column("piece").to_pylist())
+                 for part in parts(piece, length, anchor_bytes, width)]
+        rows, starts, pieces, anchors = zip(*found) if found else [()] * 4
         rows = np.array(rows, np.int64)
-        begin = batch.column("start").to_numpy()[rows] + np.array(starts, np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes, pa.binary()), batch.column("id").take(pa.array(rows)),
-             batch.column("text_hash").take(pa.array(rows)), pa.array(begin),
-             pa.array(begin + length)], names=["string", "id", "text_hash", "start", "end"])
+            [pa.array(np.array(anchors, np.uint64).view(np.int64)), batch.column("id").take(pa.array(rows)),
+             batch.column("text_hash").take(pa.array(rows)),
+             pa.array(batch.column("start").to_numpy()[rows] + np.array(starts, np.int64)),
+             pa.array(pieces, pa.binary())], names=[*PASSAGE, "piece"])
+
+
+def split_crowded(crowded: DataFrame, length: int, anchor_bytes: int,
+                  max_compared: int) -> tuple[DataFrame, DataFrame]:
+    """Split passages, given as ``PASSAGE`` and ``piece``, until each anchor has few different ones.
+
+    Returns the parts that are left to compare, and those that are repeated as a whole. At the latest
+    when parts are single strings, all parts with one anchor are equal.
+    """
+    crowded, width = crowded.dropDuplicates(PASSAGE), 1 << (length - anchor_bytes).bit_length()
+    compare = repeated = crowded.limit(0)
+    while width > 1 and not crowded.isEmpty():
+        width //= 2
+        found = materialize(crowded.mapInArrow(
+            lambda batches, width=width: _part_rows(batches, length, anchor_bytes, width),
+            crowded.schema), "passage-parts")
+        # Equal parts are told by their bytes; one of them stands for the others.
+        contents = materialize(found.groupBy("anchor", "piece").agg(
+            F.count("*").alias("copies"), F.min(F.struct(*PASSAGE[1:])).alias("first")), "part-contents")
+        repeated = repeated.unionByName(found.join(
+            contents.where("copies > 1").select("anchor", "piece"), ["anchor", "piece"], "left_semi"))
+        groups = contents.groupBy("anchor").agg(F.count("*").alias("others")).where("others > 1")
+        left = contents.join(groups, "anchor").select("anchor", "first.*", "piece", "others")
+        compare = compare.unionByName(
+            left.where(F.col("others") <= (max_compared if width > 1 else F.col("others"))).drop("others"))
+        crowded = left.where(F.col("others") > max_compared).drop("others")
+    return compare, repeated
 
 
 def repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
@@ -327,16 +372,17 @@ def repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", len
     pieces = texts.join(wanted, "row").select("row.id", "row.text_hash", "text", "wanted").mapInArrow(
         _cut_rows, T.StructType([field("anchor", T.LongType()), field("crowded", T.BooleanType()),
                                  *owner, span[0], field("piece", T.BinaryType())]))
-    compared = (pieces.where("not crowded").repartition("anchor").sortWithinPartitions(*PASSAGE)
-                .mapInArrow(lambda batches: _compare_rows(batches, length),
-                            T.StructType([*owner, *span])))
-    spans = known.where("whole").select("id", "text_hash", "start", "end").unionByName(compared)
+    few = pieces.where("not crowded").drop("crowded")
+    spans = known.where("whole").select("id", "text_hash", "start", "end")
     if not known.where("wanted and crowded").isEmpty():
-        strings = pieces.where("crowded").dropDuplicates(PASSAGE).mapInArrow(
-            lambda batches: _string_rows(batches, length),
-            T.StructType([field("string", T.BinaryType()), *owner, *span]))
-        often = strings.groupBy("string").count().where("count > 1").select("string")
-        spans = spans.unionByName(strings.join(often, "string").drop("string"))
+        compare, repeated = split_crowded(pieces.where("crowded").drop("crowded"), length, anchor_bytes,
+                                          max_compared)
+        few = few.unionByName(compare)
+        spans = spans.unionByName(repeated.select(
+            "id", "text_hash", "start", (F.col("start") + F.length("piece")).alias("end")))
+    spans = spans.unionByName(
+        few.repartition("anchor").sortWithinPartitions(*PASSAGE)
+        .mapInArrow(lambda batches: _compare_rows(batches, length), T.StructType([*owner, *span])))
     return (spans.groupBy(F.struct("id", "text_hash").alias("row"))
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 

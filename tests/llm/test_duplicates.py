@@ -108,7 +108,7 @@ def test_repeated_strings(spark):
     texts += ["a" * 200, "ab" * 90, None, "", "xyz" * 20, "xyz" * 20]
     want = list(repeated_bytes([(text or "").encode() for text in texts], 24))
     docs = frame(spark, texts)
-    for most in (10_000, 3):  # by suffix sort, and by counting strings
+    for most in (10_000, 3, 1):  # at once, and after splitting crowded anchors
         spans = suffixes.repeats(docs, length=24, anchor_bytes=8, max_compared=most)
         rows = suffixes.remove(docs, spans).collect()
         assert len(rows) == len(texts)
@@ -116,6 +116,18 @@ def test_repeated_strings(spark):
             assert (bytes(row.kept), row.n_removed, row.n_spans) == want[row.doc_id]
 
 
+def test_anchor_shared_by_very_many_passages(spark):
+    draw = random.Random(5)
+    shared = "".join(draw.choices("abcdefgh", k=20))
+    texts = [f"{draw.randrange(10 ** 6):06}{shared}{draw.randrange(10 ** 6):06}" for _ in range(50_000)]
+    want = list(repeated_bytes([text.encode() for text in texts], 24))
+    docs = frame(spark, texts)
+    rows = suffixes.remove(docs, suffixes.repeats(docs, length=24, anchor_bytes=16)).collect()
+    assert len(rows) == len(texts) and 0 < sum(gone > 0 for _, gone, _ in want)
+    for row in rows:
+        assert (bytes(row.kept), row.n_removed, row.n_spans) == want[row.doc_id]
+
+
 def test_hash_collisions_are_noticed():
     starts = np.arange(40)
     assert suffixes.SuffixSorter(b"abcabd" * 10, 16, collide=True).repeated(starts) is None
