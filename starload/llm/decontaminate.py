@@ -7,9 +7,9 @@ random bit for the step and character), which turns few edits into few differing
 a candidate if it agrees with the item at all sampled places of at least one of many samples. The
 candidates are then verified by their exact edit distance.
 
-Items under ``MIN_EDITED_CHARS`` characters would be found in much unrelated text. They are matched
-without edits, and only where they stand between word boundaries or, if they have no letter or digit,
-fill a line.
+The edits allowed are a share of an item's length, whatever that is. Items under ``SHORT_CHARS`` characters
+would be found inside much unrelated text, so they are matched only where they stand between word
+boundaries or, if they have no letter or digit, fill a line.
 
 Case is ignored. Null and empty documents hold nothing, and null and blank items are not searched for.
 Repeated documents each have their own results; repeated items are searched for once.
@@ -32,7 +32,7 @@ from starload.llm.rows import arrow_type, row_key, slices
 ship_by_value(__name__)
 
 MAX_EDIT_RATE = 0.08
-MIN_EDITED_CHARS = 24
+SHORT_CHARS = 24
 #: Independent embeddings, samples of each, and places in a sample: measured recall is over 0.95.
 EMBEDDINGS, SAMPLES, PLACES = 4, 16, 4
 #: Items are shipped to the tasks in blocks of at most so many characters.
@@ -45,7 +45,7 @@ _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3
 
 
 def edits_allowed(item: str, rate: float) -> int:
-    return int(len(item) * rate) if len(item) >= MIN_EDITED_CHARS else 0
+    return int(len(item) * rate)
 
 
 def _in_word(char: str) -> bool:
@@ -85,8 +85,31 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def distance(a: str, b: str) -> int:
+    """Edits between two short strings."""
+    row = list(range(len(b) + 1))
+    for n, char in enumerate(a, 1):
+        diagonal, row[0] = row[0], n
+        for m, other in enumerate(b, 1):
+            diagonal, row[m] = row[m], min(row[m] + 1, row[m - 1] + 1, diagonal + (char != other))
+    return row[-1]
+
+
+def locate_alone(item: str, text: str, start: int, allowed: int) -> tuple[int, int, int] | None:
+    """Like ``locate``, of the parts of ``text`` that stand alone."""
+    end = start + len(item)
+    found = [(distance(item, text[first:last]), first, last)
+             for first in range(max(0, start - allowed), start + allowed + 1)
+             for last in range(max(first + 1, end - allowed), min(len(text), end + allowed) + 1)
+             if stands_alone(text, first, last)]
+    edits, first, last = min(found, default=(allowed + 1, 0, 0))
+    return (first, last, edits) if edits <= allowed else None
+
+
 def locate(item: str, text: str, start: int, allowed: int) -> tuple[int, int, int] | None:
     """Start, end and edits of the best match near ``start``, if it has few enough edits."""
+    if len(item) < SHORT_CHARS:
+        return locate_alone(item, text, start, allowed)
     first = max(0, start - allowed)
     region = text[first:start + len(item) + allowed]
     edits, end = best_match(item, region)
@@ -151,9 +174,9 @@ class Searcher:
         for end, owners in self.pieces.iter(text):
             for number, offset in owners:
                 item = self.items[number][1]
-                size = len(item) // (edits_allowed(item, self.rate) + 1)
-                start = max(0, end + 1 - size - offset)
-                if len(item) >= MIN_EDITED_CHARS or stands_alone(text, start, end + 1):
+                allowed = edits_allowed(item, self.rate)
+                start = max(0, end + 1 - len(item) // (allowed + 1) - offset)
+                if allowed or len(item) >= SHORT_CHARS or stands_alone(text, start, end + 1):
                     found.add((number, start))
         return found
 

@@ -192,14 +192,37 @@ def test_leaks_in_a_table(spark, items):
     assert decontaminate.leaks(docs, benchmark.limit(0)).count() == 0
 
 
-def test_short_items_are_found_as_they_are(spark):
-    docs = frame(spark, ["Q: Who wrote Emma?\nA", "who wrote emmas", "who wrotes emma", "12 + 30",
+def test_short_items_stand_between_word_boundaries(spark):
+    docs = frame(spark, ["Q: Who wrote Emma?\nA", "who wrote emmas", "who wrotten emma", "12 + 30",
                          "他问:水的沸点是多少?", "a ??? b", "a\n???\nb", "2 + 3", "xwho wrote emma"])
     benchmark = spark.createDataFrame([(1, "who wrote Emma"), (2, "水的沸点是多少"), (3, "2 + 3"), (4, "???"),
                                        (5, ""), (6, " \n")], "item_id long, text string")
     found = decontaminate.leaks(docs, benchmark).collect()
     assert {(row.row.id, row.item_id, row.start, row.end, row.edits) for row in found} == {
-        (0, 1, 3, 17, 0), (4, 2, 3, 10, 0), (6, 4, 2, 5, 0), (7, 3, 0, 5, 0)}
+        (0, 1, 3, 17, 0), (1, 1, 0, 15, 1), (4, 2, 3, 10, 0), (6, 4, 2, 5, 0), (7, 3, 0, 5, 0),
+        (8, 1, 0, 15, 1)}
+
+
+def test_short_items_with_edits_against_every_part_of_a_text():
+    draw, items = random.Random(8), ["who wrote emma", "is the sky ever green", "one two", "a red-hot pan"]
+    searcher = decontaminate.Searcher(list(enumerate(items)), 0.08)
+    texts = []
+    for item in items * 60:
+        edited = list("so " + item + " or")
+        for _ in range(draw.randint(0, 2)):
+            place = draw.randrange(len(edited))
+            edited[place] = draw.choice(["", "q", " ", edited[place] + "s"])
+        texts.append("".join(edited))
+    found = {(row, number, edits) for row, number, _, _, edits in searcher.search(texts)}
+    want = set()
+    for row, text in enumerate(texts):
+        for number, item in enumerate(items):
+            least = min(decontaminate.distance(item, text[start:end]) for start in range(len(text))
+                        for end in range(start + 1, len(text) + 1)
+                        if decontaminate.stands_alone(text, start, end))
+            if least <= len(item) * 0.08:
+                want.add((row, number, least))
+    assert found <= want and len(found) >= 0.95 * len(want) > 100
 
 
 def test_tokenizer_folder_is_a_parameter():
