@@ -38,7 +38,7 @@ ANCHOR_BYTES = 32
 #: Texts are read in parts of so many bytes, which overlap by all but one byte of a string.
 PART_BYTES = 1 << 19
 #: Groups of more passages than this are split by longer anchors before they are sorted.
-MAX_COMPARED = 20_000
+MAX_COMPARED = 1_000
 SORTED_AT_ONCE = 2_000_000  # bytes
 COUNTED_AT_ONCE = 400_000  # passages
 
