@@ -29,6 +29,8 @@ _RECORD = rf'{_FIELD}(?:,{_FIELD})*+'
 RECORD_RE = rf'\n({_RECORD})'
 FIELD_RE = rf',({_FIELD})'
 CLOSED_QUOTED_RE = rf'\A{_QUOTED_OPEN}"\z'
+# A line that starts a record and ends inside a quoted field.
+UNCLOSED_RE = rf'\A(?:(?:{_QUOTED_OPEN}"[^,\n]*+|[^,\n"][^,\n]*+)?,)*+{_QUOTED_OPEN}\z'
 
 # Unquoted texts read as null.
 DEFAULT_NULL_TOKENS = ("\\N",)
@@ -54,7 +56,11 @@ def parse_records(body: Column, null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKE
     texts = F.when(data == "", F.array().cast("array<string>")).otherwise(
         F.regexp_extract_all(F.concat(F.lit("\n"), F.regexp_replace(data, r"\n\z", "")),
                              F.lit(RECORD_RE), 1))
+    return parse_texts(texts, null_tokens)
 
+
+def parse_texts(texts: Column, null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS) -> Column:
+    """Parse an array of record texts, as in ``parse_records``."""
     def tokenise(rec: Column) -> Column:
         return F.struct(rec.alias("text"), F.regexp_extract_all(
             F.concat(F.lit(","), rec), F.lit(FIELD_RE), 1).alias("tokens"))
@@ -128,12 +134,17 @@ def judge_records(files: DataFrame) -> DataFrame:
     """
     parsed = files.select("file_name", F.posexplode(parse_records(F.col("body")))
                           .alias("pos", "rec"))
+    return judged(parsed.select("file_name", (F.col("pos") + 1).cast("long").alias("record_no"), "rec"))
+
+
+def judged(parsed: DataFrame) -> DataFrame:
+    """The judgement of parsed records, given as ``file_name, record_no, rec``."""
     values = F.col("rec.values")
     bad = (F.size(values) > 3) | F.col("rec.malformed") | _over_limit(values)
     padded = [F.get(values, i) for i in range(3)]
     all_null = padded[0].isNull() & padded[1].isNull() & padded[2].isNull()
     outcome = F.when(bad, "bad").when(all_null, "discarded").otherwise("loaded")
     return parsed.select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("record_no"), outcome.alias("outcome"),
+        "file_name", "record_no", outcome.alias("outcome"),
         *[F.when(~bad, padded[i]).alias(c) for i, c in enumerate(RAW_COLUMNS)],
         F.col("rec.text").alias("record_text"))
