@@ -63,6 +63,16 @@ def seed_cursor_store(wh: Warehouse, cursor_log: DataFrame) -> None:
         wh.write_partition(cursor_log.select(*schemas.CURSOR_LOG.fieldNames()), CURSORS, "seed")
 
 
+def save_cursor(wh: Warehouse, newest: _dt.datetime, now: _dt.datetime | None = None) -> None:
+    """Store ``newest`` as the next version of the cursor."""
+    store = wh.read(CURSORS, schemas.CURSOR_LOG)
+    version = (store.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]) + 1
+    saved_at = now or _dt.datetime.now().replace(microsecond=0)
+    entry = wh.spark.createDataFrame(
+        [(version, CURSOR_NAME, f"'{newest:%Y-%m-%d %H:%M:%S}'", saved_at)], schemas.CURSOR_LOG)
+    wh.write_partition(entry, CURSORS, f"v{version}")
+
+
 def extract_incremental(source: DataFrame, wh: Warehouse, records_path: str,
                         upper: _dt.datetime | None = None,
                         now: _dt.datetime | None = None) -> DataFrame:
@@ -85,12 +95,7 @@ def extract_incremental(source: DataFrame, wh: Warehouse, records_path: str,
                     f"{records_path}/extract_id={extract_id}", mode="overwrite")
     newest = written.agg(F.max("create_time")).first()[0]
     if newest is not None and newest != old:
-        version = (store.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]) + 1
-        saved_at = now or _dt.datetime.now().replace(microsecond=0)
-        entry = wh.spark.createDataFrame(
-            [(version, CURSOR_NAME, f"'{newest:%Y-%m-%d %H:%M:%S}'", saved_at)],
-            schemas.CURSOR_LOG)
-        wh.write_partition(entry, CURSORS, f"v{version}")
+        save_cursor(wh, newest, now)
     return written
 
 

@@ -12,10 +12,18 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload import schemas
+from starload.operators import extract
 from starload.plans import extraction, feeds, star_jobs, star_load
-from starload.session import work_root
+from starload.session import materialize, work_root
+from starload.sources import csv_blocks
 from starload.warehouse import Warehouse
 
+DUMP = "dump"
+DUMP_BAD = "dump_bad"
+#: The example's dump holds what was inserted up to this time.
+DUMPED_UPTO = _dt.datetime(2024, 3, 15, 12)
+
 
 def run(source: DataFrame, wh: Warehouse, run_id: str, upto: _dt.datetime) -> None:
     """One scheduled run over the rows inserted at or before ``upto``."""
@@ -45,6 +53,39 @@ def database_to_star(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("starts")))
 
 
+def load_dump(wh: Warehouse, path: str, upto: _dt.datetime) -> None:
+    """Fill an empty star from a CSV dump of the rows inserted until ``upto``; runs go on from there.
+
+    Records are judged one by one, so that a bad one stops nothing; those are kept in ``DUMP_BAD``. The
+    cursor is stored last. A load that stopped is started again, and a finished one is left alone.
+    """
+    if not wh.finished(DUMP):
+        judged = materialize(csv_blocks.judge_records(wh.spark, path), "dump-judged")
+        wh.write_partition(judged.where("outcome = 'bad'").select("file_name", "record_no", "record_text"),
+                           DUMP_BAD, DUMP)
+        star_load.load_star(judged.where("outcome = 'loaded'"), wh, DUMP, insert_dt=upto,
+                            check_lengths=True)
+    if extract.current_cursor(wh.read(extraction.CURSORS, schemas.CURSOR_LOG)) is None:
+        extraction.save_cursor(wh, upto, upto)
+
+
+def bootstrap_star(spark: SparkSession, folder: str) -> DataFrame:
+    """A star filled from one large CSV dump and continued by daily runs; starts by what loaded them."""
+    root = work_root(spark, "bootstrap_star")
+    wh, rows = Warehouse(spark, f"{root}/warehouse"), star_jobs.split_by_day(spark, folder, root)
+    dumped = F.col("create_time") <= F.lit(DUMPED_UPTO).cast("timestamp_ntz")
+    feeds.write_csv(rows.where(dumped).select("datetime", "videotitle", "events").coalesce(1),
+                    f"{root}/dump", compression=None, rows_per_file=1 << 33)
+    load_dump(wh, f"{root}/dump", DUMPED_UPTO)
+    for day in star_jobs.days_of(rows.where(~dumped)):
+        run(rows.where(F.col("load_day") == F.lit(day)), wh, day.isoformat(),
+            _dt.datetime.combine(day, _dt.time.max))
+    phase = F.when(F.col("load_id") == DUMP, "dump").otherwise("runs")
+    return (star_load.fact_with_members(wh, keep=("load_id",))
+            .groupBy(phase.alias("phase"), "minute_key", "platform", "site", "video")
+            .agg(F.count(F.lit(1)).alias("starts")))
+
+
 # --- reference SQL (DuckDB dialect) --------------------------------------------------------------
 
 DATABASE_TO_STAR_SQL = ("WITH " + star_jobs.wash.WASHED_STARTS_SQL + r"""
@@ -53,3 +94,10 @@ SELECT CAST(create_time AS DATE) AS run_day, strftime(event_time, '%Y%m%d%H%M')
 FROM washed
 WHERE event_time IS NOT NULL AND length(videotitle) <= 200 AND length(events) <= 150
 GROUP BY ALL""")
+
+BOOTSTRAP_STAR_SQL = ("WITH " + star_jobs.wash.WASHED_STARTS_SQL + r"""
+SELECT CASE WHEN create_time <= TIMESTAMP '2024-03-15 12:00:00' THEN 'dump' ELSE 'runs' END AS phase,
+  strftime(event_time, '%Y%m%d%H%M') AS minute_key, platform, site, video, count(*) AS starts
+FROM washed
+WHERE event_time IS NOT NULL AND length(videotitle) <= 200 AND length(events) <= 150
+GROUP BY ALL""")
