@@ -15,7 +15,9 @@ def read_snapshot(spark: SparkSession, url: str, table: str, *, partition_column
                   lower_bound=None, upper_bound=None, num_partitions: int | None = None,
                   properties: dict | None = None) -> DataFrame:
     """Read a whole table; with a partition column and bounds, in ``num_partitions`` slices."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    # Insert times have no zone in the database, and cursors compare them as they are.
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("preferTimestampNTZ", "true"))
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:
