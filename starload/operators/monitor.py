@@ -1,8 +1,8 @@
 """Extractor log monitoring: decode log deliveries, find errors, compose alerts and reports.
 
 A delivery's ``data`` is base64 of gzip of a JSON payload whose ``logEvents`` array holds the log
-lines. Spark has no gunzip function, so the three decoding steps run as one Arrow batch function
-over the ``data`` column; everything after it (parsing, exploding, matching) is built-in. A
+lines. Spark has no gunzip function, so the three decoding steps run as one Python function over
+the ``data`` column; everything after it (parsing, exploding, matching) is built-in. A
 delivery that fails any step is quarantined and gives no events. Every event position is
 inspected, and ``[ERROR]`` is matched literally and case-sensitively.
 """
@@ -15,7 +15,6 @@ import gzip
 import json
 import zlib
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,17 +55,17 @@ def gunzip_json_object(data: str | None) -> str | None:
     return text if isinstance(parsed, dict) else None
 
 
-@F.pandas_udf(T.StringType())
-def decode_payload(data: pd.Series) -> pd.Series:
-    """Arrow batch function: ``gunzip_json_object`` over a column of deliveries."""
-    return data.map(gunzip_json_object)
+# ``gunzip_json_object`` as a column function that gets 100 rows at a time, so that a Python process
+# stays small. Spark copies a deterministic function into every filter on its result, and would
+# decode each delivery again there in a second process.
+decode_payload = F.udf(gunzip_json_object, T.StringType(), useArrow=False).asNondeterministic()
 
 
 def with_payload(batches: DataFrame) -> DataFrame:
     """Deliveries plus ``payload`` (parsed struct, null when undecodable) and ``decoded``."""
-    text = decode_payload(F.col("data"))
-    return (batches.withColumn("payload", F.from_json(text, PAYLOAD))
-            .withColumn("decoded", text.isNotNull()))
+    texts = batches.withColumn("_text", decode_payload(F.col("data")))
+    return texts.select(*batches.columns, F.from_json("_text", PAYLOAD).alias("payload"),
+                        F.col("_text").isNotNull().alias("decoded"))
 
 
 def log_events(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -53,6 +53,14 @@ def test_alerts_at_every_position(spark, scratch):
     assert first.event_time == dt.datetime(2024, 3, 1, 12, 0, 0, 1000)
 
 
+def test_deliveries_are_decoded_once_and_few_at_a_time(spark):
+    events = monitor.log_events(monitor.with_payload(frame(spark, [delivery(1, ["a", "[ERROR] b"])])))
+    errors = monitor.error_events(events)
+    assert errors.count() == 1
+    plan = errors._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1 and "ArrowEvalPython" not in plan
+
+
 def test_cursor_in_force_at_each_alert(spark):
     alerts = spark.createDataFrame(
         [(1, dt.datetime(2024, 3, 1, 5)), (2, dt.datetime(2024, 3, 3, 0)),
