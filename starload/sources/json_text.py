@@ -3,8 +3,8 @@
 A body holds JSON values separated only by optional whitespace (JSON lines, with or without a
 final newline, or objects written back to back), or is one JSON array whose elements are the
 documents. Spark's JSON reader returns only the first of several back-to-back objects, so the
-split runs as an Arrow batch function over file bodies: one file is one row, and the function
-holds one body at a time. A body with any part that does not parse (such as a cut-off last
+split runs as a Python function over file bodies: one file is one row, and a Python process holds
+only the 100 rows that Spark hands it at a time. A body with any part that does not parse (such as a cut-off last
 object) gives null, which skips the whole file.
 
 Projection to raw rows is built-in: ``json_tuple`` takes the top-level keys ``DATETIME``,
@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,10 +67,10 @@ def _element_texts(array: str, count: int, decoder: json.JSONDecoder) -> list[st
     return texts
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def split_documents(bodies: pd.Series) -> pd.Series:
-    """Arrow batch function: ``split_body`` over a column of file bodies."""
-    return bodies.map(split_body)
+# ``split_body`` as a column function. Not an Arrow one, whose batches of 10,000 rows would hold
+# gigabytes of bodies. Spark copies a deterministic function into every filter on its result, and
+# would split each body again there in a second process.
+split_documents = F.udf(split_body, T.ArrayType(T.StringType()), useArrow=False).asNondeterministic()
 
 
 RAW_KEYS = ("DATETIME", "VIDEOTITLE", "EVENTS")

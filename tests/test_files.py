@@ -135,6 +135,15 @@ def test_cut_off_file_is_skipped_whole(spark):
     assert verdicts == {"good": (True, 1), "cut": (False, None)}
 
 
+def test_bodies_are_split_once_and_few_at_a_time(spark):
+    files = spark.createDataFrame([("good", None, json.dumps(RECORDS))],
+                                  "file_name string, arrived_at timestamp_ntz, body string")
+    documents = json_text.documents(files)
+    assert documents.count() == 3
+    plan = documents._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1 and "ArrowEvalPython" not in plan
+
+
 def test_projection_rules(spark):
     docs = spark.createDataFrame([
         ('{"DATETIME": "t", "VIDEOTITLE": "a|b"}',),
