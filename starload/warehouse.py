@@ -34,6 +34,8 @@ LOADS = "_loads"
 # Readers pass over folders whose names start with an underscore.
 _ASIDE, _PACKS = "_aside", "_packs"
 FILE_BYTES = 256_000_000
+# Each file of a pack is sorted by one task, where rows take far more memory than in the file.
+FILE_ROWS = 4_000_000
 _LOADS_SCHEMA = T.StructType([T.StructField("finished_at", T.TimestampNTZType())])
 
 
@@ -196,7 +198,8 @@ class Warehouse:
         # By all columns, as one load may hold most rows; in the order of loads, so that reads of one
         # load skip the other files.
         columns = ["load_id", *(name for name in rows.columns if name != "load_id")]
-        (rows.repartitionByRange(max(1, math.ceil(size / FILE_BYTES)), *columns)
+        files = max(1, math.ceil(size / FILE_BYTES), math.ceil(rows.count() / FILE_ROWS))
+        (rows.repartitionByRange(files, *columns)
          .sortWithinPartitions("load_id").write.parquet(f"{base}/{folder}"))
         packs = [*kept, {"folder": folder, "bytes": self._size(f"{base}/{folder}")}]
         self.write_text(f"{base}/{folder}.list", json.dumps({"packs": packs, "loads": loads}))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.plans import maintenance, star_load
@@ -72,6 +73,21 @@ def test_compaction_keeps_rows_and_keys(spark, scratch, monkeypatch):
     assert len(wh.superseded(star_load.FACT)) >= 5
 
 
+def test_packs_of_many_rows_are_sorted_in_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("starload.warehouse.FILE_ROWS", 100)
+    wh = Warehouse(spark, scratch)
+    rows = starts(spark, *(f"a|{n}" for n in range(1_000)))
+    wh.append(rows, "raw", "1")
+    wh.finish("1")
+    for pack in lambda: wh.compact("raw", schemas.VIDEO_RAW), lambda: wh.restate(
+            "raw", wh.read("raw", schemas.VIDEO_RAW)):
+        pack()
+        found = wh.read("raw", schemas.VIDEO_RAW)
+        assert spark_bag(found.drop("load_id")) == spark_bag(rows)
+        assert len(found.inputFiles()) == 10
+        assert max(r["count"] for r in found.groupBy(F.input_file_name()).count().collect()) < 200
+
+
 def test_followers_of_a_compacted_table_read_each_row_once(spark, scratch):
     wh, seen = Warehouse(spark, f"{scratch}/wh"), []
 
