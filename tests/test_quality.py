@@ -74,17 +74,21 @@ def test_a_scheduled_run_that_stops_anywhere_is_repeated(spark, scratch, monkeyp
         [("2024-03-01T10:00:00.000Z", "App|live|A", "206", dt.datetime(2024, 3, 1, 10))] * 2
         + [("bad", "App|live|B", "206", dt.datetime(2024, 3, 1, 11))],
         "datetime string, videotitle string, events string, create_time timestamp_ntz")
-    write, end = Warehouse.write_partition, dt.datetime(2024, 3, 1, 23, 59, 59)
+    end = dt.datetime(2024, 3, 1, 23, 59, 59)
     wh = Warehouse(spark, scratch)
     stopped = set()
 
-    def stop_after_each_table(self, df, table, load_id, *args, **named):
-        write(self, df, table, load_id, *args, **named)
-        if table not in stopped:
-            stopped.add(table)
-            raise RuntimeError("stopped")
+    def stopping(write):
+        def stop_after_each_table(self, df, table, load_id, *args, **named):
+            write(self, df, table, load_id, *args, **named)
+            if table not in stopped:
+                stopped.add(table)
+                raise RuntimeError("stopped")
 
-    monkeypatch.setattr(Warehouse, "write_partition", stop_after_each_table)
+        return stop_after_each_table
+
+    for name in "write_partition", "append":
+        monkeypatch.setattr(Warehouse, name, stopping(getattr(Warehouse, name)))
     for _ in range(20):
         try:
             scheduled.run(rows, wh, "2024-03-01", end)
