@@ -26,6 +26,7 @@ CURSORS = "cursor_store"
 EXTRACTS = "extracts"
 ROUNDS = "extraction_rounds"
 CURSOR_NAME = "extract-high-water"
+RECORDS_PER_FILE = 20_000
 # The incremental cursor and the hour-round schedule used by the extraction reports.
 HIGH_WATER_CURSOR = _dt.datetime(2024, 3, 15, 0, 0, 0)
 ROUNDS_START = _dt.datetime(2024, 2, 29, 23, 0, 0)
@@ -39,9 +40,12 @@ _ROUND_SCHEMA = schemas.T.StructType([
 
 
 def publish_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``partition_key, record`` as JSON lines, one folder per partition key."""
+    """Write ``partition_key, record`` as JSON lines, one folder per partition key.
+
+    A file is read as a whole by one task, so files are small enough to be dealt out evenly.
+    """
     records.select("partition_key", "record").write.mode(mode) \
-        .partitionBy("partition_key").text(path)
+        .option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy("partition_key").text(path)
 
 
 def snapshot_records(rows: DataFrame) -> DataFrame:

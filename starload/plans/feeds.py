@@ -175,8 +175,10 @@ def json_to_raw(docs: DataFrame, wh: Warehouse, load_id: str) -> None:
 
 def append_within_limits(projected: DataFrame, wh: Warehouse, load_id: str, source: str) -> None:
     """Append documents with their raw columns to the raw table, and set aside those over a limit."""
-    projected = materialize(projected.withColumn("over_limit", json_text.over_limit()),
-                            "json-projected")
+    over_limit = json_text.over_limit()
+    projected = materialize(projected.select(
+        "file_name", "doc_no", "datetime", "videotitle", "events", over_limit.alias("over_limit"),
+        F.when(over_limit, F.col("document")).alias("document")), "json-projected")
     wh.append(projected.where(~F.col("over_limit")).select(
         F.lit(source).alias("source"), "file_name", F.col("doc_no").alias("position"),
         "datetime", "videotitle", "events"), VIDEO_RAW, load_id)

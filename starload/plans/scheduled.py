@@ -46,7 +46,8 @@ def database_to_star(spark: SparkSession, folder: str) -> DataFrame:
     root = work_root(spark, "database_to_star")
     wh, rows = Warehouse(spark, f"{root}/warehouse"), star_jobs.split_by_day(spark, folder, root)
     for day in star_jobs.days_of(rows):
-        run(rows.where(F.col("load_day") <= F.lit(day)), wh, day.isoformat(),
+        # Earlier days are below the cursor; by their partitions they are not even read.
+        run(rows.where(F.col("load_day") == F.lit(day)), wh, day.isoformat(),
             _dt.datetime.combine(day, _dt.time.max))
     return (star_load.fact_with_members(wh, keep=("load_id",))
             .groupBy(F.to_date("load_id").alias("run_day"), "minute_key", "platform", "site", "video")

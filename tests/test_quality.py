@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starload.plans import feeds, quality, scheduled, star_load
+from starload.plans import extraction, feeds, quality, scheduled, star_load
 from starload.sources.tables import read_table
 from starload.warehouse import Warehouse
 from tests.compare import diff, spark_bag, sql_bag
@@ -99,3 +99,20 @@ def test_a_scheduled_run_that_stops_anywhere_is_repeated(spark, scratch, monkeyp
     assert star_load.read_fact(wh).count() == 2
     assert star_load.read_quarantine(wh).count() == 1
     assert wh.read(feeds.VIDEO_RAW, feeds.RAW_TABLE).count() == 3
+
+
+def test_each_scheduled_run_reads_its_own_day_only(spark, sf001, monkeypatch):
+    read = []
+    monkeypatch.setattr(scheduled, "run", lambda rows, wh, run_id, upto: read.append(
+        (run_id, {str(r[0]) for r in rows.select(F.to_date("create_time")).distinct().collect()})))
+    scheduled.database_to_star(spark, sf001)
+    assert len(read) > 20 and all(days == {run_id} for run_id, days in read)
+
+
+def test_records_are_published_in_files_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(extraction, "RECORDS_PER_FILE", 4)
+    records = spark.range(10).coalesce(1).selectExpr("'default' as partition_key", "string(id) as record")
+    extraction.publish_records(records, f"{scratch}/records")
+    files = spark.read.text(f"{scratch}/records", wholetext=True).select("value").collect()
+    assert sorted(len(f.value.split()) for f in files) == [2, 4, 4]
+    assert sorted(" ".join(f.value for f in files).split()) == [str(n) for n in range(10)]
