@@ -75,7 +75,9 @@ def bootstrap_star(spark: SparkSession, folder: str) -> DataFrame:
     root = work_root(spark, "bootstrap_star")
     wh, rows = Warehouse(spark, f"{root}/warehouse"), star_jobs.split_by_day(spark, folder, root)
     dumped = F.col("create_time") <= F.lit(DUMPED_UPTO).cast("timestamp_ntz")
-    feeds.write_csv(rows.where(dumped).select("datetime", "videotitle", "events").coalesce(1),
+    # One task writes the file, so it reads no later days.
+    to_dump = rows.where(dumped & (F.col("load_day") <= F.lit(DUMPED_UPTO.date())))
+    feeds.write_csv(to_dump.select("datetime", "videotitle", "events").coalesce(1),
                     f"{root}/dump", compression=None, rows_per_file=1 << 33)
     load_dump(wh, f"{root}/dump", DUMPED_UPTO)
     for day in star_jobs.days_of(rows.where(~dumped)):

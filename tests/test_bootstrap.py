@@ -42,3 +42,16 @@ def test_dump_load_that_stopped_is_completed_once(spark, scratch, monkeypatch, s
         (scheduled.DUMP, 4): 1, ("2024-01-03", 2): 1}
     assert keys <= spark_bag(star_load.read_dimensions(wh))
     assert wh.spark.read.parquet(wh.path(scheduled.DUMP_BAD)).count() == 2
+
+
+def test_dump_is_written_from_the_days_it_holds(spark, odd, monkeypatch):
+    class Written(Exception):
+        pass
+
+    def stop(rows, path, **options):
+        raise Written(rows._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(feeds, "write_csv", stop)
+    with pytest.raises(Written) as found:
+        scheduled.bootstrap_star(spark, odd)
+    assert "load_day" in found.value.args[0].split("PartitionFilters: [")[1].split("]")[0]
