@@ -1,6 +1,6 @@
 """How far the sources of a language differ in their words.
 
-Every document becomes an exact sparse vector of term counts over the terms that enough documents of its
+Documents become exact sparse vectors of term counts over the terms that enough documents of their
 language have. The vectors of each language and source are summed, and their smoothed shares compared,
 source with source and source with language. As most terms are missing from most sources, a pair of
 sources is evaluated on the terms that one of them has; those that both lack all add the same.
@@ -15,6 +15,7 @@ too. Repeated rows count each time. Other columns are not read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,13 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starload._shipping import ship_by_value
 from starload.llm.rows import slices
-from starload.session import materialize, work_root
+from starload.session import materialize
 
 ship_by_value(__name__)
 
 SCALE = 1_000_000_000
 MAX_INT = 2**31 - 1
+SORTED_BYTES = 32_000_000
 
 
 def _folded_bytes() -> np.ndarray:
@@ -67,26 +69,61 @@ def cut_terms(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return terms, np.diff(np.searchsorted(starts, borders))
 
 
-def _marked_terms(docs: DataFrame, distinct: bool = False) -> DataFrame:
-    """``source`` and ``terms`` of each document, its language before each term."""
+def _runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Documents with the same ``keys``, as many together as a batch has, in bounded slices."""
+    for batch in slices(batches, "text", SORTED_BYTES):
+        batch = batch.sort_by([(key, "ascending") for key in keys])
+        changes = np.zeros(max(0, batch.num_rows - 1), bool)
+        for key in keys:
+            column = batch.column(key)
+            changes |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        borders = [0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]
+        yield from slices((batch.slice(start, end - start) for start, end in pairwise(borders)), "text")
+
+
+def _documents_with_terms(docs: DataFrame) -> DataFrame:
+    """How many documents of a language have a term: ``lang, term, documents``, to be summed."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches, "lang"):
+            terms, counts = cut_terms(run.column("text").cast(pa.string()))
+            if len(terms):
+                coded = terms.dictionary_encode()
+                size = len(coded.dictionary)
+                places = np.repeat(np.arange(len(counts)) * size, counts) + coded.indices.to_numpy()
+                places.sort()
+                once = places[np.append(True, places[1:] != places[:-1])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(run.column("lang")[0], size), coded.dictionary,
+                     pa.array(np.bincount(once % size, minlength=size))],
+                    names=["lang", "term", "documents"])
+
+    return docs.select("text", "lang").mapInArrow(rows, "lang string, term string, documents long")
+
+
+def _terms_of_sources(docs: DataFrame) -> DataFrame:
+    """All terms of all documents: ``lang, source, copies, terms``.
+
+    Only sums over sources are needed, so documents of a source are counted together. A count is divided
+    into powers of two, and each list has the terms with that many ``copies`` once: a term that occurs
+    five times is in the lists for 4 and 1.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            terms, counts = cut_terms(batch.column("text").cast(pa.string()))
-            owners = np.repeat(np.arange(len(counts)), counts)
-            if distinct:
+        for run in _runs(batches, "lang", "source"):
+            terms, _ = cut_terms(run.column("text").cast(pa.string()))
+            if len(terms):
                 coded = terms.dictionary_encode()
-                size = max(1, len(coded.dictionary))
-                owners, codes = np.divmod(np.unique(owners * size + coded.indices.to_numpy()), size)
-                terms = coded.dictionary.take(pa.array(codes))
-                counts = np.bincount(owners, minlength=len(counts))
-            languages = batch.column("lang").take(pa.array(owners))
-            borders = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("source"), pa.ListArray.from_arrays(
-                    borders, pc.binary_join_element_wise(languages, terms, "\0"))],
-                names=["source", "terms"])
+                counts = np.bincount(coded.indices.to_numpy())
+                copies = 1 << np.arange(int(counts.max()).bit_length())
+                parts = [np.flatnonzero(counts & power) for power in copies]
+                borders = np.cumsum([0, *map(len, parts)])
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.repeat(run.column(key)[0], len(parts)) for key in ("lang", "source")),
+                     pa.array(copies), pa.ListArray.from_arrays(
+                         pa.array(borders, pa.int32()), coded.dictionary.take(pa.array(np.concatenate(parts))))],
+                    names=["lang", "source", "copies", "terms"])
 
-    return docs.select("text", "lang", "source").mapInArrow(rows, "source string, terms array<string>")
+    return docs.select("text", "lang", "source").mapInArrow(
+        rows, "lang string, source string, copies long, terms array<string>")
 
 
 def term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
@@ -95,27 +132,23 @@ def term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFra
     ``docs`` has ``text, lang, source``, none of them null. Returns ``lang, source, term, count`` with
     counts above 0, and ``lang, term`` with every term that ``min_documents`` documents of the language have.
     """
-    spark = docs.sparkSession
-    # Each term carries its language, so that one pass fits the vectorizers of all languages. What a
-    # vocabulary holds depends on numbers of documents only, so the fit sees a document's terms once.
-    # A vocabulary can't be empty, so it gets an entry that no document has.
-    entry = spark.range(min_documents).select(F.lit("").alias("source"),
-                                              F.array(F.lit("")).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents,
-                            vocabSize=MAX_INT).fit(
-                                _marked_terms(docs, distinct=True).unionByName(entry))
-    path = work_root(spark, "term-vectorizer")
-    model.save(path)
-    term = F.substring_index("entry", "\0", -1)
-    vocabulary = materialize(
-        spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("index", "entry"))
-        .where("entry != ''").select("index", term.alias("term"), F.substr(
-            "entry", F.lit(1), F.length("entry") - F.length(term) - 1).alias("lang")), "vocabulary")
+    frequent = materialize(
+        _documents_with_terms(docs).groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
+        .where(F.col("documents") >= min_documents).select("lang", "term", F.array("term").alias("terms")),
+        "frequent-terms")
+    # One vectorizer for the terms of all languages. Its vocabulary can't be empty, so it gets an entry
+    # that no document has.
+    entry = docs.sparkSession.range(1).select(F.array(F.lit("")).alias("terms"))
+    model = CountVectorizer(inputCol="terms", outputCol="vector", vocabSize=MAX_INT).fit(
+        frequent.select("terms").unionByName(entry))
     vector = F.unwrap_udt("vector")
-    sums = (model.transform(_marked_terms(docs)).select("source", F.explode(F.arrays_zip(
-        vector["indices"].alias("index"), vector["values"].alias("count"))).alias("entry"))
-        .groupBy("source", "entry.index").agg(F.sum(F.col("entry.count").cast("long")).alias("count")))
-    return (sums.join(vocabulary, "index").select("lang", "source", "term", "count"),
+    vocabulary = materialize(model.transform(frequent).select(
+        "lang", "term", vector["indices"][0].alias("index")), "vocabulary")
+    sums = (model.transform(_terms_of_sources(docs))
+            .select("lang", "source", "copies", F.explode(vector["indices"]).alias("index"))
+            .groupBy("lang", "source", "index").agg(F.sum("copies").alias("count")))
+    # Leaves out terms that only other languages have often enough.
+    return (sums.join(vocabulary, ["lang", "index"]).select("lang", "source", "term", "count"),
             vocabulary.select("lang", "term"))
 
 

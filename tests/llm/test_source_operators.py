@@ -75,6 +75,18 @@ def test_terms_equal_the_matches_of_their_pattern():
         assert terms.to_pylist() == sum(want, []) and counts.tolist() == list(map(len, want))
 
 
+def test_documents_of_a_source_are_counted_together(spark):
+    # Made-up texts for the test.
+    rows = [(n, "one two two", "en", "a") for n in range(300)] + [(300, "two", "de", "a")]
+    lists = divergence._terms_of_sources(spark.createDataFrame(rows, DOCUMENTS).coalesce(1)).collect()
+    counts = Counter()
+    for row in lists:
+        assert len(set(row.terms)) == len(row.terms)
+        counts.update({(row.lang, row.source, term): row.copies for term in row.terms})
+    assert counts == {("en", "a", "one"): 300, ("en", "a", "two"): 600, ("de", "a", "two"): 1}
+    assert sum(len(row.terms) for row in lists) < 20
+
+
 def test_divergence_without_terms(spark):
     assert divergence.audit(spark.createDataFrame([], DOCUMENTS)).collect() == []
     rows = spark.createDataFrame([(1, "one", "en", "a"), (2, None, "en", "b")], DOCUMENTS)
